@@ -14,8 +14,8 @@ Sums and counts (not means) are returned so callers can round exactly.
 A plain window partitions by the entity, which puts each entity in one task.
 That is right for ordinary entities but not for a hot one (the guest player
 id holds about a tenth of all box rows).  Entities with more rows than
-``courtline.window.hotEntityRows`` are therefore range-partitioned into
-contiguous chunks of about ``courtline.window.chunkRows`` rows; each chunk
+``spark.courtline.window.hotEntityRows`` are therefore range-partitioned into
+contiguous chunks of about ``spark.courtline.window.chunkRows`` rows; each chunk
 computes its frames locally, and a small per-chunk summary (running totals
 and the last few rows of the chunks before it) carries the frames across
 chunk boundaries.  The result is identical to the plain window.
@@ -28,8 +28,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_ROWS_CONF = "courtline.window.hotEntityRows"
-CHUNK_ROWS_CONF = "courtline.window.chunkRows"
+HOT_ROWS_CONF = "spark.courtline.window.hotEntityRows"
+CHUNK_ROWS_CONF = "spark.courtline.window.chunkRows"
 DEFAULT_HOT_ROWS = 2_000_000
 DEFAULT_CHUNK_ROWS = 1_000_000
 # Hot-entity ids are broadcast to split the input; their number is at most

@@ -166,7 +166,8 @@ def pair_games(decisions: DataFrame) -> DataFrame:
 
 
 def loaded_game_ids(decisions: DataFrame) -> DataFrame:
-    return decisions.where(F.col("status") == LOADED).select("game_id")
+    """Loaded games with their season (the storage partition of their rows)."""
+    return decisions.where(F.col("status") == LOADED).select("game_id", "season")
 
 
 # --- box scores ---------------------------------------------------------------
@@ -198,8 +199,8 @@ def _first_per_game_member(rows: DataFrame, member: str) -> DataFrame:
 
 
 def played_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Box rows of loaded games for players who played (MIN not NULL)."""
-    return player_box.where(F.col("MIN").isNotNull()).join(loaded, "game_id", "left_semi")
+    """Box rows of loaded games for players who played (MIN not NULL), with the game's season."""
+    return player_box.where(F.col("MIN").isNotNull()).join(loaded.select("game_id", "season"), "game_id")
 
 
 def kept_player_box_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -208,7 +209,10 @@ def kept_player_box_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def load_player_stats(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
-    """player_game_stats rows: one per (game, player), minutes parsed, stats zero-filled."""
+    """player_game_stats rows: one per (game, player), minutes parsed, stats zero-filled.
+
+    The game's season rides along as the storage partition.
+    """
     kept = kept_player_box_rows(player_box, loaded)
     return kept.select(
         "stat_id",
@@ -222,12 +226,13 @@ def load_player_stats(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
         zero_fill_int(F.col("BLK")).alias("blocks"),
         zero_fill_int(F.col("TO")).alias("turnovers"),
         zero_fill_int(F.col("PLUS_MINUS")).alias("plus_minus"),
+        "season",
     )
 
 
 def load_team_stats(team_box: DataFrame, loaded: DataFrame) -> DataFrame:
     """team_game_stats rows: one per (game, team); missing values stay missing."""
-    rows = team_box.join(loaded, "game_id", "left_semi")
+    rows = team_box.join(loaded.select("game_id", "season"), "game_id")
     kept = _first_per_game_member(rows, "TEAM_ID")
     return kept.select(
         "stat_id",
@@ -239,6 +244,7 @@ def load_team_stats(team_box: DataFrame, loaded: DataFrame) -> DataFrame:
         F.col("TO").alias("turnovers"),
         nan_to_null(F.col("FG_PCT")).try_cast("decimal(5,3)").alias("field_goal_pct"),
         nan_to_null(F.col("FG3_PCT")).try_cast("decimal(5,3)").alias("three_point_pct"),
+        "season",
     )
 
 

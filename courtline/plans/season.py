@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from courtline.plans import ingest
 from courtline.plans.quality import check_constraints
-from courtline.schemas import CORE_TABLES, LOAD_FEEDS, TABLE_SCHEMAS, _struct
+from courtline.schemas import CORE_TABLES, LOAD_FEEDS, TABLE_SCHEMAS, struct_type
 from courtline.sources.feeds import feed_path, read_feeds
 from courtline.sources.store import Store, path_fingerprint, store_for_feeds
 
 DECISIONS = "game_decisions"
-DECISIONS_SCHEMA = _struct(
+DECISIONS_SCHEMA = struct_type(
     "game_id STRING, status STRING, reason STRING, game_date DATE, season STRING, "
     "league_id STRING, home_team_id BIGINT, away_team_id BIGINT, home_score INT, away_score INT"
 )
@@ -102,6 +102,8 @@ def stored_tables(store: Store, names=CORE_TABLES) -> dict[str, DataFrame]:
 # --- the store built from one feed folder ------------------------------------
 
 LOADED_MARKER = "season_loaded"
+# Bumped whenever the stored layout changes, so an older store is never reused.
+STORE_LAYOUT = "layout2"
 BUILD_AUDIT = "build_audit"
 
 
@@ -116,7 +118,7 @@ def feed_store(spark: SparkSession, feed_dir: str) -> Store:
 
     fp = hashlib.sha1(json.dumps(_fingerprint(spark, feed_dir), sort_keys=True).encode()).hexdigest()[:12]
     base = store_for_feeds(spark, feed_dir)
-    return Store(spark, f"{base.root}/{fp}")
+    return Store(spark, f"{base.root}/{STORE_LAYOUT}-{fp}")
 
 
 def finish_load(spark: SparkSession, feed_dir: str, store: Store) -> DataFrame:

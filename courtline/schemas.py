@@ -21,7 +21,7 @@ _TYPES = {
 }
 
 
-def _struct(columns: str) -> T.StructType:
+def struct_type(columns: str) -> T.StructType:
     """``"a BIGINT, b DECIMAL(6,2)"`` as a StructType of nullable fields."""
     fields = []
     for name, type_name, precision, scale in re.findall(r"(\w+) (\w+)(?:\((\d+),(\d+)\))?", columns):
@@ -32,32 +32,32 @@ def _struct(columns: str) -> T.StructType:
 
 # Landed feeds, as fetched.  Upper-case names are the feed's own.
 FEED_SCHEMAS: dict[str, T.StructType] = {
-    "team_list": _struct(
+    "team_list": struct_type(
         "id BIGINT, full_name STRING, abbreviation STRING, league_id STRING, "
         "feed_seq BIGINT, fetched_at TIMESTAMP"
     ),
-    "rosters": _struct(
+    "rosters": struct_type(
         "PLAYER_ID BIGINT, PLAYER STRING, POSITION STRING, HEIGHT STRING, WEIGHT STRING, "
         "BIRTH_DATE STRING, team_id BIGINT, season STRING, feed_seq BIGINT, fetched_at TIMESTAMP"
     ),
-    "game_list": _struct(
+    "game_list": struct_type(
         "GAME_ID STRING, GAME_DATE STRING, MATCHUP STRING, TEAM_ID BIGINT, PTS INT, "
         "season STRING, league_id STRING, feed_seq BIGINT, fetched_at TIMESTAMP"
     ),
-    "player_box": _struct(
+    "player_box": struct_type(
         "game_id STRING, PLAYER_ID BIGINT, PLAYER_NAME STRING, TEAM_ID BIGINT, MIN STRING, "
         "PTS DOUBLE, REB DOUBLE, AST DOUBLE, STL DOUBLE, BLK DOUBLE, TO DOUBLE, PLUS_MINUS DOUBLE, "
         "feed_seq BIGINT, fetched_at TIMESTAMP"
     ),
-    "team_box": _struct(
+    "team_box": struct_type(
         "game_id STRING, TEAM_ID BIGINT, PTS INT, REB INT, AST INT, TO INT, FG_PCT DOUBLE, "
         "FG3_PCT DOUBLE, feed_seq BIGINT, fetched_at TIMESTAMP"
     ),
-    "player_log": _struct(
+    "player_log": struct_type(
         "player_id BIGINT, season STRING, Game_ID STRING, GAME_DATE STRING, MATCHUP STRING, "
         "PTS INT, REB INT, AST INT, feed_seq BIGINT, fetched_at TIMESTAMP"
     ),
-    "player_directory": _struct(
+    "player_directory": struct_type(
         "id BIGINT, full_name STRING, first_name STRING, last_name STRING, is_active BOOLEAN"
     ),
 }
@@ -67,34 +67,34 @@ LOAD_FEEDS = ("team_list", "rosters", "game_list", "player_box", "team_box")
 
 # Stored tables.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
-    "teams": _struct(
+    "teams": struct_type(
         "team_id BIGINT, team_name STRING, abbreviation STRING, conference STRING, division STRING"
     ),
-    "players": _struct(
+    "players": struct_type(
         "player_id BIGINT, player_name STRING, team_id BIGINT, position STRING, height STRING, "
         "weight INT, birth_date DATE"
     ),
-    "games": _struct(
+    "games": struct_type(
         "game_id STRING, game_date DATE, season STRING, home_team_id BIGINT, away_team_id BIGINT, "
         "home_score INT, away_score INT"
     ),
-    "player_game_stats": _struct(
+    "player_game_stats": struct_type(
         "stat_id BIGINT, game_id STRING, player_id BIGINT, minutes_played DECIMAL(6,2), "
         "points INT, rebounds INT, assists INT, steals INT, blocks INT, turnovers INT, plus_minus INT"
     ),
-    "team_game_stats": _struct(
+    "team_game_stats": struct_type(
         "stat_id BIGINT, game_id STRING, team_id BIGINT, points INT, rebounds INT, assists INT, "
         "turnovers INT, field_goal_pct DECIMAL(5,3), three_point_pct DECIMAL(5,3)"
     ),
-    "player_season_averages": _struct(
+    "player_season_averages": struct_type(
         "season_id BIGINT, player_id BIGINT, season STRING, games_played INT, "
         "avg_points DECIMAL(12,4), avg_rebounds DECIMAL(12,4), avg_assists DECIMAL(12,4)"
     ),
     # Load bookkeeping: one outcome per game found, the roster quarantine and the audit.
-    "game_outcomes": _struct("game_id STRING, status STRING, reason STRING"),
-    "rejected_roster_rows": _struct("feed_seq BIGINT, player_id BIGINT, reason STRING"),
-    "load_audit": _struct("table_name STRING, status STRING, rows BIGINT"),
-    "constraint_violations": _struct("table_name STRING, rule_name STRING, violations BIGINT"),
+    "game_outcomes": struct_type("game_id STRING, status STRING, reason STRING"),
+    "rejected_roster_rows": struct_type("feed_seq BIGINT, player_id BIGINT, reason STRING"),
+    "load_audit": struct_type("table_name STRING, status STRING, rows BIGINT"),
+    "constraint_violations": struct_type("table_name STRING, rule_name STRING, violations BIGINT"),
 }
 
 # Natural keys of the stored tables; inserts skip keys that are already stored.
@@ -109,6 +109,15 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "rejected_roster_rows": ("feed_seq",),
 }
 
+# Game-grain tables are stored partitioned by season, so a merge that touches
+# a few games rewrites only the seasons those games belong to.  For the stat
+# tables the season is a storage column only; reads return the table columns.
+TABLE_PARTITIONS: dict[str, str] = {
+    "games": "season",
+    "player_game_stats": "season",
+    "team_game_stats": "season",
+}
+
 # The six tables of the relational model.
 CORE_TABLES = (
     "teams",
@@ -119,7 +128,7 @@ CORE_TABLES = (
     "player_season_averages",
 )
 
-PLAYER_GAMES_SCHEMA = _struct(
+PLAYER_GAMES_SCHEMA = struct_type(
     "player_id BIGINT, player_name STRING, game_id STRING, game_date DATE, "
     "home_team_id BIGINT, away_team_id BIGINT, team_id BIGINT, points INT, "
     "minutes_played DECIMAL(6,2)"
@@ -134,7 +143,7 @@ FEATURE_COLUMNS = (
     "hot_cold_diff",
 )
 
-FEATURES_SCHEMA = _struct(
+FEATURES_SCHEMA = struct_type(
     "player_id BIGINT, player_name STRING, game_id STRING, game_date DATE, "
     "home_team_id BIGINT, away_team_id BIGINT, team_id BIGINT, points INT, "
     "minutes_played DECIMAL(6,2), rolling_10_avg DOUBLE, season_avg_so_far DOUBLE, "

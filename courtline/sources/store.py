@@ -15,9 +15,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.schemas import TABLE_KEYS, TABLE_SCHEMAS
+from courtline.schemas import TABLE_KEYS, TABLE_PARTITIONS, TABLE_SCHEMAS, struct_type
 
-STORE_DIR_CONF = "courtline.store.dir"
+STORE_DIR_CONF = "spark.courtline.store.dir"
+
+
+def _schema(name: str, schema):
+    if schema is None:
+        return TABLE_SCHEMAS[name]
+    return struct_type(schema) if isinstance(schema, str) else schema
 
 
 def default_base_dir(spark: SparkSession) -> str:
@@ -89,12 +95,16 @@ class Store:
             fs.delete(p, True)
 
     # -- tables --
-    def create_table(self, name: str, schema=None) -> bool:
-        """Create an empty table if it is missing; True when it was created."""
-        if self.exists(name):
+    def create_table(self, name: str) -> bool:
+        """Create a missing table as an empty directory; True when it was created.
+
+        Reads always pass the table's schema, so an empty directory is a valid
+        empty Parquet table and creating one needs no Spark job.
+        """
+        fs, p = self._fs_path(self.path(name))
+        if fs.exists(p):
             return False
-        schema = schema or TABLE_SCHEMAS[name]
-        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
+        fs.mkdirs(p)
         return True
 
     def create_tables(self, names=None) -> list[str]:
@@ -102,33 +112,70 @@ class Store:
         return [n for n in names if self.create_table(n)]
 
     def read(self, name: str, schema=None) -> DataFrame:
-        schema = schema or TABLE_SCHEMAS[name]
+        """The table's rows with its own columns (storage-only partition columns dropped)."""
+        schema = _schema(name, schema)
+        return self.read_stored(name, schema).select(*schema.names)
+
+    def read_stored(self, name: str, schema=None) -> DataFrame:
+        """The rows as stored, including the partition column of partitioned tables."""
+        schema = _schema(name, schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def _writer(self, name: str, df: DataFrame, mode: str):
+        writer = df.write.mode(mode)
+        part = TABLE_PARTITIONS.get(name)
+        if part:
+            writer = writer.partitionBy(part)
+        return writer
+
+    def _stored_columns(self, name: str) -> list[str]:
+        cols = list(TABLE_SCHEMAS[name].names) if name in TABLE_SCHEMAS else []
+        part = TABLE_PARTITIONS.get(name)
+        if part and part not in cols:
+            cols.append(part)
+        return cols
+
     def overwrite(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+        self._writer(name, df, "overwrite").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        self._writer(name, df, "append").parquet(self.path(name))
 
     def row_count(self, name: str) -> int:
-        return self.read(name).count()
+        return self.read_stored(name).count()
 
     def insert_if_absent(self, name: str, rows: DataFrame, key=None) -> int:
         """Append the rows whose key is not stored yet; stored rows never change.
 
-        ``rows`` must hold one row per key.  The anti-join reads the file list
-        fixed when the job is planned, so the append never sees its own output.
-        Returns the number of rows inserted.
+        ``rows`` must hold one row per key (and the partition column of a
+        partitioned table).  The anti-join reads the file list fixed when the
+        job is planned, so the append never sees its own output.  Returns the
+        number of rows inserted.
         """
         key = list(key or TABLE_KEYS[name])
         self.create_table(name)
         before = self.row_count(name)
-        stored = self.read(name).select(*key)
-        new_rows = rows.join(stored, key, "left_anti").select(*TABLE_SCHEMAS[name].names)
+        stored = self.read_stored(name).select(*key)
+        new_rows = rows.join(stored, key, "left_anti").select(*self._stored_columns(name))
         self.append(name, new_rows)
         return self.row_count(name) - before
 
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: list) -> None:
+        """Make the listed partitions hold exactly ``rows`` (already materialised).
+
+        Dynamic partition overwrite replaces the partitions present in
+        ``rows``; listed partitions left without rows are removed, since the
+        store wrote them.
+        """
+        part = TABLE_PARTITIONS[name]
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(
+            self.path(name))
+        present = {r[0] for r in rows.select(part).distinct().collect()}
+        for value in partitions:
+            if value not in present:
+                folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+                self.delete(f"{name}/{part}={folder}")
+
     # -- completion markers --
     def marker(self, name: str) -> dict | None:
         text = self.read_text(f"_{name}.json")

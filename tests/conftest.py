@@ -23,7 +23,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("courtline.store.dir", store_dir)
+        .config("spark.courtline.store.dir", store_dir)
     )
     session = builder.getOrCreate()
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
