@@ -12,11 +12,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.plans import analytics, features, ingest, model, profiles, season
+from courtline.plans import analytics, features, incremental, ingest, model, profiles, season
 from courtline.plans.approx import approx_active_players as _approx_active_players
 from courtline.plans.approx import approx_games_found as _approx_games_found
-from courtline.schemas import CORE_TABLES, FEATURES_SCHEMA, TABLE_SCHEMAS
-from courtline.sources.feeds import feed_path, read_feed
+from courtline.schemas import CORE_TABLES, FEATURES_SCHEMA, LOAD_FEEDS, TABLE_SCHEMAS
+from courtline.sources.feeds import feed_path, read_feed, read_feeds
 from courtline.sources.store import Store
 
 FEATURES_TABLE = "features"
@@ -26,10 +26,10 @@ MODEL_DIR = "models/over_model"
 class Season:
     """The loaded store of one feed folder and the tables derived from it."""
 
-    def __init__(self, spark: SparkSession, feed_dir: str):
+    def __init__(self, spark: SparkSession, feed_dir: str, store: Store | None = None):
         self.spark = spark
         self.feed_dir = feed_dir
-        self.store: Store = season.ensure_loaded(spark, feed_dir)
+        self.store: Store = store or season.ensure_loaded(spark, feed_dir)
 
     def feed(self, kind: str) -> DataFrame:
         return read_feed(self.spark, kind, feed_path(self.feed_dir, kind))
@@ -290,8 +290,12 @@ def always_under_baseline(spark, feed_dir):
 
 
 def train_over_model(spark, feed_dir):
+    return _train(Season(spark, feed_dir))
+
+
+def _train(s: Season) -> DataFrame:
     """Split, fit, evaluate, write the metrics table and save the model."""
-    s = Season(spark, feed_dir)
+    spark = s.spark
     feats = s.features()
     cutoff = model.cutoff_date(feats)
     split = model.with_split(feats, cutoff)
@@ -312,3 +316,44 @@ def predict_next_game(spark, feed_dir):
 
 
 METRICS_SCHEMA = "section STRING, name STRING, value DOUBLE"
+
+
+# --- incremental loading -------------------------------------------------------
+
+# Days are merged in at most this many groups when replaying a whole history;
+# a merge depends only on the rows received so far, so grouping days gives the
+# same tables as merging them one at a time.
+REPLAY_MERGES = 12
+
+
+def _replayed_store(spark, feed_dir, purpose: str, after_merge=None) -> Store:
+    store = Store(spark, f"{season.feed_store(spark, feed_dir).root}-{purpose}")
+    if store.marker("replayed") is None:
+        feeds = read_feeds(spark, feed_dir, LOAD_FEEDS)
+        incremental.replay_feeds(spark, store, feeds, REPLAY_MERGES, after_merge)
+        store.set_marker("replayed", {"merges": REPLAY_MERGES})
+    return store
+
+
+def incremental_feed_load(spark, feed_dir):
+    """Merge the feeds in daily batches (in date order) and return the final game outcomes."""
+    return _replayed_store(spark, feed_dir, "incremental").read("game_outcomes")
+
+
+def refresh_season_averages(spark, feed_dir):
+    """Season averages kept current by an upsert after every merge."""
+    store = _replayed_store(spark, feed_dir, "refresh",
+                            after_merge=lambda st: incremental.refresh_season_averages(spark, st))
+    return store.read("player_season_averages")
+
+
+def daily_refresh(spark, feed_dir):
+    """Daily runs: merge, refresh averages; after the latest day rebuild features and retrain."""
+    store = _replayed_store(spark, feed_dir, "daily",
+                            after_merge=lambda st: incremental.refresh_season_averages(spark, st))
+    s = Season(spark, feed_dir, store)
+    if store.marker("metrics") is None:
+        store.clear_marker(FEATURES_TABLE)
+        _train(s)
+        store.set_marker("metrics", {})
+    return store.read("metrics", schema=METRICS_SCHEMA)

@@ -109,6 +109,11 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "rejected_roster_rows": ("feed_seq",),
 }
 
+# Feed rows received so far, kept by incremental merges (one row per delivery).
+for _kind in LOAD_FEEDS:
+    TABLE_SCHEMAS[f"received_{_kind}"] = FEED_SCHEMAS[_kind]
+    TABLE_KEYS[f"received_{_kind}"] = ("feed_seq",)
+
 # Game-grain tables are stored partitioned by season, so a merge that touches
 # a few games rewrites only the seasons those games belong to.  For the stat
 # tables the season is a storage column only; reads return the table columns.

@@ -14,6 +14,7 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from courtline.schemas import TABLE_KEYS, TABLE_PARTITIONS, TABLE_SCHEMAS, struct_type
 
@@ -119,6 +120,9 @@ class Store:
     def read_stored(self, name: str, schema=None) -> DataFrame:
         """The rows as stored, including the partition column of partitioned tables."""
         schema = _schema(name, schema)
+        part = TABLE_PARTITIONS.get(name)
+        if part and part not in schema.names:
+            schema = T.StructType(list(schema.fields) + [T.StructField(part, T.StringType(), True)])
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _writer(self, name: str, df: DataFrame, mode: str):
@@ -128,7 +132,7 @@ class Store:
             writer = writer.partitionBy(part)
         return writer
 
-    def _stored_columns(self, name: str) -> list[str]:
+    def stored_columns(self, name: str) -> list[str]:
         cols = list(TABLE_SCHEMAS[name].names) if name in TABLE_SCHEMAS else []
         part = TABLE_PARTITIONS.get(name)
         if part and part not in cols:
@@ -156,7 +160,7 @@ class Store:
         self.create_table(name)
         before = self.row_count(name)
         stored = self.read_stored(name).select(*key)
-        new_rows = rows.join(stored, key, "left_anti").select(*self._stored_columns(name))
+        new_rows = rows.join(stored, key, "left_anti").select(*self.stored_columns(name))
         self.append(name, new_rows)
         return self.row_count(name) - before
 
