@@ -12,12 +12,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.plans import analytics, features, incremental, ingest, model, profiles, season
+from courtline.plans import analytics, features, incremental, ingest, model, profiles, saved_sql, season
 from courtline.plans.approx import approx_active_players as _approx_active_players
 from courtline.plans.approx import approx_games_found as _approx_games_found
 from courtline.schemas import CORE_TABLES, FEATURES_SCHEMA, LOAD_FEEDS, TABLE_SCHEMAS
 from courtline.sources.feeds import feed_path, read_feed, read_feeds
 from courtline.sources.store import Store
+from courtline.streaming import box_streams
 
 FEATURES_TABLE = "features"
 MODEL_DIR = "models/over_model"
@@ -357,3 +358,46 @@ def daily_refresh(spark, feed_dir):
         _train(s)
         store.set_marker("metrics", {})
     return store.read("metrics", schema=METRICS_SCHEMA)
+
+
+# --- streaming -----------------------------------------------------------------
+
+def _streamed_store(spark, feed_dir) -> Store:
+    """Teams and rosters loaded, then the game feeds streamed to completion (once per feed folder)."""
+    store = Store(spark, f"{season.feed_store(spark, feed_dir).root}-stream")
+    if store.marker("streamed") is None:
+        box_streams.load_dimensions(spark, store, read_feed(spark, "team_list", feed_path(feed_dir, "team_list")),
+                                    read_feed(spark, "rosters", feed_path(feed_dir, "rosters")))
+        paths = {kind: feed_path(feed_dir, kind) for kind in box_streams.STREAM_FEEDS}
+        box_streams.run_streams(spark, store, paths, store.path("_checkpoints"))
+        store.set_marker("streamed", {})
+    return store
+
+
+def streaming_game_status(spark, feed_dir):
+    return _streamed_store(spark, feed_dir).read("game_outcomes")
+
+
+def streaming_box_ingest(spark, feed_dir):
+    return _streamed_store(spark, feed_dir).read("player_game_stats")
+
+
+def streaming_hot_cold_players(spark, feed_dir):
+    return box_streams.board(_streamed_store(spark, feed_dir))
+
+
+def streaming_player_form(spark, feed_dir):
+    return box_streams.form(_streamed_store(spark, feed_dir))
+
+
+def streaming_features(spark, feed_dir):
+    return box_streams.feature_rows(_streamed_store(spark, feed_dir))
+
+
+# --- saved SQL -----------------------------------------------------------------
+
+def run_saved_query(spark, feed_dir, path: str | None = None, params: dict | None = None):
+    """Run a saved SQL file over the stored tables (by default the bundled season scoring query)."""
+    store = Season(spark, feed_dir).store
+    path = path or str(saved_sql.SAVED_DIR / "season_scoring.sql")
+    return saved_sql.run_saved_query(spark, store, path, params if params is not None else {"first_season": ""})

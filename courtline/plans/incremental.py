@@ -44,8 +44,8 @@ class _Staging:
         self.store.delete(self.prefix)
 
 
-def _game_ids(batch: dict[str, DataFrame]) -> DataFrame:
-    parts = []
+def _game_ids(spark: SparkSession, batch: dict[str, DataFrame]) -> DataFrame:
+    parts = [spark.createDataFrame([], "game_id STRING")]
     if "game_list" in batch:
         parts.append(batch["game_list"].select(F.col("GAME_ID").alias("game_id")))
     for kind in ("player_box", "team_box"):
@@ -91,7 +91,7 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
     store.overwrite("rejected_roster_rows", ingest.rejected_roster_rows(checked))
     roster_players = ingest.load_rosters(checked)
 
-    touched = stage.put("touched", _game_ids(batch).unionByName(_games_of_teams(received, new_teams)).distinct())
+    touched = stage.put("touched", _game_ids(spark, batch).unionByName(_games_of_teams(received, new_teams)).distinct())
     old = season.decisions(store).join(touched, "game_id", "left_semi")
     old = stage.put("old_decisions", old)
     old_pairs = stage.put("old_pairs", store.read_stored("player_game_stats").join(touched, "game_id", "left_semi")

@@ -142,3 +142,14 @@ def test_season_load_and_rerun(spark, scratch):
     assert again.where(F.col("status") == "inserted").count() == 0
     after = {t: rows_of(store.read(t)) for t in before}
     assert after == before
+
+
+def test_saved_query_with_parameters(spark, scratch):
+    from courtline.plans import saved_sql
+    store = _store(spark, scratch)
+    season.season_load(spark, _small_feeds(spark), store)
+    text = "-- points of one player\nSELECT sum(points) AS pts FROM player_game_stats WHERE player_id = :pid;"
+    assert saved_sql.run_sql(spark, store, text, {"pid": 1}).first()["pts"] == 22
+    bundled = saved_sql.run_saved_query(spark, store, str(saved_sql.SAVED_DIR / "season_scoring.sql"),
+                                        {"first_season": "2023-24"}).collect()
+    assert [(r["season"], r["games"], r["player_rows"]) for r in bundled] == [("2023-24", 2, 3)]
