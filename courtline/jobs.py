@@ -324,34 +324,33 @@ METRICS_SCHEMA = "section STRING, name STRING, value DOUBLE"
 # Days are merged in at most this many groups when replaying a whole history;
 # a merge depends only on the rows received so far, so grouping days gives the
 # same tables as merging them one at a time.
-REPLAY_MERGES = 12
+REPLAY_MERGES = 4
 
 
-def _replayed_store(spark, feed_dir, purpose: str, after_merge=None) -> Store:
-    store = Store(spark, f"{season.feed_store(spark, feed_dir).root}-{purpose}")
+def _replayed_store(spark, feed_dir) -> Store:
+    """The feeds merged day by day in date order, season averages refreshed after each merge."""
+    store = Store(spark, f"{season.feed_store(spark, feed_dir).root}-daily")
     if store.marker("replayed") is None:
         feeds = read_feeds(spark, feed_dir, LOAD_FEEDS)
-        incremental.replay_feeds(spark, store, feeds, REPLAY_MERGES, after_merge)
+        incremental.replay_feeds(spark, store, feeds, REPLAY_MERGES,
+                                 after_merge=lambda st: incremental.refresh_season_averages(spark, st))
         store.set_marker("replayed", {"merges": REPLAY_MERGES})
     return store
 
 
 def incremental_feed_load(spark, feed_dir):
     """Merge the feeds in daily batches (in date order) and return the final game outcomes."""
-    return _replayed_store(spark, feed_dir, "incremental").read("game_outcomes")
+    return _replayed_store(spark, feed_dir).read("game_outcomes")
 
 
 def refresh_season_averages(spark, feed_dir):
     """Season averages kept current by an upsert after every merge."""
-    store = _replayed_store(spark, feed_dir, "refresh",
-                            after_merge=lambda st: incremental.refresh_season_averages(spark, st))
-    return store.read("player_season_averages")
+    return _replayed_store(spark, feed_dir).read("player_season_averages")
 
 
 def daily_refresh(spark, feed_dir):
     """Daily runs: merge, refresh averages; after the latest day rebuild features and retrain."""
-    store = _replayed_store(spark, feed_dir, "daily",
-                            after_merge=lambda st: incremental.refresh_season_averages(spark, st))
+    store = _replayed_store(spark, feed_dir)
     s = Season(spark, feed_dir, store)
     if store.marker("metrics") is None:
         store.clear_marker(FEATURES_TABLE)

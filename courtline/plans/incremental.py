@@ -77,13 +77,13 @@ def merge_batch(spark: SparkSession, store: Store, batch: dict[str, DataFrame])
 def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage: _Staging) -> DataFrame:
     # Land the rows (one per delivery; repeats of stored deliveries are skipped).
     for kind, rows in batch.items():
-        store.insert_if_absent(f"received_{kind}", rows.dropDuplicates(["feed_seq"]))
+        store.insert_if_absent(f"received_{kind}", rows.dropDuplicates(["feed_seq"]), report=False)
     received = {kind: store.read(f"received_{kind}") for kind in LOAD_FEEDS}
 
     # Teams: insert new ids; games that mention a new id are decided again too.
     new_teams = stage.put("new_teams", ingest.load_teams(received["team_list"]).join(
         store.read("teams").select("team_id"), "team_id", "left_anti"))
-    store.insert_if_absent("teams", new_teams)
+    store.insert_if_absent("teams", new_teams, report=False)
     teams = store.read("teams")
 
     # Roster players and the quarantine are re-derived over every roster row received.

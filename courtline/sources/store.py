@@ -148,21 +148,21 @@ class Store:
     def row_count(self, name: str) -> int:
         return self.read_stored(name).count()
 
-    def insert_if_absent(self, name: str, rows: DataFrame, key=None) -> int:
+    def insert_if_absent(self, name: str, rows: DataFrame, key=None, report: bool = True) -> int | None:
         """Append the rows whose key is not stored yet; stored rows never change.
 
         ``rows`` must hold one row per key (and the partition column of a
         partitioned table).  The anti-join reads the file list fixed when the
         job is planned, so the append never sees its own output.  Returns the
-        number of rows inserted.
+        number of rows inserted (None when ``report`` is False, which saves two counts).
         """
         key = list(key or TABLE_KEYS[name])
         self.create_table(name)
-        before = self.row_count(name)
+        before = self.row_count(name) if report else None
         stored = self.read_stored(name).select(*key)
         new_rows = rows.join(stored, key, "left_anti").select(*self.stored_columns(name))
         self.append(name, new_rows)
-        return self.row_count(name) - before
+        return self.row_count(name) - before if report else None
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: list) -> None:
         """Make the listed partitions hold exactly ``rows`` (already materialised).
