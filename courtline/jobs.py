@@ -178,10 +178,15 @@ def traded_players(spark, feed_dir):
 
 
 def season_averages_rollup(spark, feed_dir):
+    """Fill player_season_averages from the loaded tables.
+
+    It is written to a sibling store, so the season-load store keeps exactly
+    what a season load leaves (an empty averages table).
+    """
     s = Season(spark, feed_dir)
-    rollup = analytics.season_averages_rollup(s.joined())
-    s.store.overwrite("player_season_averages", rollup)
-    return s.table("player_season_averages")
+    target = Store(spark, f"{s.store.root}-rollup")
+    target.overwrite("player_season_averages", analytics.season_averages_rollup(s.joined()))
+    return target.read("player_season_averages")
 
 
 def player_list(spark, feed_dir):

@@ -62,3 +62,13 @@ def test_split_example(spark):
     df = spark.createDataFrame(rows, "game_date DATE")
     r = model.chronological_split(df).first()
     assert (r["cutoff_date"], r["train_rows"], r["test_rows"]) == (dt.date(2024, 1, 7), 3, 1)
+
+
+def test_reloaded_model_scores_the_same(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    s = jobs.Season(spark, folder)
+    fitted = s.model()
+    reloaded = model.save_model(fitted, f"{scratch}/model")
+    a = sorted(map(tuple, model.score(fitted, s.test()).collect()))
+    b = sorted(map(tuple, model.score(reloaded, s.test()).collect()))
+    assert a == b and a
