@@ -77,7 +77,7 @@ def merge_batch(spark: SparkSession, store: Store, batch: dict[str, DataFrame])
 def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage: _Staging) -> DataFrame:
     # Land the rows (one per delivery; repeats of stored deliveries are skipped).
     for kind, rows in batch.items():
-        store.insert_if_absent(f"received_{kind}", rows.dropDuplicates(["feed_seq"]), report=False)
+        store.insert_if_absent(f"received_{kind}", rows.dropDuplicates(["feed_seq"]), report=False, seq_range=True)
     received = {kind: store.read(f"received_{kind}") for kind in LOAD_FEEDS}
 
     # Teams: insert new ids; games that mention a new id are decided again too.

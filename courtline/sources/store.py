@@ -14,6 +14,7 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.schemas import TABLE_KEYS, TABLE_PARTITIONS, TABLE_SCHEMAS, struct_type
@@ -148,19 +149,38 @@ class Store:
     def row_count(self, name: str) -> int:
         return self.read_stored(name).count()
 
-    def insert_if_absent(self, name: str, rows: DataFrame, key=None, report: bool = True) -> int | None:
+    def insert_if_absent(self, name: str, rows: DataFrame, key=None, report: bool = True,
+                         whole_groups: str | None = None, seq_range: bool = False) -> int | None:
         """Append the rows whose key is not stored yet; stored rows never change.
 
         ``rows`` must hold one row per key (and the partition column of a
         partitioned table).  The anti-join reads the file list fixed when the
-        job is planned, so the append never sees its own output.  Returns the
-        number of rows inserted (None when ``report`` is False, which saves two counts).
+        job is planned, so the append never sees its own output.
+
+        ``whole_groups`` names a column whose groups are always written whole
+        (a game's stat rows come from one task and land in one file), so a
+        group already stored is skipped by comparing group ids only: the
+        anti-join then meets one row per stored group instead of every stored
+        row.  ``seq_range`` is for a single increasing key (arrival order): only
+        stored rows within the new rows' key range are compared, which Parquet
+        statistics prune to the latest files.
+
+        Returns the number of rows inserted (None when ``report`` is False,
+        which saves two counts).
         """
         key = list(key or TABLE_KEYS[name])
         self.create_table(name)
         before = self.row_count(name) if report else None
-        stored = self.read_stored(name).select(*key)
-        new_rows = rows.join(stored, key, "left_anti").select(*self.stored_columns(name))
+        stored = self.read_stored(name)
+        if whole_groups:
+            key = [whole_groups]
+            stored = stored.select(whole_groups).distinct()
+        elif seq_range:
+            (k,) = key
+            lo_hi = rows.agg(F.min(k).alias("lo"), F.max(k).alias("hi")).first()
+            stored = stored.where(F.col(k).between(lo_hi["lo"], lo_hi["hi"])) if lo_hi["lo"] is not None \
+                else stored.limit(0)
+        new_rows = rows.join(stored.select(*key), key, "left_anti").select(*self.stored_columns(name))
         self.append(name, new_rows)
         return self.row_count(name) - before if report else None
 
