@@ -13,7 +13,7 @@ import hashlib
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,12 +165,11 @@ class Store:
         stored rows within the new rows' key range are compared, which Parquet
         statistics prune to the latest files.
 
-        Returns the number of rows inserted (None when ``report`` is False,
-        which saves two counts).
+        Returns the number of rows inserted, observed while writing (no extra
+        pass); None when ``report`` is False.
         """
         key = list(key or TABLE_KEYS[name])
         self.create_table(name)
-        before = self.row_count(name) if report else None
         stored = self.read_stored(name)
         if whole_groups:
             key = [whole_groups]
@@ -181,8 +180,12 @@ class Store:
             stored = stored.where(F.col(k).between(lo_hi["lo"], lo_hi["hi"])) if lo_hi["lo"] is not None \
                 else stored.limit(0)
         new_rows = rows.join(stored.select(*key), key, "left_anti").select(*self.stored_columns(name))
-        self.append(name, new_rows)
-        return self.row_count(name) - before if report else None
+        if not report:
+            self.append(name, new_rows)
+            return None
+        seen = Observation(f"insert_{name}")
+        self.append(name, new_rows.observe(seen, F.count(F.lit(1)).alias("rows")))
+        return int(seen.get.get("rows") or 0)
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: list) -> None:
         """Make the listed partitions hold exactly ``rows`` (already materialised).
