@@ -15,7 +15,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -124,18 +123,32 @@ def save_model(model: PipelineModel, path: str) -> PipelineModel:
 
 # --- scoring and metrics -------------------------------------------------------
 
+def over_probability(model: PipelineModel):
+    """The model's probability of going over as a column expression.
+
+    The six coefficients and the intercept are read once on the driver, so
+    scoring is plain arithmetic inside whole-stage codegen: no model object
+    (or the session its training summary holds) is shipped to executors.
+    Equals MLlib's ``probability[1]``.
+    """
+    lr = model.stages[-1]
+    margin = F.lit(float(lr.intercept))
+    for name, w in zip(FEATURE_COLUMNS, lr.coefficients.toArray()):
+        margin = margin + F.col(name).cast("double") * F.lit(float(w))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Probability of going over and the predicted class (1 above 0.5)."""
     keep = ["split"] if "split" in features.columns else []
-    scored = model.transform(_labelled(features))
-    prob = vector_to_array(F.col("probability"))[1]
-    return scored.select(
+    prob = over_probability(model)
+    return _labelled(features).select(
         "player_id", "game_id",
         F.col("label").cast("int").alias("label"),
         prob.alias("probability"),
-        F.when(prob > 0.5, 1).otherwise(0).alias("prediction"),
         *keep,
-    )
+    ).withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0)).select(
+        "player_id", "game_id", "label", "probability", "prediction", *keep)
 
 
 def accuracy(scored: DataFrame) -> DataFrame:
@@ -291,9 +304,8 @@ def next_game_features(joined: DataFrame, window: int = 10, min_history: int = 3
 def predict_next_game(model: PipelineModel, joined: DataFrame) -> DataFrame:
     """Probability that each player's next game goes over the prior 10-game mean, home and away."""
     nxt = next_game_features(joined)
-    scored = model.transform(_labelled(nxt))
-    prob = vector_to_array(F.col("probability"))[1]
-    probs = scored.select("player_id", F.col("is_home").cast("int").alias("is_home"), prob.alias("p"))
+    probs = _labelled(nxt).select(
+        "player_id", F.col("is_home").cast("int").alias("is_home"), over_probability(model).alias("p"))
     wide = probs.groupBy("player_id").agg(
         F.max(F.when(F.col("is_home") == 1, F.col("p"))).alias("probability_over_home"),
         F.max(F.when(F.col("is_home") == 0, F.col("p"))).alias("probability_over_away"),

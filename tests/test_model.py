@@ -72,3 +72,23 @@ def test_reloaded_model_scores_the_same(spark, data_dir, scratch):
     a = sorted(map(tuple, model.score(fitted, s.test()).collect()))
     b = sorted(map(tuple, model.score(reloaded, s.test()).collect()))
     assert a == b and a
+
+
+def test_expression_scores_equal_mllib_transform(spark, data_dir):
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import Observation
+
+    folder = f"{data_dir}/sf0.001"
+    s = jobs.Season(spark, folder)
+    fitted = s.model()
+    ours = {(r["player_id"], r["game_id"]): r["probability"] for r in model.score(fitted, s.test()).collect()}
+    mllib = fitted.transform(model._labelled(s.test())).select(
+        "player_id", "game_id", vector_to_array("probability")[1].alias("p"))
+    theirs = {(r["player_id"], r["game_id"]): r["p"] for r in mllib.collect()}
+    assert ours.keys() == theirs.keys() and ours
+    assert max(abs(ours[k] - theirs[k]) for k in ours) < 1e-12
+    # Observed metrics in the same session must not stop scoring.
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert model.score(fitted, s.test()).count() == len(ours)
