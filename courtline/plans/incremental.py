@@ -5,7 +5,8 @@ Merging it lands the rows, inserts new teams, re-derives the roster players,
 and re-decides every game the batch touches over all rows received so far;
 those games' rows in games, player_game_stats and team_game_stats are
 replaced (removed when the game is no longer loaded) by rewriting only the
-seasons they belong to, and the stub players are re-derived.  A merge is
+seasons they belong to, and the stubs of the players in those games are
+re-derived.  A merge is
 idempotent and depends only on the rows received so far, so after the last
 batch every table equals a season load over the whole feeds, and applying a
 batch twice changes nothing.
@@ -123,9 +124,17 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
         store.replace_partitions(table, rows, seasons)
 
     # Stub players follow the loaded games; roster players always win over stubs.
-    stubs = ingest.backfill_players(received["player_box"], ingest.loaded_game_ids(season.decisions(store)),
-                                    roster_players)
-    store.overwrite("players", stage.put("players", roster_players.unionByName(stubs)))
+    # Only ids with box rows in the touched games can gain, change or lose a
+    # stub, so only their rows are aggregated again; other stubs are kept.
+    affected = stage.put("affected_players", received["player_box"].join(touched, "game_id", "left_semi")
+                         .select(F.col("PLAYER_ID").alias("player_id")).distinct())
+    fresh_stubs = ingest.backfill_players(
+        received["player_box"].join(affected.withColumnRenamed("player_id", "PLAYER_ID"), "PLAYER_ID", "left_semi"),
+        ingest.loaded_game_ids(season.decisions(store)), roster_players)
+    kept_stubs = (store.read("players")
+                  .join(roster_players.select("player_id"), "player_id", "left_anti")
+                  .join(affected, "player_id", "left_anti"))
+    store.overwrite("players", stage.put("players", roster_players.unionByName(kept_stubs).unionByName(fresh_stubs)))
 
     new_pairs = store.read_stored("player_game_stats").join(touched, "game_id", "left_semi").select("player_id", "season")
     store.overwrite(CHANGED_PAIRS, old_pairs.unionByName(new_pairs).distinct())

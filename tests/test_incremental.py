@@ -65,3 +65,54 @@ def test_replay_of_a_real_feed_folder(spark, scratch, data_dir):
     expected = analytics.season_averages_rollup(analytics.star_join(
         whole.read("player_game_stats"), whole.read("players"), whole.read("games")))
     assert rows_of(inc.read("player_season_averages")) == rows_of(expected)
+
+
+def _day(d):
+    return dt.datetime(2024, 1, d, 12, 0, 0)
+
+
+def test_stub_players_follow_their_games_across_merges(spark, scratch):
+    from conftest import feed
+
+    # Made-up feeds: player 20 is a stub who later appears on a roster; player
+    # 21 plays only in game 2, which a late malformed-minutes row rejects.
+    g1, g2 = "0020000001", "0020000002"
+    feeds = {
+        "team_list": feed(spark, "team_list", [
+            {"id": 1, "full_name": "One", "abbreviation": "ONE", "league_id": "00", "fetched_at": _day(1)},
+            {"id": 2, "full_name": "Two", "abbreviation": "TWO", "league_id": "00", "fetched_at": _day(1)},
+        ]),
+        "rosters": feed(spark, "rosters", [
+            {"PLAYER_ID": 10, "PLAYER": "Ten", "WEIGHT": "", "BIRTH_DATE": "", "team_id": 1, "season": "2023-24",
+             "fetched_at": _day(1)},
+            {"PLAYER_ID": 20, "PLAYER": "Twenty", "WEIGHT": "", "BIRTH_DATE": "", "team_id": 2,
+             "season": "2023-24", "fetched_at": _day(4)},
+        ]),
+        "game_list": feed(spark, "game_list", [
+            {"GAME_ID": g, "GAME_DATE": date, "MATCHUP": m, "TEAM_ID": t, "PTS": 100, "season": "2023-24",
+             "league_id": "00", "fetched_at": _day(2)}
+            for g, date in ((g1, "2024-01-02"), (g2, "2024-01-03"))
+            for m, t in (("ONE vs. TWO", 1), ("TWO @ ONE", 2))
+        ]),
+        "player_box": feed(spark, "player_box", [
+            {"game_id": g1, "PLAYER_ID": 10, "PLAYER_NAME": "Ten", "TEAM_ID": 1, "MIN": "10:00", "PTS": 5.0,
+             "fetched_at": _day(2)},
+            {"game_id": g1, "PLAYER_ID": 20, "PLAYER_NAME": "twenty ", "TEAM_ID": 2, "MIN": "5:00", "PTS": 3.0,
+             "fetched_at": _day(2)},
+            {"game_id": g2, "PLAYER_ID": 21, "PLAYER_NAME": "Guest", "TEAM_ID": 2, "MIN": "7:30", "PTS": 2.0,
+             "fetched_at": _day(3)},
+            {"game_id": g2, "PLAYER_ID": 10, "PLAYER_NAME": "Ten", "TEAM_ID": 1, "MIN": "abc", "PTS": 1.0,
+             "fetched_at": _day(5)},
+        ]),
+        "team_box": feed(spark, "team_box", []),
+    }
+    inc = Store(spark, f"{scratch}/stubs")
+    seen = []
+    incremental.replay_feeds(spark, inc, feeds,
+                             after_merge=lambda st: seen.append(rows_of(st.read("players"), "player_id", "player_name")))
+    assert seen[2] == [(10, "Ten"), (20, "twenty "), (21, "Guest")]
+    assert seen[3] == [(10, "Ten"), (20, "Twenty"), (21, "Guest")]
+    assert seen[4] == [(10, "Ten"), (20, "Twenty")]
+    whole = Store(spark, f"{scratch}/stubs-whole")
+    season.season_load(spark, feeds, whole)
+    assert _snapshot(inc) == _snapshot(whole)
