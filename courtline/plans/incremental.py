@@ -5,7 +5,7 @@ Merging it lands the rows, inserts new teams, re-derives the roster players,
 and re-decides every game the batch touches over all rows received so far;
 those games' rows in games, player_game_stats and team_game_stats are
 replaced (removed when the game is no longer loaded) by rewriting only the
-seasons they belong to, and the stubs of the players in those games are
+storage periods (months, or days) they fall in, and the stubs of the players in those games are
 re-derived.  A merge is
 idempotent and depends only on the rows received so far, so after the last
 batch every table equals a season load over the whole feeds, and applying a
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.plans import analytics, ingest, season
-from courtline.schemas import CORE_TABLES, LOAD_FEEDS, TABLE_PARTITIONS
+from courtline.schemas import CORE_TABLES, LOAD_FEEDS
 from courtline.sources.store import Store
 
 GAME_TABLES = ("games", "player_game_stats", "team_game_stats")
@@ -64,6 +64,30 @@ def _games_of_teams(received: dict[str, DataFrame], team_ids: DataFrame) -> Data
     ]).distinct()
 
 
+def _partition_order(values: tuple) -> tuple:
+    return tuple((v is None, v) for v in values)
+
+
+def _partitions_of(loaded: DataFrame) -> list[tuple]:
+    """The distinct (season, period) partitions of loaded games: one row per
+    touched partition, a few per merge however large the tables."""
+    rows = loaded.select("season", "period").distinct().collect()
+    return sorted({tuple(r) for r in rows}, key=_partition_order)
+
+
+def _in_partitions(partitions: list[tuple]):
+    """Rows of the listed (season, period) partitions, as a filter the scan prunes by."""
+    by_season: dict = {}
+    for season_value, period in partitions:
+        by_season.setdefault(season_value, []).append(period)
+    terms = [
+        (F.col("season").isNull() if s is None else F.col("season") == F.lit(s))
+        & F.col("period").isin([p for p in periods if p is not None])
+        for s, periods in by_season.items()
+    ]
+    return reduce(lambda a, b: a | b, terms, F.lit(False))
+
+
 def merge_batch(spark: SparkSession, store: Store, batch: dict[str, DataFrame]) -> DataFrame:
     """Merge one batch of feed rows into the store; returns the decisions of the touched games."""
     season.create_schema(store)
@@ -95,8 +119,9 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
     touched = stage.put("touched", _game_ids(spark, batch).unionByName(_games_of_teams(received, new_teams)).distinct())
     old = season.decisions(store).join(touched, "game_id", "left_semi")
     old = stage.put("old_decisions", old)
-    old_pairs = stage.put("old_pairs", store.read_stored("player_game_stats").join(touched, "game_id", "left_semi")
-                          .select("player_id", "season"))
+    old_parts = _partitions_of(ingest.loaded_game_ids(old, store.period_format))
+    old_pairs = stage.put("old_pairs", store.read_stored("player_game_stats").where(_in_partitions(old_parts))
+                          .join(touched, "game_id", "left_semi").select("player_id", "season"))
     new = stage.put("new_decisions", ingest.decide_games(
         received["game_list"].join(touched.withColumnRenamed("game_id", "GAME_ID"), "GAME_ID", "left_semi"),
         received["player_box"].join(touched, "game_id", "left_semi"),
@@ -107,21 +132,21 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
     store.overwrite(season.DECISIONS, stage.put("decisions", decisions))
     store.overwrite("game_outcomes", ingest.game_outcomes(season.decisions(store)))
 
-    # Replace the touched games' rows, rewriting only the seasons they belong to.
-    loaded = ingest.loaded_game_ids(new)
+    # Replace the touched games' rows, rewriting only the partitions (season and
+    # period) they were or are now stored in.
+    fmt = store.period_format
+    loaded = ingest.loaded_game_ids(new, fmt)
     fresh = {
-        "games": ingest.pair_games(new),
+        "games": ingest.pair_games(new, fmt),
         "player_game_stats": ingest.load_player_stats(received["player_box"].join(touched, "game_id", "left_semi"), loaded),
         "team_game_stats": ingest.load_team_stats(received["team_box"].join(touched, "game_id", "left_semi"), loaded),
     }
-    seasons = sorted({r[0] for r in old.where(F.col("status") == ingest.LOADED).select("season")
-                      .unionByName(loaded.select("season")).distinct().collect()}, key=lambda v: (v is None, v))
+    partitions = sorted(set(old_parts) | set(_partitions_of(loaded)), key=_partition_order)
     for table in GAME_TABLES:
-        part = TABLE_PARTITIONS[table]
         cols = store.stored_columns(table)
-        kept = store.read_stored(table).where(F.col(part).isin(seasons)).join(touched, "game_id", "left_anti")
+        kept = store.read_stored(table).where(_in_partitions(partitions)).join(touched, "game_id", "left_anti")
         rows = stage.put(table, kept.select(*cols).unionByName(fresh[table].select(*cols)))
-        store.replace_partitions(table, rows, seasons)
+        store.replace_partitions(table, rows, partitions)
 
     # Stub players follow the loaded games; roster players always win over stubs.
     # Only ids with box rows in the touched games can gain, change or lose a
@@ -136,7 +161,8 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
                   .join(affected, "player_id", "left_anti"))
     store.overwrite("players", stage.put("players", roster_players.unionByName(kept_stubs).unionByName(fresh_stubs)))
 
-    new_pairs = store.read_stored("player_game_stats").join(touched, "game_id", "left_semi").select("player_id", "season")
+    new_pairs = (store.read_stored("player_game_stats").where(_in_partitions(partitions))
+                 .join(touched, "game_id", "left_semi").select("player_id", "season"))
     store.overwrite(CHANGED_PAIRS, old_pairs.unionByName(new_pairs).distinct())
     return new.select("game_id", "status", "reason")
 

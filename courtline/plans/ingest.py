@@ -20,6 +20,9 @@ from courtline.operators.selection import count_distinct_seq, first_by_seq
 # Statuses a game can get.
 LOADED, SKIPPED, ERROR = "loaded", "skipped", "error"
 
+# Storage period of game-grain rows (a month unless the store says otherwise).
+MONTH = "yyyy-MM"
+
 # A home row's MATCHUP reads 'HOME vs. AWAY'; the dot matches any character.
 HOME_PATTERN = "vs."
 AWAY_MARK = "@"
@@ -158,16 +161,22 @@ def game_outcomes(decisions: DataFrame) -> DataFrame:
     return decisions.select("game_id", "status", "reason")
 
 
-def pair_games(decisions: DataFrame) -> DataFrame:
+def storage_period(game_date: Column, period_format: str = MONTH) -> Column:
+    return F.date_format(game_date, period_format)
+
+
+def pair_games(decisions: DataFrame, period_format: str = MONTH) -> DataFrame:
     """The games table rows: loaded games, home and away side folded into one row."""
     return decisions.where(F.col("status") == LOADED).select(
-        "game_id", "game_date", "season", "home_team_id", "away_team_id", "home_score", "away_score"
+        "game_id", "game_date", "season", "home_team_id", "away_team_id", "home_score", "away_score",
+        storage_period(F.col("game_date"), period_format).alias("period"),
     )
 
 
-def loaded_game_ids(decisions: DataFrame) -> DataFrame:
-    """Loaded games with their season (the storage partition of their rows)."""
-    return decisions.where(F.col("status") == LOADED).select("game_id", "season")
+def loaded_game_ids(decisions: DataFrame, period_format: str = MONTH) -> DataFrame:
+    """Loaded games with their season and period (the storage partition of their rows)."""
+    return decisions.where(F.col("status") == LOADED).select(
+        "game_id", "season", storage_period(F.col("game_date"), period_format).alias("period"))
 
 
 # --- box scores ---------------------------------------------------------------
@@ -199,8 +208,8 @@ def _first_per_game_member(rows: DataFrame, member: str) -> DataFrame:
 
 
 def played_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Box rows of loaded games for players who played (MIN not NULL), with the game's season."""
-    return player_box.where(F.col("MIN").isNotNull()).join(loaded.select("game_id", "season"), "game_id")
+    """Box rows of loaded games for players who played (MIN not NULL), with the game's partition."""
+    return player_box.where(F.col("MIN").isNotNull()).join(loaded.select("game_id", "season", "period"), "game_id")
 
 
 def kept_player_box_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -211,7 +220,7 @@ def kept_player_box_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
 def load_player_stats(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
     """player_game_stats rows: one per (game, player), minutes parsed, stats zero-filled.
 
-    The game's season rides along as the storage partition.
+    The game's season and period ride along as the storage partition.
     """
     kept = kept_player_box_rows(player_box, loaded)
     return kept.select(
@@ -227,12 +236,13 @@ def load_player_stats(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
         zero_fill_int(F.col("TO")).alias("turnovers"),
         zero_fill_int(F.col("PLUS_MINUS")).alias("plus_minus"),
         "season",
+        "period",
     )
 
 
 def load_team_stats(team_box: DataFrame, loaded: DataFrame) -> DataFrame:
     """team_game_stats rows: one per (game, team); missing values stay missing."""
-    rows = team_box.join(loaded.select("game_id", "season"), "game_id")
+    rows = team_box.join(loaded.select("game_id", "season", "period"), "game_id")
     kept = _first_per_game_member(rows, "TEAM_ID")
     return kept.select(
         "stat_id",
@@ -245,6 +255,7 @@ def load_team_stats(team_box: DataFrame, loaded: DataFrame) -> DataFrame:
         nan_to_null(F.col("FG_PCT")).try_cast("decimal(5,3)").alias("field_goal_pct"),
         nan_to_null(F.col("FG3_PCT")).try_cast("decimal(5,3)").alias("three_point_pct"),
         "season",
+        "period",
     )
 
 

@@ -18,7 +18,7 @@ from courtline.plans import ingest
 from courtline.plans.quality import check_constraints
 from courtline.schemas import CORE_TABLES, LOAD_FEEDS, TABLE_SCHEMAS, struct_type
 from courtline.sources.feeds import feed_path, read_feeds
-from courtline.sources.store import Store, path_fingerprint, store_for_feeds
+from courtline.sources.store import Store, path_fingerprint, period_granularity, store_for_feeds
 
 DECISIONS = "game_decisions"
 DECISIONS_SCHEMA = struct_type(
@@ -61,9 +61,9 @@ def season_load(spark: SparkSession, feeds: dict[str, DataFrame], store: Store)
         feeds["game_list"], feeds["player_box"], feeds["team_box"], teams))
     decided = decisions(store)
     store.overwrite("game_outcomes", ingest.game_outcomes(decided))
-    loaded = ingest.loaded_game_ids(decided)
+    loaded = ingest.loaded_game_ids(decided, store.period_format)
 
-    inserted["games"] = store.insert_if_absent("games", ingest.pair_games(decided))
+    inserted["games"] = store.insert_if_absent("games", ingest.pair_games(decided, store.period_format))
     stubs = ingest.backfill_players(feeds["player_box"], loaded, roster_players)
     inserted["players"] += store.insert_if_absent("players", stubs)
     # A game's stat rows are written together (the rows are partitioned by game
@@ -104,8 +104,9 @@ def stored_tables(store: Store, names=CORE_TABLES) -> dict[str, DataFrame]:
 # --- the store built from one feed folder ------------------------------------
 
 LOADED_MARKER = "season_loaded"
-# Bumped whenever the stored layout changes, so an older store is never reused.
-STORE_LAYOUT = "layout2"
+# Bumped whenever the stored layout changes, so an older store is never reused;
+# the storage period is part of the layout.
+STORE_LAYOUT = "layout3"
 BUILD_AUDIT = "build_audit"
 
 
@@ -120,7 +121,7 @@ def feed_store(spark: SparkSession, feed_dir: str) -> Store:
 
     fp = hashlib.sha1(json.dumps(_fingerprint(spark, feed_dir), sort_keys=True).encode()).hexdigest()[:12]
     base = store_for_feeds(spark, feed_dir)
-    return Store(spark, f"{base.root}/{STORE_LAYOUT}-{fp}")
+    return Store(spark, f"{base.root}/{STORE_LAYOUT}-{period_granularity(spark)}-{fp}")
 
 
 def finish_load(spark: SparkSession, feed_dir: str, store: Store) -> DataFrame:

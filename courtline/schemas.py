@@ -114,14 +114,19 @@ for _kind in LOAD_FEEDS:
     TABLE_SCHEMAS[f"received_{_kind}"] = FEED_SCHEMAS[_kind]
     TABLE_KEYS[f"received_{_kind}"] = ("feed_seq",)
 
-# Game-grain tables are stored partitioned by season, so a merge that touches
-# a few games rewrites only the seasons those games belong to.  For the stat
-# tables the season is a storage column only; reads return the table columns.
-TABLE_PARTITIONS: dict[str, str] = {
-    "games": "season",
-    "player_game_stats": "season",
-    "team_game_stats": "season",
+# Game-grain tables are stored partitioned by season and by a storage period
+# of the game date, so a merge that touches a few games rewrites only the
+# periods those games fall in.  The period is a month by default; clusters
+# that merge daily into very large tables set PERIOD_CONF to "day".  Season
+# and period are storage columns of the stat tables (and period of games);
+# reads return the table columns.
+TABLE_PARTITIONS: dict[str, tuple[str, ...]] = {
+    "games": ("season", "period"),
+    "player_game_stats": ("season", "period"),
+    "team_game_stats": ("season", "period"),
 }
+PERIOD_CONF = "spark.courtline.store.period"
+PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 # The six tables of the relational model.
 CORE_TABLES = (

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.schemas import TABLE_KEYS, TABLE_PARTITIONS, TABLE_SCHEMAS, struct_type
+from courtline.schemas import PERIOD_CONF, PERIOD_FORMATS, TABLE_KEYS, TABLE_PARTITIONS, TABLE_SCHEMAS, struct_type
 
 STORE_DIR_CONF = "spark.courtline.store.dir"
 
@@ -46,10 +46,19 @@ def store_for_feeds(spark: SparkSession, feed_dir: str) -> "Store":
     return Store(spark, f"{default_base_dir(spark).rstrip('/')}/courtline/{tag}")
 
 
+def period_granularity(spark: SparkSession) -> str:
+    """Storage period of game-grain tables: "month" unless the session sets "day"."""
+    value = spark.conf.get(PERIOD_CONF, "month")
+    if value not in PERIOD_FORMATS:
+        raise ValueError(f"{PERIOD_CONF} must be one of {sorted(PERIOD_FORMATS)}, not {value!r}")
+    return value
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.period_format = PERIOD_FORMATS[period_granularity(spark)]
 
     # -- file system helpers (Hadoop API, so any cluster file system works) --
     def _fs_path(self, path: str):
@@ -121,23 +130,26 @@ class Store:
     def read_stored(self, name: str, schema=None) -> DataFrame:
         """The rows as stored, including the partition column of partitioned tables."""
         schema = _schema(name, schema)
-        part = TABLE_PARTITIONS.get(name)
-        if part and part not in schema.names:
-            schema = T.StructType(list(schema.fields) + [T.StructField(part, T.StringType(), True)])
+        extra = [T.StructField(p, T.StringType(), True) for p in TABLE_PARTITIONS.get(name, ()) if p not in schema.names]
+        if extra:
+            schema = T.StructType(list(schema.fields) + extra)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _writer(self, name: str, df: DataFrame, mode: str):
-        writer = df.write.mode(mode)
-        part = TABLE_PARTITIONS.get(name)
-        if part:
-            writer = writer.partitionBy(part)
-        return writer
+        """A writer that lays out partitioned tables by their partition columns.
+
+        The rebalance hint gathers each partition's rows into few tasks (so a
+        partition gets few files) while adaptive execution splits a large
+        partition by whole map outputs, which keeps a game's rows together.
+        """
+        parts = TABLE_PARTITIONS.get(name)
+        if parts:
+            return df.hint("rebalance", *parts).write.mode(mode).partitionBy(*parts)
+        return df.write.mode(mode)
 
     def stored_columns(self, name: str) -> list[str]:
         cols = list(TABLE_SCHEMAS[name].names) if name in TABLE_SCHEMAS else []
-        part = TABLE_PARTITIONS.get(name)
-        if part and part not in cols:
-            cols.append(part)
+        cols += [p for p in TABLE_PARTITIONS.get(name, ()) if p not in cols]
         return cols
 
     def overwrite(self, name: str, df: DataFrame) -> None:
@@ -184,21 +196,22 @@ class Store:
         self.append(name, new_rows)
         return self.row_count(name) - before if report else None
 
-    def replace_partitions(self, name: str, rows: DataFrame, partitions: list) -> None:
-        """Make the listed partitions hold exactly ``rows`` (already materialised).
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: list[tuple]) -> None:
+        """Make the listed partitions (tuples of partition values) hold exactly ``rows``.
 
+        ``rows`` must be materialised and lie within the listed partitions.
         Dynamic partition overwrite replaces the partitions present in
         ``rows``; listed partitions left without rows are removed, since the
         store wrote them.
         """
-        part = TABLE_PARTITIONS[name]
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(
-            self.path(name))
-        present = {r[0] for r in rows.select(part).distinct().collect()}
-        for value in partitions:
-            if value not in present:
-                folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-                self.delete(f"{name}/{part}={folder}")
+        parts = TABLE_PARTITIONS[name]
+        self._writer(name, rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        present = {tuple(r) for r in rows.select(*parts).distinct().collect()}
+        for values in partitions:
+            if tuple(values) not in present:
+                folder = "/".join(
+                    f"{p}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for p, v in zip(parts, values))
+                self.delete(f"{name}/{folder}")
 
     # -- completion markers --
     def marker(self, name: str) -> dict | None:
