@@ -116,3 +116,23 @@ def test_stub_players_follow_their_games_across_merges(spark, scratch):
     whole = Store(spark, f"{scratch}/stubs-whole")
     season.season_load(spark, feeds, whole)
     assert _snapshot(inc) == _snapshot(whole)
+
+
+def test_day_periods_give_the_same_tables(spark, scratch):
+    import os
+
+    from courtline.schemas import PERIOD_CONF
+
+    feeds = _spread_over_days(spark, _small_feeds(spark))
+    spark.conf.set(PERIOD_CONF, "day")
+    try:
+        inc = Store(spark, f"{scratch}/days")
+        incremental.replay_feeds(spark, inc, feeds, merges=3)
+        periods = {p for s in os.listdir(inc.path("player_game_stats")) if s.startswith("season=")
+                   for p in os.listdir(os.path.join(inc.path("player_game_stats"), s)) if p.startswith("period=")}
+    finally:
+        spark.conf.unset(PERIOD_CONF)
+    assert periods and all(len(p) == len("period=2024-01-02") for p in periods)
+    whole = Store(spark, f"{scratch}/months")
+    season.season_load(spark, feeds, whole)
+    assert _snapshot(inc) == _snapshot(whole)
