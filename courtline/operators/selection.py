@@ -27,5 +27,9 @@ def distinct_rows(df: DataFrame, seq: str = "feed_seq") -> DataFrame:
 
 
 def count_distinct_seq(seq: str = "feed_seq") -> Column:
-    """Number of distinct deliveries in a group (bounded groups only)."""
-    return F.size(F.collect_set(F.col(seq)))
+    """Number of distinct deliveries in a group.
+
+    Planned as a two-level aggregate (first by group and delivery, then by
+    group), so neither copies nor a large group are ever held in one buffer.
+    """
+    return F.count_distinct(F.col(seq))

@@ -193,18 +193,20 @@ def _stat_id(game_id: Column, rank: Column, member: Column) -> Column:
     return F.when(game_id.rlike("^[0-9]{10}$"), structured).otherwise(hashed)
 
 
-def _first_per_game_member(rows: DataFrame, member: str) -> DataFrame:
-    """Per (game, member), the lowest ``feed_seq`` row, plus the member's rank in its game.
-
-    Both windows partition by game id only, so they share one exchange (which a
-    sort-merge join on game id has already produced) and one sort.
+def _first_per_game_member(rows: DataFrame, member: str, loaded: DataFrame) -> DataFrame:
+    """Per (game, member) of loaded games, the lowest ``feed_seq`` row, plus the
+    member's rank in its game and the game's storage partition.
+
+    The pick is a partial aggregate on (game, member), combined map-side, so
+    repeated or copied deliveries of a row never gather in one task; the join
+    to the loaded games and the rank window then see one row per member of a
+    game.  The rank window reuses the join's partitioning by game id.
     """
-    by_game = Window.partitionBy("game_id").orderBy(member, "feed_seq")
-    ranked = rows.withColumn("_prev", F.lag(member).over(by_game)).withColumn(
-        "_rank", F.dense_rank().over(Window.partitionBy("game_id").orderBy(member))
-    )
-    first = ranked.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(member)))
-    return first.withColumn("stat_id", _stat_id(F.col("game_id"), F.col("_rank"), F.col(member)))
+    cols = [c for c in rows.columns if c not in ("game_id", member, "feed_seq", "fetched_at")]
+    first = first_by_seq(rows, ["game_id", member], cols)
+    kept = first.join(loaded.select("game_id", "season", "period"), "game_id")
+    ranked = kept.withColumn("_rank", F.row_number().over(Window.partitionBy("game_id").orderBy(member)))
+    return ranked.withColumn("stat_id", _stat_id(F.col("game_id"), F.col("_rank"), F.col(member)))
 
 
 def played_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -214,7 +216,7 @@ def played_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def kept_player_box_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per (game, player) of loaded games, the played row the load keeps."""
-    return _first_per_game_member(played_rows(player_box, loaded), "PLAYER_ID")
+    return _first_per_game_member(player_box.where(F.col("MIN").isNotNull()), "PLAYER_ID", loaded)
 
 
 def load_player_stats(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -242,8 +244,7 @@ def load_player_stats(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def load_team_stats(team_box: DataFrame, loaded: DataFrame) -> DataFrame:
     """team_game_stats rows: one per (game, team); missing values stay missing."""
-    rows = team_box.join(loaded.select("game_id", "season", "period"), "game_id")
-    kept = _first_per_game_member(rows, "TEAM_ID")
+    kept = _first_per_game_member(team_box, "TEAM_ID", loaded)
     return kept.select(
         "stat_id",
         "game_id",
