@@ -199,8 +199,14 @@ def refresh_season_averages(spark: SparkSession, store: Store) -> DataFrame:
     store.create_table("player_season_averages")
     store.create_table(CHANGED_PAIRS)
     changed = store.read(CHANGED_PAIRS, schema=CHANGED_PAIRS_SCHEMA)
-    stats = store.read_stored("player_game_stats").join(changed, ["player_id", "season"], "left_semi")
-    joined = analytics.star_join(stats.drop("season"), store.read("players"), store.read("games"))
+    # A pair's average needs all its season's games; other seasons are pruned.
+    seasons = [r[0] for r in changed.select("season").distinct().collect()]
+    in_seasons = F.col("season").isin([v for v in seasons if v is not None])
+    if None in seasons:
+        in_seasons = in_seasons | F.col("season").isNull()
+    stats = store.read_stored("player_game_stats").where(in_seasons).join(changed, ["player_id", "season"], "left_semi")
+    games = store.read("games").where(in_seasons)
+    joined = analytics.star_join(stats.drop("season"), store.read("players"), games)
     fresh = analytics.season_averages_rollup(joined)
     kept = store.read("player_season_averages").join(changed, ["player_id", "season"], "left_anti")
     stage = _Staging(store)
