@@ -80,9 +80,12 @@ def _in_partitions(partitions: list[tuple]):
     by_season: dict = {}
     for season_value, period in partitions:
         by_season.setdefault(season_value, []).append(period)
+    def in_periods(periods):
+        term = F.col("period").isin([p for p in periods if p is not None])
+        return term | F.col("period").isNull() if None in periods else term
+
     terms = [
-        (F.col("season").isNull() if s is None else F.col("season") == F.lit(s))
-        & F.col("period").isin([p for p in periods if p is not None])
+        (F.col("season").isNull() if s is None else F.col("season") == F.lit(s)) & in_periods(periods)
         for s, periods in by_season.items()
     ]
     return reduce(lambda a, b: a | b, terms, F.lit(False))
@@ -128,9 +131,16 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
         received["team_box"].join(touched, "game_id", "left_semi"),
         teams,
     ))
-    decisions = season.decisions(store).join(touched, "game_id", "left_anti").unionByName(new)
-    store.overwrite(season.DECISIONS, stage.put("decisions", decisions))
-    store.overwrite("game_outcomes", ingest.game_outcomes(season.decisions(store)))
+    # Decisions and outcomes: replace the touched games' rows in the partitions
+    # they were or are now stored in.
+    new_stored = season.with_period(new, store.period_format)
+    dec_parts = sorted(set(_partitions_of(season.with_period(old, store.period_format)))
+                       | set(_partitions_of(new_stored)), key=_partition_order)
+    kept_decisions = season.stored_decisions(store).where(_in_partitions(dec_parts)).join(
+        touched, "game_id", "left_anti")
+    decided = stage.put("decisions", kept_decisions.unionByName(new_stored.select(*kept_decisions.columns)))
+    store.replace_partitions(season.DECISIONS, decided, dec_parts)
+    store.replace_partitions("game_outcomes", season.outcome_rows(decided), dec_parts)
 
     # Replace the touched games' rows, rewriting only the partitions (season and
     # period) they were or are now stored in.

@@ -37,6 +37,21 @@ def decisions(store: Store) -> DataFrame:
     return store.read(DECISIONS, schema=DECISIONS_SCHEMA)
 
 
+def stored_decisions(store: Store) -> DataFrame:
+    """Decisions with their storage partition (season and period)."""
+    return store.read_stored(DECISIONS, schema=DECISIONS_SCHEMA)
+
+
+def with_period(decided: DataFrame, period_format: str) -> DataFrame:
+    """Decisions with the storage period of their game date."""
+    return decided.withColumn("period", ingest.storage_period(F.col("game_date"), period_format))
+
+
+def outcome_rows(stored: DataFrame) -> DataFrame:
+    """game_outcomes rows (with the storage partition) from stored decisions."""
+    return stored.select("game_id", "status", "reason", "season", "period")
+
+
 def _count_rows(table: str, status: str, n) -> DataFrame:
     return n.select(F.lit(table).alias("table_name"), F.lit(status).alias("status"), F.col("rows").cast("bigint"))
 
@@ -57,10 +72,10 @@ def season_load(spark: SparkSession, feeds: dict[str, DataFrame], store: Store)
     inserted["players"] = store.insert_if_absent("players", roster_players)
 
     # One decision per game, materialised so every later step reads it, not its lineage.
-    store.overwrite(DECISIONS, ingest.decide_games(
-        feeds["game_list"], feeds["player_box"], feeds["team_box"], teams))
+    store.overwrite(DECISIONS, with_period(ingest.decide_games(
+        feeds["game_list"], feeds["player_box"], feeds["team_box"], teams), store.period_format))
     decided = decisions(store)
-    store.overwrite("game_outcomes", ingest.game_outcomes(decided))
+    store.overwrite("game_outcomes", outcome_rows(stored_decisions(store)))
     loaded = ingest.loaded_game_ids(decided, store.period_format)
 
     inserted["games"] = store.insert_if_absent("games", ingest.pair_games(decided, store.period_format))
@@ -106,7 +121,7 @@ def stored_tables(store: Store, names=CORE_TABLES) -> dict[str, DataFrame]:
 LOADED_MARKER = "season_loaded"
 # Bumped whenever the stored layout changes, so an older store is never reused;
 # the storage period is part of the layout.
-STORE_LAYOUT = "layout3"
+STORE_LAYOUT = "layout4"
 BUILD_AUDIT = "build_audit"
 
 

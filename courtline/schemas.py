@@ -124,6 +124,9 @@ TABLE_PARTITIONS: dict[str, tuple[str, ...]] = {
     "games": ("season", "period"),
     "player_game_stats": ("season", "period"),
     "team_game_stats": ("season", "period"),
+    # One row per game found; games without a home row or date have NULL parts.
+    "game_decisions": ("season", "period"),
+    "game_outcomes": ("season", "period"),
 }
 PERIOD_CONF = "spark.courtline.store.period"
 PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
