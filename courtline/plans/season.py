@@ -81,8 +81,8 @@ def season_load(spark: SparkSession, feeds: dict[str, DataFrame], store: Store)
     inserted["games"] = store.insert_if_absent("games", ingest.pair_games(decided, store.period_format))
     stubs = ingest.backfill_players(feeds["player_box"], loaded, roster_players)
     inserted["players"] += store.insert_if_absent("players", stubs)
-    # A game's stat rows are written together (the rows are partitioned by game
-    # id, so each game lands whole in one file); a stored game is skipped whole.
+    # A game's stat rows are written together (they leave one task, partitioned
+    # by game id, and land whole in one file); a stored game is skipped whole.
     inserted["player_game_stats"] = store.insert_if_absent(
         "player_game_stats", ingest.load_player_stats(feeds["player_box"], loaded), whole_groups="game_id")
     inserted["team_game_stats"] = store.insert_if_absent(

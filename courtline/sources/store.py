@@ -170,7 +170,8 @@ class Store:
         job is planned, so the append never sees its own output.
 
         ``whole_groups`` names a column whose groups are always written whole
-        (a game's stat rows come from one task and land in one file), so a
+        (a game's stat rows come out of one task, and the write's rebalance
+        moves or splits whole map outputs, so a game lands in one file), so a
         group already stored is skipped by comparing group ids only: the
         anti-join then meets one row per stored group instead of every stored
         row.  ``seq_range`` is for a single increasing key (arrival order): only
