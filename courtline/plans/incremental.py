@@ -119,7 +119,13 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
     store.overwrite("rejected_roster_rows", ingest.rejected_roster_rows(checked))
     roster_players = ingest.load_rosters(checked)
 
-    touched = stage.put("touched", _game_ids(spark, batch).unionByName(_games_of_teams(received, new_teams)).distinct())
+    touched_ids = _game_ids(spark, batch)
+    if not new_teams.isEmpty():
+        touched_ids = touched_ids.unionByName(_games_of_teams(received, new_teams))
+    touched = stage.put("touched", touched_ids.distinct())
+    # The received rows of the touched games, read from the full feeds once.
+    touched_box = stage.put("touched_player_box", received["player_box"].join(touched, "game_id", "left_semi"))
+    touched_team_box = stage.put("touched_team_box", received["team_box"].join(touched, "game_id", "left_semi"))
     old = season.decisions(store).join(touched, "game_id", "left_semi")
     old = stage.put("old_decisions", old)
     old_parts = _partitions_of(ingest.loaded_game_ids(old, store.period_format))
@@ -127,8 +133,8 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
                           .join(touched, "game_id", "left_semi").select("player_id", "season"))
     new = stage.put("new_decisions", ingest.decide_games(
         received["game_list"].join(touched.withColumnRenamed("game_id", "GAME_ID"), "GAME_ID", "left_semi"),
-        received["player_box"].join(touched, "game_id", "left_semi"),
-        received["team_box"].join(touched, "game_id", "left_semi"),
+        touched_box,
+        touched_team_box,
         teams,
     ))
     # Decisions and outcomes: replace the touched games' rows in the partitions
@@ -148,8 +154,8 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
     loaded = ingest.loaded_game_ids(new, fmt)
     fresh = {
         "games": ingest.pair_games(new, fmt),
-        "player_game_stats": ingest.load_player_stats(received["player_box"].join(touched, "game_id", "left_semi"), loaded),
-        "team_game_stats": ingest.load_team_stats(received["team_box"].join(touched, "game_id", "left_semi"), loaded),
+        "player_game_stats": ingest.load_player_stats(touched_box, loaded),
+        "team_game_stats": ingest.load_team_stats(touched_team_box, loaded),
     }
     partitions = sorted(set(old_parts) | set(_partitions_of(loaded)), key=_partition_order)
     for table in GAME_TABLES:
@@ -161,8 +167,7 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
     # Stub players follow the loaded games; roster players always win over stubs.
     # Only ids with box rows in the touched games can gain, change or lose a
     # stub, so only their rows are aggregated again; other stubs are kept.
-    affected = stage.put("affected_players", received["player_box"].join(touched, "game_id", "left_semi")
-                         .select(F.col("PLAYER_ID").alias("player_id")).distinct())
+    affected = stage.put("affected_players", touched_box.select(F.col("PLAYER_ID").alias("player_id")).distinct())
     fresh_stubs = ingest.backfill_players(
         received["player_box"].join(affected.withColumnRenamed("player_id", "PLAYER_ID"), "PLAYER_ID", "left_semi"),
         ingest.loaded_game_ids(season.decisions(store)), roster_players)
