@@ -194,18 +194,22 @@ def _stat_id(game_id: Column, rank: Column, member: Column) -> Column:
 
 
 def _first_per_game_member(rows: DataFrame, member: str, loaded: DataFrame) -> DataFrame:
-    """Per (game, member) of loaded games, the lowest ``feed_seq`` row, plus the
-    member's rank in its game and the game's storage partition.
+    """Per (game, member) of loaded games, the lowest ``feed_seq`` row with the
+    game's storage partition.
 
     The pick is a partial aggregate on (game, member), combined map-side, so
     repeated or copied deliveries of a row never gather in one task; the join
-    to the loaded games and the rank window then see one row per member of a
-    game.  The rank window reuses the join's partitioning by game id.
+    to the loaded games then sees one row per member of a game.
     """
     cols = [c for c in rows.columns if c not in ("game_id", member, "feed_seq", "fetched_at")]
     first = first_by_seq(rows, ["game_id", member], cols)
-    kept = first.join(loaded.select("game_id", "season", "period"), "game_id")
-    ranked = kept.withColumn("_rank", F.row_number().over(Window.partitionBy("game_id").orderBy(member)))
+    return first.join(loaded.select("game_id", "season", "period"), "game_id")
+
+
+def _numbered(first: DataFrame, member: str) -> DataFrame:
+    """Adds ``stat_id`` from the member's rank in its game; the rank window
+    reuses the join's partitioning by game id and sees one row per member."""
+    ranked = first.withColumn("_rank", F.row_number().over(Window.partitionBy("game_id").orderBy(member)))
     return ranked.withColumn("stat_id", _stat_id(F.col("game_id"), F.col("_rank"), F.col(member)))
 
 
@@ -215,7 +219,7 @@ def played_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def kept_player_box_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Per (game, player) of loaded games, the played row the load keeps."""
+    """Per (game, player) of loaded games, the played row the load keeps (without stat ids)."""
     return _first_per_game_member(player_box.where(F.col("MIN").isNotNull()), "PLAYER_ID", loaded)
 
 
@@ -224,7 +228,7 @@ def load_player_stats(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
 
     The game's season and period ride along as the storage partition.
     """
-    kept = kept_player_box_rows(player_box, loaded)
+    kept = _numbered(kept_player_box_rows(player_box, loaded), "PLAYER_ID")
     return kept.select(
         "stat_id",
         "game_id",
@@ -244,7 +248,7 @@ def load_player_stats(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def load_team_stats(team_box: DataFrame, loaded: DataFrame) -> DataFrame:
     """team_game_stats rows: one per (game, team); missing values stay missing."""
-    kept = _first_per_game_member(team_box, "TEAM_ID", loaded)
+    kept = _numbered(_first_per_game_member(team_box, "TEAM_ID", loaded), "TEAM_ID")
     return kept.select(
         "stat_id",
         "game_id",
