@@ -136,3 +136,14 @@ def test_day_periods_give_the_same_tables(spark, scratch):
     whole = Store(spark, f"{scratch}/months")
     season.season_load(spark, feeds, whole)
     assert _snapshot(inc) == _snapshot(whole)
+
+
+def test_partition_filter_keeps_null_partitions(spark):
+    rows = [("a", "2023-24", "2024-01"), ("b", "2023-24", "2024-02"), ("c", None, None),
+            ("d", "2024-25", "2024-01"), ("e", "2023-24", None)]
+    df = spark.createDataFrame(rows, "game_id STRING, season STRING, period STRING")
+    picked = df.where(incremental._in_partitions([("2023-24", "2024-01"), (None, None)]))
+    assert sorted(r[0] for r in picked.collect()) == ["a", "c"]
+    assert df.where(incremental._in_partitions([])).count() == 0
+    assert incremental._partitions_of(df.where(F.col("game_id").isin("c", "a"))) == [
+        ("2023-24", "2024-01"), (None, None)]
