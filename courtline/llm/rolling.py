@@ -68,17 +68,25 @@ def blocks(texts: Sequence[bytes | None], limit: int = BLOCK_BYTES) -> Iterator[
 
 def word_hashes(group: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in order, and where each text's words begin (and the last end)."""
+    hashes, begins = word_beginnings(group, table, [])
+    return hashes[0], begins
+
+
+def word_beginnings(group: list[bytes], table: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`word_hashes`, with a further row of hashes for the words' first bytes, for each length."""
     data = np.frombuffer(b"\n".join(group) + b"\n", dtype=np.uint8)
     ends = np.cumsum([len(t) + 1 for t in group])
     values = table[data]
     inside = values != 0
     starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(group) + 1, dtype=np.int64)
+        return np.zeros((len(lengths) + 1, 0), dtype=np.uint64), np.zeros(len(group) + 1, dtype=np.int64)
     gaps = np.diff(np.concatenate((starts, [len(data)])))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, gaps)
-    sums = np.add.reduceat(values[starts[0]:] * powers(BASE, int(gaps.max()))[place], starts - starts[0])
-    return mix(sums), np.concatenate(([0], np.searchsorted(starts, ends)))
+    terms = values[starts[0]:] * powers(BASE, int(gaps.max()))[place]
+    hashes = [np.add.reduceat(terms, starts - starts[0])]
+    hashes += [np.add.reduceat(terms * (place < n), starts - starts[0]) + np.uint64(n) for n in lengths]
+    return mix(np.stack(hashes)), np.concatenate(([0], np.searchsorted(starts, ends)))
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

@@ -30,3 +30,10 @@ def save(frame: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """The name, longer by as many underscores as it takes to differ from the frame's columns."""
+    while name.lower() in map(str.lower, frame.columns):
+        name += "_"
+    return name
