@@ -47,7 +47,8 @@ class Season:
     def features(self) -> DataFrame:
         """The stored feature table, written on first use."""
         if self.store.marker(FEATURES_TABLE) is None:
-            self.store.overwrite(FEATURES_TABLE, features.engineer_features(self.player_games()))
+            self.store.overwrite(FEATURES_TABLE, features.engineer_features(
+                self.player_games(), stats=self.table("player_game_stats")))
             self.store.set_marker(FEATURES_TABLE, {})
         return self.store.read(FEATURES_TABLE, schema=FEATURES_SCHEMA)
 
@@ -152,7 +153,8 @@ def star_join(spark, feed_dir):
 
 
 def hot_cold_players(spark, feed_dir):
-    return analytics.hot_cold_players(Season(spark, feed_dir).joined())
+    s = Season(spark, feed_dir)
+    return analytics.hot_cold_players(s.joined(), stats=s.table("player_game_stats"))
 
 
 def home_away_splits(spark, feed_dir):
@@ -164,11 +166,13 @@ def home_away_all_players(spark, feed_dir):
 
 
 def rest_days_effect(spark, feed_dir):
-    return analytics.rest_days_effect(Season(spark, feed_dir).joined())
+    s = Season(spark, feed_dir)
+    return analytics.rest_days_effect(s.joined(), stats=s.table("player_game_stats"))
 
 
 def rest_split_all_players(spark, feed_dir):
-    return analytics.rest_split_all_players(Season(spark, feed_dir).joined())
+    s = Season(spark, feed_dir)
+    return analytics.rest_split_all_players(s.joined(), stats=s.table("player_game_stats"))
 
 
 def traded_players(spark, feed_dir):
@@ -193,8 +197,10 @@ def player_list(spark, feed_dir):
     return profiles.player_list(Season(spark, feed_dir).table("players"))
 
 
-def player_timeline(spark, feed_dir):
-    return profiles.player_timeline(Season(spark, feed_dir).joined())
+def player_timeline(spark, feed_dir, name: str | None = None):
+    """The form chart of the players with this name, or of all players."""
+    s = Season(spark, feed_dir)
+    return profiles.player_timeline(s.joined(), name, stats=s.table("player_game_stats"))
 
 
 def player_form_summary(spark, feed_dir):
@@ -202,14 +208,16 @@ def player_form_summary(spark, feed_dir):
     return profiles.player_form_summary(s.joined(), s.table("players"))
 
 
-def player_game_log(spark, feed_dir):
-    return profiles.player_game_log(Season(spark, feed_dir).joined())
+def player_game_log(spark, feed_dir, name: str | None = None):
+    """The box-score lines of the players with this name, or of all players."""
+    return profiles.player_game_log(Season(spark, feed_dir).joined(), name)
 
 
-def find_player_games(spark, feed_dir):
+def find_player_games(spark, feed_dir, pattern: str | None = None, season: str = "2023-24", n: int = 5):
+    """The latest games of the first player whose name matches, in one season."""
     directory = read_feed(spark, "player_directory", feed_path(feed_dir, "player_directory"))
     log = read_feed(spark, "player_log", feed_path(feed_dir, "player_log"))
-    return profiles.find_player_games(directory, log)
+    return profiles.find_player_games(directory, log, pattern, season, n)
 
 
 def approx_games_found(spark, feed_dir):
@@ -326,20 +334,14 @@ METRICS_SCHEMA = "section STRING, name STRING, value DOUBLE"
 
 # --- incremental loading -------------------------------------------------------
 
-# Days are merged in at most this many groups when replaying a whole history;
-# a merge depends only on the rows received so far, so grouping days gives the
-# same tables as merging them one at a time.
-REPLAY_MERGES = 4
-
-
 def _replayed_store(spark, feed_dir) -> Store:
     """The feeds merged day by day in date order, season averages refreshed after each merge."""
     store = Store(spark, f"{season.feed_store(spark, feed_dir).root}-daily")
     if store.marker("replayed") is None:
         feeds = read_feeds(spark, feed_dir, LOAD_FEEDS)
-        incremental.replay_feeds(spark, store, feeds, REPLAY_MERGES,
+        incremental.replay_feeds(spark, store, feeds,
                                  after_merge=lambda st: incremental.refresh_season_averages(spark, st))
-        store.set_marker("replayed", {"merges": REPLAY_MERGES})
+        store.set_marker("replayed", {})
     return store
 
 

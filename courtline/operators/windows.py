@@ -14,24 +14,22 @@ Sums and counts (not means) are returned so callers can round exactly.
 A plain window partitions by the entity, which puts each entity in one task.
 That is right for ordinary entities but not for a hot one (the guest player
 id holds about a tenth of all box rows).  Entities with more rows than
-``spark.courtline.window.hotEntityRows`` are therefore range-partitioned into
-contiguous chunks of about ``spark.courtline.window.chunkRows`` rows; each chunk
-computes its frames locally, and a small per-chunk summary (running totals
-and the last few rows of the chunks before it) carries the frames across
-chunk boundaries.  The result is identical to the plain window.
+``spark.courtline.window.hotEntityRows`` are therefore cut into chunks of
+``spark.courtline.window.chunkDays`` days; each chunk computes its frames locally,
+and a small per-chunk summary (running totals and the last few rows of the
+chunks before it) carries the frames across chunk boundaries.  A row's chunk
+follows from its date alone, so the result is identical to the plain window.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOT_ROWS_CONF = "spark.courtline.window.hotEntityRows"
-CHUNK_ROWS_CONF = "spark.courtline.window.chunkRows"
+CHUNK_DAYS_CONF = "spark.courtline.window.chunkDays"
 DEFAULT_HOT_ROWS = 2_000_000
-DEFAULT_CHUNK_ROWS = 1_000_000
+DEFAULT_CHUNK_DAYS = 7
 # Hot-entity ids are broadcast to split the input; their number is at most
 # total rows / hot threshold, and above this bound a shuffle join is used.
 MAX_BROADCAST_HOT_IDS = 1_000_000
@@ -86,10 +84,12 @@ def _halo_count(halo: Column) -> Column:
 
 
 def chunked_sequence_stats(df: DataFrame, entity: str, order, value: str, date: str,
-                           n_chunks: int, trail: int = 10, prior: int = 10) -> DataFrame:
-    """The same frames computed over contiguous range chunks of the sorted rows."""
+                           chunk_days: int, trail: int = 10, prior: int = 10) -> DataFrame:
+    """The same frames computed over chunks of days; ``date`` must be the first column of ``order``."""
     keep = max(trail - 1, prior, 1)
-    ranged = df.repartitionByRange(n_chunks, entity, *order).withColumn("_chunk", F.spark_partition_id())
+    # Rows without a date sort first.
+    day = F.floor(F.unix_date(F.col(date)) / chunk_days).cast("int")
+    ranged = df.withColumn("_chunk", F.coalesce(day, F.lit(-(1 << 31)).cast("int")))
     wl = Window.partitionBy(entity, "_chunk").orderBy(*order)
     full = wl.rowsBetween(_UNB_P, _UNB_F)
     v = F.col(value).cast("bigint")
@@ -127,8 +127,7 @@ def chunked_sequence_stats(df: DataFrame, entity: str, order, value: str, date:
     halo = F.col("_halo")
     trail_extra = _last(halo, F.lit(trail) - F.least(pos, F.lit(trail)))
     prior_extra = _last(halo, F.lit(prior) - F.least(pos - 1, F.lit(prior)))
-    # One summary row per (entity, chunk): at most chunks + hot entities rows.
-    rows = local.join(F.broadcast(summary), [entity, "_chunk"])
+    rows = local.join(summary, [entity, "_chunk"])
     return rows.select(
         *[c for c in df.columns],
         (F.col("_trail_sum") + _halo_sum(trail_extra)).alias("_trail_sum"),
@@ -147,21 +146,24 @@ def chunked_sequence_stats(df: DataFrame, entity: str, order, value: str, date:
 
 
 def sequence_stats(df: DataFrame, entity: str, order, value: str, date: str,
-                   trail: int = 10, prior: int = 10) -> DataFrame:
-    """Frame sums per row; hot entities are split across tasks (see module doc)."""
+                   trail: int = 10, prior: int = 10, counted: DataFrame | None = None) -> DataFrame:
+    """Frame sums per row; hot entities are split across tasks (see module doc).
+
+    Hot entities are found by counting ``counted`` (by default ``df`` itself): a table with at least
+    as many rows per entity that is cheaper to read, such as the largest table of a join.
+    """
     spark = df.sparkSession
     hot_rows = int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-    chunk_rows = int(spark.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
-    counts = df.groupBy(entity).agg(F.count(F.lit(1)).alias("_n"))
+    chunk_days = int(spark.conf.get(CHUNK_DAYS_CONF, str(DEFAULT_CHUNK_DAYS)))
+    counts = (df if counted is None else counted).groupBy(entity).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > hot_rows)
-    summary = hot.agg(F.count(F.lit(1)).alias("ids"), F.sum("_n").alias("rows")).first()
-    if not summary or not summary["ids"]:
+    ids = hot.count()
+    if not ids:
         return plain_sequence_stats(df, entity, order, value, date, trail, prior)
     hot_ids = hot.select(entity)
-    if summary["ids"] <= MAX_BROADCAST_HOT_IDS:
+    if ids <= MAX_BROADCAST_HOT_IDS:
         hot_ids = F.broadcast(hot_ids)
-    n_chunks = max(1, math.ceil(summary["rows"] / chunk_rows))
     cold = plain_sequence_stats(df.join(hot_ids, entity, "left_anti"), entity, order, value, date, trail, prior)
     warm = chunked_sequence_stats(df.join(hot_ids, entity, "left_semi"), entity, order, value, date,
-                                  n_chunks, trail, prior)
+                                  chunk_days, trail, prior)
     return cold.unionByName(warm)

@@ -28,16 +28,19 @@ def star_join(stats: DataFrame, players: DataFrame, games: DataFrame) -> DataFra
     )
 
 
-def player_sequences(joined: DataFrame, trail: int = 10, prior: int = 10) -> DataFrame:
-    """Frame sums per player id, rows ordered by date then game id."""
-    return sequence_stats(joined, "player_id", list(ORDER), "points", "game_date", trail, prior)
+def player_sequences(joined: DataFrame, trail: int = 10, prior: int = 10, stats: DataFrame | None = None) -> DataFrame:
+    """Frame sums per player id, rows ordered by date then game id.
+
+    ``stats`` (here and below) is the table of stat rows, which finds very active players without the join.
+    """
+    return sequence_stats(joined, "player_id", list(ORDER), "points", "game_date", trail, prior, stats)
 
 
-def hot_cold_players(joined: DataFrame, n: int = 10, k: int = 10) -> DataFrame:
+def hot_cold_players(joined: DataFrame, n: int = 10, k: int = 10, stats: DataFrame | None = None) -> DataFrame:
     """Trailing n-game mean against the season mean, for rows on the latest date."""
     latest = joined.agg(F.max("game_date")).scalar()
     on_latest = joined.where(F.col("game_date") == latest).select("player_id").distinct()
-    seq = player_sequences(joined.join(on_latest, "player_id", "left_semi"), trail=n)
+    seq = player_sequences(joined.join(on_latest, "player_id", "left_semi"), trail=n, stats=stats)
     rows = seq.where(F.col("game_date") == latest)
     diff = round_ratio_1(
         F.col("_trail_sum").cast("decimal(38,0)") * F.col("_total_n")
@@ -103,8 +106,8 @@ def home_away_splits(joined: DataFrame, min_games: int = 50, k: int = 10) -> Dat
         "rank", "player_name", "total_games", "avg_points_home", "avg_points_away", "home_games", "away_games")
 
 
-def _rest_groups(joined: DataFrame) -> DataFrame:
-    seq = player_sequences(joined)
+def _rest_groups(joined: DataFrame, stats: DataFrame | None) -> DataFrame:
+    seq = player_sequences(joined, stats=stats)
     gap = F.datediff(F.col("game_date"), F.col("_prev_date"))
     b2b = F.coalesce(gap == 1, F.lit(False))
     rested = F.coalesce(gap > 1, F.lit(False))
@@ -117,9 +120,9 @@ def _rest_groups(joined: DataFrame) -> DataFrame:
     )
 
 
-def rest_split_all_players(joined: DataFrame) -> DataFrame:
+def rest_split_all_players(joined: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Back-to-back and rested scoring for every player name."""
-    g = _rest_groups(joined)
+    g = _rest_groups(joined, stats)
     return g.select(
         "player_name", "back_to_back_games", "rested_games",
         round_mean_1(F.col("_b2b_sum"), F.col("back_to_back_games")).alias("avg_points_back_to_back"),
@@ -129,9 +132,9 @@ def rest_split_all_players(joined: DataFrame) -> DataFrame:
     )
 
 
-def rest_days_effect(joined: DataFrame, min_b2b: int = 10, k: int = 10) -> DataFrame:
+def rest_days_effect(joined: DataFrame, min_b2b: int = 10, k: int = 10, stats: DataFrame | None = None) -> DataFrame:
     """Names with at least ``min_b2b`` back-to-backs whose scoring drops most on them."""
-    g = _rest_groups(joined).where(F.col("back_to_back_games") >= min_b2b)
+    g = _rest_groups(joined, stats).where(F.col("back_to_back_games") >= min_b2b)
     g = g.withColumn("_diff", _diff_of_means("_b2b_sum", "back_to_back_games", "_rest_sum", "rested_games"))
     g = g.select(
         "player_name", "back_to_back_games",
@@ -147,16 +150,17 @@ def rest_days_effect(joined: DataFrame, min_b2b: int = 10, k: int = 10) -> DataF
 def traded_players(kept_box_rows: DataFrame, players: DataFrame) -> DataFrame:
     """Players with box rows for a team other than their stored current team.
 
-    Counts are aggregated per player id before the join with players, so the
-    join sees one row per player.
+    Rows are counted per player id and team before the join with players, so
+    the join sees one row per player and team, however active the player.
     """
-    per_player = kept_box_rows.join(
+    per_team = kept_box_rows.groupBy("PLAYER_ID", "TEAM_ID").agg(F.count(F.lit(1)).alias("_games"))
+    per_player = per_team.join(
         players.select(F.col("player_id").alias("PLAYER_ID"), F.col("team_id").alias("_current")),
         "PLAYER_ID",
     )
     counts = per_player.groupBy("PLAYER_ID").agg(
-        F.count_if(~F.col("TEAM_ID").eqNullSafe(F.col("_current"))).alias("other_team_games"),
-        F.count(F.lit(1)).alias("total_games"),
+        F.sum(F.when(~F.col("TEAM_ID").eqNullSafe(F.col("_current")), F.col("_games")).otherwise(0)).alias("other_team_games"),
+        F.sum("_games").alias("total_games"),
     ).where(F.col("other_team_games") > 0)
     return counts.join(players.withColumnRenamed("player_id", "PLAYER_ID"), "PLAYER_ID").select(
         F.col("PLAYER_ID").alias("player_id"), "player_name", "team_id", "other_team_games", "total_games")

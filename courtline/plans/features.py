@@ -19,18 +19,19 @@ MIN_HISTORY = 3
 
 def build_player_games(joined: DataFrame) -> DataFrame:
     """One row per player and game with the game's sides and the player's current team."""
-    return joined.select(*PLAYER_GAMES_SCHEMA.names).orderBy("player_id", "game_date", "game_id")
+    return joined.select(*PLAYER_GAMES_SCHEMA.names)
 
 
 def export_player_games(spark: SparkSession, player_games: DataFrame, path: str) -> DataFrame:
-    """Write the extract as CSV with a header and read it back with its fixed schema."""
-    write_csv(player_games, path)
+    """Write the extract, sorted, as CSV with a header and read it back with its fixed schema."""
+    write_csv(player_games.orderBy("player_id", "game_date", "game_id"), path)
     return read_csv(spark, path, PLAYER_GAMES_SCHEMA)
 
 
-def engineer_features(player_games: DataFrame, window: int = 10, min_history: int = MIN_HISTORY) -> DataFrame:
+def engineer_features(player_games: DataFrame, window: int = 10, min_history: int = MIN_HISTORY,
+                      stats: DataFrame | None = None) -> DataFrame:
     """Add the six features and the over/under label; drop rows with short history."""
-    seq = player_sequences(player_games, trail=window, prior=window)
+    seq = player_sequences(player_games, trail=window, prior=window, stats=stats)
     rolling = F.when(F.col("_prior_n_n") >= min_history, F.col("_prior_n_sum") / F.col("_prior_n_n"))
     season = F.when(F.col("_before_n") >= min_history, F.col("_before_sum") / F.col("_before_n"))
     days_rest = F.datediff(F.col("game_date"), F.col("_prev_date"))

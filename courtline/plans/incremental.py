@@ -137,16 +137,14 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
         touched_team_box,
         teams,
     ))
-    # Decisions and outcomes: replace the touched games' rows in the partitions
-    # they were or are now stored in.
+    # The touched games' decisions, for the partitions they were or are now stored in.
+    # They are stored last: until then a repeated merge still finds where the games' old rows are.
     new_stored = season.with_period(new, store.period_format)
     dec_parts = sorted(set(_partitions_of(season.with_period(old, store.period_format)))
                        | set(_partitions_of(new_stored)), key=_partition_order)
     kept_decisions = season.stored_decisions(store).where(_in_partitions(dec_parts)).join(
         touched, "game_id", "left_anti")
     decided = stage.put("decisions", kept_decisions.unionByName(new_stored.select(*kept_decisions.columns)))
-    store.replace_partitions(season.DECISIONS, decided, dec_parts)
-    store.replace_partitions("game_outcomes", season.outcome_rows(decided), dec_parts)
 
     # Replace the touched games' rows, rewriting only the partitions (season and
     # period) they were or are now stored in.
@@ -158,6 +156,11 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
         "team_game_stats": ingest.load_team_stats(touched_team_box, loaded),
     }
     partitions = sorted(set(old_parts) | set(_partitions_of(loaded)), key=_partition_order)
+    # Pairs stay listed until :func:`forget_changes`, so a repeated merge cannot lose any.
+    store.create_table(CHANGED_PAIRS)
+    changed = (store.read(CHANGED_PAIRS, schema=CHANGED_PAIRS_SCHEMA).unionByName(old_pairs)
+               .unionByName(fresh["player_game_stats"].select("player_id", "season")).distinct())
+    store.overwrite(CHANGED_PAIRS, stage.put("changed", changed))
     for table in GAME_TABLES:
         cols = store.stored_columns(table)
         kept = store.read_stored(table).where(_in_partitions(partitions)).join(touched, "game_id", "left_anti")
@@ -168,20 +171,26 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
     # Only ids with box rows in the touched games can gain, change or lose a
     # stub, so only their rows are aggregated again; other stubs are kept.
     affected = stage.put("affected_players", touched_box.select(F.col("PLAYER_ID").alias("player_id")).distinct())
+    before = season.decisions(store)
+    all_decided = before.join(touched, "game_id", "left_anti").unionByName(new.select(*before.columns))
     fresh_stubs = ingest.backfill_players(
         received["player_box"].join(affected.withColumnRenamed("player_id", "PLAYER_ID"), "PLAYER_ID", "left_semi"),
-        ingest.loaded_game_ids(season.decisions(store)), roster_players)
+        ingest.loaded_game_ids(all_decided), roster_players)
     kept_stubs = (store.read("players")
                   .join(roster_players.select("player_id"), "player_id", "left_anti")
                   .join(affected, "player_id", "left_anti"))
     store.overwrite("players", stage.put("players", roster_players.unionByName(kept_stubs).unionByName(fresh_stubs)))
 
-    new_pairs = (store.read_stored("player_game_stats").where(_in_partitions(partitions))
-                 .join(touched, "game_id", "left_semi").select("player_id", "season"))
-    store.overwrite(CHANGED_PAIRS, old_pairs.unionByName(new_pairs).distinct())
+    store.replace_partitions("game_outcomes", season.outcome_rows(decided), dec_parts)
+    store.replace_partitions(season.DECISIONS, decided, dec_parts)
     return new.select("game_id", "status", "reason")
 
 
+def forget_changes(spark: SparkSession, store: Store) -> None:
+    """Empties the list of changed players and seasons, once everything derived from it is up to date."""
+    store.overwrite(CHANGED_PAIRS, spark.createDataFrame([], CHANGED_PAIRS_SCHEMA))
+
+
 def batch_dates(feeds: dict[str, DataFrame]) -> list:
     """The UTC days of ``fetched_at`` present in the feeds, in order (one per calendar day)."""
     days = reduce(DataFrame.unionByName, [
@@ -210,7 +219,7 @@ def day_groups(days: list, merges: int | None) -> list[tuple]:
 
 
 def refresh_season_averages(spark: SparkSession, store: Store) -> DataFrame:
-    """Upsert season averages of the (player, season) pairs the last merge changed."""
+    """Upsert season averages of the (player, season) pairs changed since the last :func:`forget_changes`."""
     store.create_table("player_season_averages")
     store.create_table(CHANGED_PAIRS)
     changed = store.read(CHANGED_PAIRS, schema=CHANGED_PAIRS_SCHEMA)
@@ -240,6 +249,7 @@ def replay_feeds(spark: SparkSession, store: Store, feeds: dict[str, DataFrame],
         merge_batch(spark, store, day_batch(feeds, first, last))
         if after_merge is not None:
             after_merge(store)
+            forget_changes(spark, store)
     return store.read("game_outcomes")
 
 

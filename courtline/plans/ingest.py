@@ -9,7 +9,7 @@ single task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_feed_date, parse_iso_date
@@ -181,16 +181,14 @@ def loaded_game_ids(decisions: DataFrame, period_format: str = MONTH) -> DataFra
 
 # --- box scores ---------------------------------------------------------------
 
-# Ten-digit game ids (the feed's form) give structured, collision-free stat ids:
-# the game number times 2^23 plus the row's rank in the game.  Other ids fall
-# back to a hash in the negative range, so the two forms never meet.
-_RANK_BITS = 1 << 23
+def _stat_id(game_id: Column, member: Column) -> Column:
+    """A number that follows from the game's number and the member's id alone, so later rows never change it.
 
-
-def _stat_id(game_id: Column, rank: Column, member: Column) -> Column:
-    structured = game_id.cast("bigint") * F.lit(_RANK_BITS) + rank
+    Game ids of another form than the feed's ten digits get a hash in the negative range.
+    """
+    fits = game_id.rlike("^[0-9]{10}$") & (game_id.cast("bigint") < 1 << 32) & member.between(0, (1 << 31) - 1)
     hashed = -F.pmod(F.xxhash64(game_id, member), F.lit(1 << 62)) - F.lit(1)
-    return F.when(game_id.rlike("^[0-9]{10}$"), structured).otherwise(hashed)
+    return F.when(fits, game_id.cast("bigint") * F.lit(1 << 31) + member).otherwise(hashed)
 
 
 def _first_per_game_member(rows: DataFrame, member: str, loaded: DataFrame) -> DataFrame:
@@ -207,10 +205,7 @@ def _first_per_game_member(rows: DataFrame, member: str, loaded: DataFrame) -> D
 
 
 def _numbered(first: DataFrame, member: str) -> DataFrame:
-    """Adds ``stat_id`` from the member's rank in its game; the rank window
-    reuses the join's partitioning by game id and sees one row per member."""
-    ranked = first.withColumn("_rank", F.row_number().over(Window.partitionBy("game_id").orderBy(member)))
-    return ranked.withColumn("stat_id", _stat_id(F.col("game_id"), F.col("_rank"), F.col(member)))
+    return first.withColumn("stat_id", _stat_id(F.col("game_id"), F.col(member)))
 
 
 def played_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def player_list(players: DataFrame) -> DataFrame:
     return players.select("player_name").where(F.col("player_name").isNotNull()).distinct().orderBy("player_name")
 
 
-def player_timeline(joined: DataFrame, name: str | None = None, n: int = 10) -> DataFrame:
+def player_timeline(joined: DataFrame, name: str | None = None, n: int = 10, stats: DataFrame | None = None) -> DataFrame:
     """Every game with its trailing n-game and season means, per player id.
 
     The name filter runs before the windows: all rows of a player id carry
@@ -26,7 +26,7 @@ def player_timeline(joined: DataFrame, name: str | None = None, n: int = 10) ->
     reach the scan of the players table.
     """
     rows = joined if name is None else joined.where(F.col("player_name") == F.lit(name))
-    seq = player_sequences(rows, trail=n)
+    seq = player_sequences(rows, trail=n, stats=stats)
     return seq.select(
         "player_id", "game_id", "player_name", "game_date", "points", "rebounds", "assists",
         mean(F.col("_trail_sum"), F.col("_trail_n")).alias("rolling_10_avg"),
@@ -35,7 +35,7 @@ def player_timeline(joined: DataFrame, name: str | None = None, n: int = 10) ->
 
 
 def player_form_summary(joined: DataFrame, players: DataFrame, n: int = 10,
-                        band: float = 2.0) -> DataFrame:
+                        band: int = 2) -> DataFrame:
     """Each player's current form from their own latest game.
 
     Two aggregates, both skew-safe: season totals are a partial aggregate per
@@ -59,7 +59,11 @@ def player_form_summary(joined: DataFrame, players: DataFrame, n: int = 10,
     season_avg = mean(F.col("_sum"), F.col("_n"))
     last_avg = mean(F.col("_last_sum"), F.col("_last_n"))
     diff = last_avg - season_avg
-    status = F.when(diff > band, F.lit(HOT)).when(diff < -band, F.lit(COLD)).otherwise(F.lit(NORMAL))
+    # Compared as whole numbers, so that a gap of exactly the band is neither hot nor cold.
+    exact = "decimal(38,0)"
+    gap = F.col("_last_sum").cast(exact) * F.col("_n") - F.col("_sum").cast(exact) * F.col("_last_n")
+    edge = band * F.col("_last_n").cast(exact) * F.col("_n")
+    status = F.when(gap > edge, F.lit(HOT)).when(gap < -edge, F.lit(COLD)).otherwise(F.lit(NORMAL))
     return form.select(
         "player_id", "player_name",
         season_avg.alias("season_avg"), last_avg.alias("last_10_avg"), diff.alias("diff"),
@@ -81,7 +85,7 @@ def find_player_games(directory: DataFrame, log: DataFrame, pattern: str | None
     The pattern is a case-insensitive regular expression searched anywhere in
     the full name; None matches every name.
     """
-    matches = directory if pattern is None else directory.where(F.col("full_name").rlike(f"(?i){pattern}"))
+    matches = directory if pattern is None else directory.where(F.col("full_name").rlike(f"(?iu){pattern}"))
     chosen = matches.agg(F.min("id").alias("player_id")).where(F.col("player_id").isNotNull())
     rows = log.where(F.col("season") == F.lit(season)).join(chosen, "player_id", "left_semi")
     first = first_by_seq(rows, ["player_id", "Game_ID"], ["GAME_DATE", "MATCHUP", "PTS", "REB", "AST"])

@@ -81,12 +81,10 @@ def season_load(spark: SparkSession, feeds: dict[str, DataFrame], store: Store)
     inserted["games"] = store.insert_if_absent("games", ingest.pair_games(decided, store.period_format))
     stubs = ingest.backfill_players(feeds["player_box"], loaded, roster_players)
     inserted["players"] += store.insert_if_absent("players", stubs)
-    # A game's stat rows are written together (they leave one task, partitioned
-    # by game id, and land whole in one file); a stored game is skipped whole.
     inserted["player_game_stats"] = store.insert_if_absent(
-        "player_game_stats", ingest.load_player_stats(feeds["player_box"], loaded), whole_groups="game_id")
+        "player_game_stats", ingest.load_player_stats(feeds["player_box"], loaded))
     inserted["team_game_stats"] = store.insert_if_absent(
-        "team_game_stats", ingest.load_team_stats(feeds["team_box"], loaded), whole_groups="game_id")
+        "team_game_stats", ingest.load_team_stats(feeds["team_box"], loaded))
 
     store.overwrite("constraint_violations", check_constraints(stored_tables(store, CORE_TABLES[:5])))
     audit = load_audit(spark, feeds, store, inserted)
@@ -121,7 +119,7 @@ def stored_tables(store: Store, names=CORE_TABLES) -> dict[str, DataFrame]:
 LOADED_MARKER = "season_loaded"
 # Bumped whenever the stored layout changes, so an older store is never reused;
 # the storage period is part of the layout.
-STORE_LAYOUT = "layout4"
+STORE_LAYOUT = "layout5"
 BUILD_AUDIT = "build_audit"
 
 

@@ -42,7 +42,8 @@ def default_base_dir(spark: SparkSession) -> str:
 
 def store_for_feeds(spark: SparkSession, feed_dir: str) -> "Store":
     """The store that holds the tables loaded from one feed folder."""
-    tag = hashlib.sha1(os.path.abspath(feed_dir).encode()).hexdigest()[:16]
+    place = feed_dir if "://" in feed_dir else os.path.abspath(feed_dir)
+    tag = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:16]
     return Store(spark, f"{default_base_dir(spark).rstrip('/')}/courtline/{tag}")
 
 
@@ -162,19 +163,14 @@ class Store:
         return self.read_stored(name).count()
 
     def insert_if_absent(self, name: str, rows: DataFrame, key=None, report: bool = True,
-                         whole_groups: str | None = None, seq_range: bool = False) -> int | None:
+                         seq_range: bool = False) -> int | None:
         """Append the rows whose key is not stored yet; stored rows never change.
 
         ``rows`` must hold one row per key (and the partition column of a
         partitioned table).  The anti-join reads the file list fixed when the
         job is planned, so the append never sees its own output.
 
-        ``whole_groups`` names a column whose groups are always written whole
-        (a game's stat rows come out of one task, and the write's rebalance
-        moves or splits whole map outputs, so a game lands in one file), so a
-        group already stored is skipped by comparing group ids only: the
-        anti-join then meets one row per stored group instead of every stored
-        row.  ``seq_range`` is for a single increasing key (arrival order): only
+        ``seq_range`` is for a single increasing key (arrival order): only
         stored rows within the new rows' key range are compared, which Parquet
         statistics prune to the latest files.
 
@@ -185,10 +181,7 @@ class Store:
         self.create_table(name)
         before = self.row_count(name) if report else None
         stored = self.read_stored(name)
-        if whole_groups:
-            key = [whole_groups]
-            stored = stored.select(whole_groups).distinct()
-        elif seq_range:
+        if seq_range:
             (k,) = key
             lo_hi = rows.agg(F.min(k).alias("lo"), F.max(k).alias("hi")).first()
             stored = stored.where(F.col(k).between(lo_hi["lo"], lo_hi["hi"])) if lo_hi["lo"] is not None \

@@ -86,6 +86,7 @@ def run_streams(spark: SparkSession, store: Store, paths: dict[str, str], checkp
             refresh_views(spark, store)
             if on_batch is not None:
                 on_batch(kind, batch_id)
+            incremental.forget_changes(spark, store)
 
         query = (
             stream.writeStream.foreachBatch(merge)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
@@ -147,3 +148,34 @@ def test_partition_filter_keeps_null_partitions(spark):
     assert df.where(incremental._in_partitions([])).count() == 0
     assert incremental._partitions_of(df.where(F.col("game_id").isin("c", "a"))) == [
         ("2023-24", "2024-01"), (None, None)]
+
+
+def test_a_stopped_merge_is_finished_by_repeating_it(spark, scratch, monkeypatch):
+    """Stops when the games' rows are replaced but their decisions are not stored yet."""
+    from courtline.plans import analytics
+
+    feeds = _spread_over_days(spark, _small_feeds(spark))
+    days = incremental.batch_dates(feeds)
+    store = Store(spark, f"{scratch}/stopped")
+    incremental.merge_batch(spark, store, incremental.day_batch(feeds, days[0], days[2]))
+    rest = incremental.day_batch(feeds, days[3], days[-1])
+    replace = Store.replace_partitions
+
+    def stopping(self, name, *args):
+        if name == "game_outcomes":
+            raise InterruptedError
+        replace(self, name, *args)
+
+    monkeypatch.setattr(Store, "replace_partitions", stopping)
+    with pytest.raises(InterruptedError):
+        incremental.merge_batch(spark, store, rest)
+    monkeypatch.setattr(Store, "replace_partitions", replace)
+    incremental.merge_batch(spark, store, rest)
+    incremental.refresh_season_averages(spark, store)
+
+    whole = Store(spark, f"{scratch}/whole")
+    season.season_load(spark, feeds, whole)
+    assert _snapshot(store) == _snapshot(whole)
+    expected = analytics.season_averages_rollup(analytics.star_join(
+        whole.read("player_game_stats"), whole.read("players"), whole.read("games")))
+    assert rows_of(store.read("player_season_averages")) == rows_of(expected)

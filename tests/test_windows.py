@@ -4,7 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from courtline.operators.windows import (
-    CHUNK_ROWS_CONF, HOT_ROWS_CONF, OUTPUTS, chunked_sequence_stats, plain_sequence_stats, sequence_stats,
+    CHUNK_DAYS_CONF, HOT_ROWS_CONF, OUTPUTS, chunked_sequence_stats, plain_sequence_stats, sequence_stats,
 )
 
 D0 = dt.date(2024, 1, 1)
@@ -58,9 +58,20 @@ def test_chunked_frames_equal_plain_windows(spark):
     df = spark.createDataFrame(_random_rows(7, 6, 60), "pid BIGINT, d DATE, gid STRING, v INT")
     plain = _as_set(plain_sequence_stats(df, "pid", ["d", "gid"], "v", "d"))
     # Many small chunks, so frames and halos cross several chunk boundaries.
-    for chunks in (1, 3, 17, 40):
-        chunked = _as_set(chunked_sequence_stats(df, "pid", ["d", "gid"], "v", "d", chunks))
-        assert chunked == plain, chunks
+    for days in (1, 3, 17, 400):
+        chunked = _as_set(chunked_sequence_stats(df, "pid", ["d", "gid"], "v", "d", days))
+        assert chunked == plain, days
+
+
+def test_many_rows_with_further_columns_agree(spark):
+    """Columns that only some branches of the plan read must not change which chunk a row is in."""
+    rows = spark.range(200_000).selectExpr(
+        "id % 3 pid", "date_add(DATE'2023-01-01', CAST(pmod(xxhash64(id), 900) AS INT)) d", "CAST(id AS STRING) gid",
+        "CAST(pmod(hash(id), 41) AS INT) v", "CONCAT('name ', id) extra").repartition(8)
+    chunked = chunked_sequence_stats(rows, "pid", ["d", "gid"], "v", "d", 30)
+    plain = plain_sequence_stats(rows, "pid", ["d", "gid"], "v", "d")
+    assert chunked.count() == 200_000
+    assert chunked.select(*plain.columns).exceptAll(plain).count() == 0
 
 
 def test_hot_entities_are_split_and_agree(spark):
@@ -68,12 +79,11 @@ def test_hot_entities_are_split_and_agree(spark):
     df = spark.createDataFrame(rows, "pid BIGINT, d DATE, gid STRING, v INT")
     plain = _as_set(plain_sequence_stats(df, "pid", ["d", "gid"], "v", "d"))
     spark.conf.set(HOT_ROWS_CONF, "100")
-    spark.conf.set(CHUNK_ROWS_CONF, "37")
+    spark.conf.set(CHUNK_DAYS_CONF, "3")
     try:
         split = sequence_stats(df, "pid", ["d", "gid"], "v", "d")
-        plan = split._jdf.queryExecution().executedPlan().toString().lower()
-        assert "rangepartitioning" in plan
+        assert "_chunk" in split._jdf.queryExecution().executedPlan().toString()
         assert _as_set(split) == plain
     finally:
         spark.conf.unset(HOT_ROWS_CONF)
-        spark.conf.unset(CHUNK_ROWS_CONF)
+        spark.conf.unset(CHUNK_DAYS_CONF)
