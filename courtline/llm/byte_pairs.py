@@ -31,7 +31,8 @@ KEPT_LENGTH = 40
 #: Pairs under one leaf of the segment tree.
 LEAF = 32
 NO_PAIR = 1 << 62
-WHITE_SPACE = r"\t\n\v\f\r \x85\xa0  -     　"
+#: The characters that count as white space, for a regular expression's character class.
+WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 
 
 def _ranges(category: str, codes: int) -> str:
