@@ -32,7 +32,7 @@ KEPT_LENGTH = 40
 LEAF = 32
 NO_PAIR = 1 << 62
 #: The characters that count as white space, for a regular expression's character class.
-WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _ranges(category: str, codes: int) -> str:
