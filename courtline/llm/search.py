@@ -2,15 +2,13 @@
 
 Each partition of the documents is a shard with an inverted index of its own, and scores use the
 counts of the whole corpus, so the shards' best results merge into the exact ones.  Within a shard,
-block-max WAND skips documents: a word's postings are cut into blocks that know their highest
-score, and a document is only scored if the blocks that it falls in could lift it among the best.
+block-max WAND skips documents: a word's postings are cut into blocks that know their highest score,
+and documents are only scored if those highest scores add up to enough for the best results.  All words
+share the blocks' borders, so one sum bounds a whole block and NumPy handles many blocks at once.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +23,10 @@ RESULTS = 10
 #: A document as a query stands for its words of highest tf-idf among those in ``LEAST_DOCUMENTS`` or more.
 QUERY_WORDS, LEAST_DOCUMENTS = 12, 5
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-POSTINGS_IN_BLOCK = 32
+DOCUMENTS_IN_BLOCK = 32
 #: Queries that each task holds at a time; more queries take more passes.
 QUERIES_AT_ONCE = 20_000
+QUERIES_IN_BATCH = 1000
 #: Stands for all words together in the corpus counts.
 ANY_WORD = 0
 
@@ -58,73 +57,67 @@ def _query_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "word": own.view(np.int64), "times": times.astype(np.int64)})
 
 
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end, one span after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class Postings:
-    """One word in one shard: its documents in order, their scores, and each block's highest score."""
-
-    __slots__ = ("documents", "scores", "highest", "top", "at")
-
-    def __init__(self, documents: np.ndarray, scores: np.ndarray):
-        self.highest = np.maximum.reduceat(scores, np.arange(0, len(scores), POSTINGS_IN_BLOCK)).tolist()
-        self.documents, self.scores, self.top, self.at = documents.tolist(), scores.tolist(), max(self.highest), 0
-
-    def seek(self, document: int) -> None:
-        self.at = bisect_left(self.documents, document, self.at)
-
-
-def best_documents(words: list[Postings], results: int) -> list[tuple[float, int]]:
-    """The highest sums of scores with their documents, from the highest; the first document of equals."""
-    best: list[tuple[float, int]] = []
-    least = 0.0
-    for word in words:
-        word.at = 0
-    live = list(words)
-    while live := [w for w in live if w.at < len(w.documents)]:
-        live.sort(key=lambda w: w.documents[w.at])
-        bound, pivot = 0.0, -1
-        for i, word in enumerate(live):
-            bound += word.top
-            if bound * (1 + 1e-9) > least:
-                pivot = i
-                break
-        if pivot < 0:
-            break
-        document = live[pivot].documents[live[pivot].at]
-        while pivot + 1 < len(live) and live[pivot + 1].documents[live[pivot + 1].at] == document:
-            pivot += 1
-        bound, follows = 0.0, live[pivot + 1].documents[live[pivot + 1].at] if pivot + 1 < len(live) else math.inf
-        for word in live[:pivot + 1]:
-            place = bisect_left(word.documents, document, word.at)
-            if place < len(word.documents):
-                block = place // POSTINGS_IN_BLOCK
-                bound += word.highest[block]
-                end = (block + 1) * POSTINGS_IN_BLOCK
-                follows = min(follows, word.documents[end] if end < len(word.documents) else math.inf)
-        if bound * (1 + 1e-9) <= least:
-            # No document before the next block, or before the next word's, can score more.
-            if follows == math.inf:
-                live = live[pivot + 1:]
-                continue
-            for word in live[:pivot + 1]:
-                word.seek(max(document + 1, follows))
-            continue
-        score = 0.0
-        for word in words:
-            word.seek(document)
-            if word.at < len(word.documents) and word.documents[word.at] == document:
-                score += word.scores[word.at]
-                word.at += 1
-        if len(best) < results or score > least:
-            heapq.heappush(best, (score, -document))
-            if len(best) > results:
-                heapq.heappop(best)
-            least = best[0][0] if len(best) == results else 0.0
-    return [(score, -document) for score, document in sorted(best, reverse=True)]
+    """A shard's inverted index: each word's documents with their scores, in blocks that know their highest score.
+
+    Takes one row per word and document, ordered by both; words and documents are numbered from 0.
+    """
+
+    def __init__(self, words: np.ndarray, documents: np.ndarray, scores: np.ndarray, word_count: int):
+        self.documents, self.scores = documents, scores
+        block = documents // DOCUMENTS_IN_BLOCK
+        starts = np.flatnonzero(np.diff(words, prepend=-1) | np.diff(block, prepend=-1))
+        self.starts, self.blocks = np.append(starts, len(words)), block[starts]
+        self.highest = np.maximum.reduceat(scores, starts) if len(starts) else scores
+        self.first = np.searchsorted(words[starts], np.arange(word_count + 1))
+
+    def _score(self, held: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Documents in the chosen blocks and their sums of scores; ``held`` are the sought words' parts of blocks."""
+        held = held[chosen[self.blocks[held]]]
+        rows = _spans(self.starts[held], self.starts[held + 1])
+        numbers, documents = np.flatnonzero(chosen), self.documents[rows]
+        place = (np.cumsum(chosen) - 1)[documents // DOCUMENTS_IN_BLOCK] * DOCUMENTS_IN_BLOCK + documents % DOCUMENTS_IN_BLOCK
+        sums = np.bincount(place, weights=self.scores[rows])
+        found = np.flatnonzero(sums)
+        return numbers[found // DOCUMENTS_IN_BLOCK] * DOCUMENTS_IN_BLOCK + found % DOCUMENTS_IN_BLOCK, sums[found]
+
+    def best(self, words: np.ndarray, results: int) -> tuple[np.ndarray, np.ndarray]:
+        """The documents with the highest sums of (positive) scores, from the highest; the first document of equals.
+
+        The most promising blocks come first, as many as results are wanted, so that they hold enough
+        documents for a threshold.  Other blocks are scored only if their bounds reach it.
+        """
+        held = _spans(self.first[words], self.first[words + 1])
+        if not len(held):
+            return held, np.zeros(0)
+        bounds = np.bincount(self.blocks[held], weights=self.highest[held])
+        chosen = bounds > 0
+        if chosen.sum() > results:
+            chosen[:] = False
+            chosen[np.argpartition(bounds, -results)[-results:]] = True
+        documents, scores = self._score(held, chosen)
+        least = np.partition(scores, -results)[-results] if len(scores) >= results else 0.0
+        rest = (bounds > 0) & (bounds * (1 + 1e-9) >= least) & ~chosen
+        if rest.any():
+            more, their = self._score(held, rest)
+            documents, scores = np.concatenate((documents, more)), np.concatenate((scores, their))
+        good = np.flatnonzero(scores >= least)
+        order = good[np.lexsort((documents[good], -scores[good]))[:results]]
+        return documents[order], scores[order]
 
 
 def _search_shard(queries: list[tuple[int, list[int]]], weights: dict[int, float], average: float, results: int):
     """Indexes the queries' words in one partition, then runs all queries over it."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.sort(np.array(list(weights), dtype=np.int64).view(np.uint64))
+        known = np.array(list(weights), dtype=np.int64).view(np.uint64)
+        rarity = np.array(list(weights.values()))[np.argsort(known)]
+        known = np.sort(known)
         ids, lengths, found, count = [], [], [], 0
         for batch in batches:
             ids.append(batch["doc_id"].to_numpy(zero_copy_only=False))
@@ -135,8 +128,8 @@ def _search_shard(queries: list[tuple[int, list[int]]], weights: dict[int, float
                 count += len(group)
                 place = np.minimum(np.searchsorted(known, words), len(known) - 1)
                 hit = known[place] == words
-                pairs, times = np.unique(np.stack((place[hit], owner[hit])), axis=1, return_counts=True)
-                found.append(np.vstack((pairs, times)))
+                pairs, times = np.unique(place[hit] << 32 | owner[hit], return_counts=True)
+                found.append(np.stack((pairs >> 32, pairs & 0xFFFFFFFF, times)))
         if not count:
             return
         ids, lengths = np.concatenate(ids), np.concatenate(lengths)
@@ -144,22 +137,17 @@ def _search_shard(queries: list[tuple[int, list[int]]], weights: dict[int, float
         order = np.argsort(ids, kind="stable")
         number = np.empty(count, dtype=np.int64)
         number[order] = np.arange(count)
-        owner, sizes = number[owner], lengths[owner]
-        by_word = np.lexsort((owner, word))
-        word, owner, times, sizes = word[by_word], owner[by_word], times[by_word], sizes[by_word]
-        scores = times * (SATURATION + 1) / (times + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * sizes / average))
-        edges = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1], [True]))) if len(word) else [0]
-        index = {}
-        for a, b in zip(edges[:-1], edges[1:]):
-            key = int(known[word[a]].view(np.int64))
-            index[key] = Postings(owner[a:b], scores[a:b] * weights[key])
-        out = []
-        for query, words in queries:
-            if held := [index[w] for w in words if w in index]:
-                out += [(query, int(ids[order[document]]), score) for score, document in best_documents(held, results)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([o[k] for o in out], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
-            ["query_id", "doc_id", "score"])
+        sizes = lengths[owner]
+        scores = rarity[word] * times * (SATURATION + 1) / (times + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * sizes / average))
+        by_word = np.lexsort((number[owner], word))
+        index = Postings(word[by_word], number[owner][by_word], scores[by_word], len(known))
+        ids = ids[order]
+        for start in range(0, len(queries), QUERIES_IN_BATCH):
+            part = queries[start:start + QUERIES_IN_BATCH]
+            best = [index.best(np.searchsorted(known, np.array(words, dtype=np.int64).view(np.uint64)), results) for _, words in part]
+            yield pa.RecordBatch.from_pydict({
+                "query_id": np.repeat(np.array([q for q, _ in part], dtype=np.int64), [len(d) for d, _ in best]),
+                "doc_id": ids[np.concatenate([d for d, _ in best])], "score": np.concatenate([s for _, s in best])})
     return search
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from courtline.llm.search import Postings, best_documents, search
+from courtline.llm.search import Postings, search
 
 
 def test_pruned_search_equals_scoring_everything():
@@ -13,15 +13,17 @@ def test_pruned_search_equals_scoring_everything():
     for _ in range(300):
         lists = []
         for _ in range(rng.integers(1, 7)):
-            documents = np.flatnonzero(rng.random(900) < rng.choice([0.01, 0.1, 0.6]))
-            if len(documents):
-                lists.append((documents, rng.choice([0.5, 1.0, 2.5, 4.0], len(documents)) * rng.random()))
+            documents = np.flatnonzero(rng.random(900) < rng.choice([0.0, 0.01, 0.1, 0.6]))
+            lists.append((documents, rng.choice([0.5, 1.0, 2.5, 4.0], len(documents)) * rng.random()))
         total = Counter()
         for documents, scores in lists:
             for d, s in zip(documents.tolist(), scores.tolist()):
                 total[d] += s
         want = sorted(((s, d) for d, s in total.items()), key=lambda x: (-x[0], x[1]))[:10]
-        assert best_documents([Postings(*x) for x in lists], 10) == want
+        words = np.repeat(np.arange(len(lists)), [len(d) for d, _ in lists])
+        index = Postings(words, *(np.concatenate(x) for x in zip(*lists)), len(lists))
+        documents, scores = index.best(np.arange(len(lists)), 10)
+        assert list(zip(scores.tolist(), documents.tolist())) == want
 
 
 def test_equals_bm25_over_all_documents(spark):
