@@ -155,11 +155,11 @@ def search(documents: DataFrame, queries: DataFrame, results: int = RESULTS, que
     """The documents most like each query: ``query_id, rank, doc_id, score``.
 
     Takes ``doc_id`` and ``text`` of the documents, ``query_id`` (unique) and ``text`` of the queries;
-    other columns are ignored.  Words are runs of letters and digits, A-Z as a-z.  A query stands for its
+    other columns and rows without an id are ignored.  Words are runs of letters and digits, A-Z as a-z.  A query stands for its
     ``query_words`` words of highest tf-idf among those that enough documents hold; texts without such
     words, null and empty ones included, find nothing.  Equal scores rank by ``doc_id``.
     """
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     counts = save(texts.mapInArrow(_count_words, "word long, documents long, times long").groupBy("word").agg(
         F.sum("documents").alias("documents"), F.sum("times").alias("total")))
     every = counts.where(F.col("word") == ANY_WORD).first()
@@ -167,7 +167,7 @@ def search(documents: DataFrame, queries: DataFrame, results: int = RESULTS, que
     rarity = F.log(1 + (size - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
     order = Window.partitionBy("query_id").orderBy(F.desc(F.col("times") * F.col("weight")), "word")
     asked = save(
-        queries.select("query_id", F.col("text").cast("binary").alias("text"))
+        queries.where("query_id is not null").select("query_id", F.col("text").cast("binary").alias("text"))
         .mapInArrow(_query_words, "query_id long, word long, times long")
         .join(counts.where((F.col("documents") >= min(LEAST_DOCUMENTS, size)) & (F.col("word") != ANY_WORD)), "word")
         .withColumn("weight", rarity).withColumn("place", F.row_number().over(order)).where(F.col("place") <= query_words)

@@ -52,3 +52,5 @@ def test_odd_rows(spark, odd_documents):
     assert search(odd_documents, queries).where("query_id IN (2, 3)").count() == 0
     assert search(odd_documents.limit(0), queries).count() == 0
     assert search(odd_documents, queries.limit(0)).count() == 0
+    nameless = odd_documents.selectExpr("nullif(doc_id, 0) AS doc_id", "text")
+    assert search(nameless, nameless.selectExpr("doc_id query_id", "text")).where("doc_id IS NULL OR query_id IS NULL").count() == 0
