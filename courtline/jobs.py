@@ -8,20 +8,26 @@ derived tables (features, the fitted model) are written there once and reused.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from courtline.plans import analytics, features, incremental, ingest, model, profiles, saved_sql, season
+from courtline.plans import analytics, features, incremental, ingest, matchups, model, profiles, saved_sql, season
 from courtline.plans.approx import approx_active_players as _approx_active_players
 from courtline.plans.approx import approx_games_found as _approx_games_found
-from courtline.schemas import CORE_TABLES, FEATURES_SCHEMA, LOAD_FEEDS, TABLE_SCHEMAS
+from courtline.schemas import CORE_TABLES, FEATURE_COLUMNS, FEATURES_SCHEMA, LOAD_FEEDS, TABLE_SCHEMAS
 from courtline.sources.feeds import feed_path, read_feed, read_feeds
 from courtline.sources.store import Store
 from courtline.streaming import box_streams
 
 FEATURES_TABLE = "features"
 MODEL_DIR = "models/over_model"
+OPPONENT_FEATURES = "opponent_features"
+OPPONENT_FEATURES_SCHEMA = T.StructType(FEATURES_SCHEMA.fields + [
+    T.StructField("opponent_team_id", T.LongType()), T.StructField("opponent_points_allowed", T.DoubleType())])
 
 
 class Season:
@@ -52,6 +58,19 @@ class Season:
             self.store.set_marker(FEATURES_TABLE, {})
         return self.store.read(FEATURES_TABLE, schema=FEATURES_SCHEMA)
 
+    def team_lines(self) -> DataFrame:
+        """The stored player lines with the team that each was played for."""
+        return matchups.team_lines(
+            self.feed("player_box"), self.table("games"), ingest.loaded_game_ids(season.decisions(self.store)))
+
+    def opponent_features(self) -> DataFrame:
+        """The stored feature table with the opponent's record, written on first use."""
+        if self.store.marker(OPPONENT_FEATURES) is None:
+            self.store.overwrite(OPPONENT_FEATURES, matchups.opponent_features(
+                self.features(), self.table("games"), self.team_lines()))
+            self.store.set_marker(OPPONENT_FEATURES, {})
+        return self.store.read(OPPONENT_FEATURES, schema=OPPONENT_FEATURES_SCHEMA)
+
     def cutoff(self):
         return model.cutoff_date(self.features())
 
@@ -138,6 +157,22 @@ def season_load(spark, feed_dir):
     return season.build_audit(Season(spark, feed_dir).store)
 
 
+def _league_store(spark, feed_dir, season_name: str, league_id: str) -> Store:
+    """A store of its own for one season of one league."""
+    tag = hashlib.sha1(f"{season_name}/{league_id}".encode()).hexdigest()[:12]
+    store = Store(spark, f"{season.feed_store(spark, feed_dir).root}-part-{tag}")
+    if store.marker(season.LOADED_MARKER) is None:
+        feeds = season.league_season(read_feeds(spark, feed_dir, LOAD_FEEDS), season_name, league_id)
+        season.season_load(spark, feeds, store)
+        store.set_marker(season.LOADED_MARKER, {"season": season_name, "league_id": league_id})
+    return store
+
+
+def load_league_season(spark, feed_dir, season: str = "2023-24", league_id: str = "00"):
+    """The joined player lines of one season of one league, loaded from its own feed rows alone."""
+    return Season(spark, feed_dir, _league_store(spark, feed_dir, season, league_id)).joined()
+
+
 def resume_season_load(spark, feed_dir):
     """Finish whatever load the store holds (a complete one is left unchanged) and report sizes."""
     store = season.feed_store(spark, feed_dir)
@@ -193,6 +228,16 @@ def season_averages_rollup(spark, feed_dir):
     return target.read("player_season_averages")
 
 
+def reconcile_game_scores(spark, feed_dir):
+    """Final scores that differ from the team box score or the sum of player lines, and those that agree."""
+    s = Season(spark, feed_dir)
+    return matchups.reconcile_game_scores(s.table("games"), s.table("team_game_stats"), s.team_lines())
+
+
+def player_team_stints(spark, feed_dir):
+    return matchups.player_team_stints(Season(spark, feed_dir).team_lines())
+
+
 def player_list(spark, feed_dir):
     return profiles.player_list(Season(spark, feed_dir).table("players"))
 
@@ -240,6 +285,10 @@ def engineer_features(spark, feed_dir):
     return Season(spark, feed_dir).features()
 
 
+def opponent_features(spark, feed_dir):
+    return Season(spark, feed_dir).opponent_features()
+
+
 def feature_audit(spark, feed_dir):
     s = Season(spark, feed_dir)
     return features.feature_audit(s.player_games(), s.features())
@@ -324,6 +373,29 @@ def _train(s: Season) -> DataFrame:
     return s.store.read("metrics", schema=METRICS_SCHEMA)
 
 
+def train_opponent_model(spark, feed_dir):
+    """Compares the over/under model with one that also knows the opponent's defence.
+
+    Writes the comparison, both models and their coefficients to the store.
+    """
+    s = Season(spark, feed_dir)
+    known = s.opponent_features().where(F.col("opponent_points_allowed").isNotNull())
+    found, models = model.compare_models(
+        spark, known, {"base": FEATURE_COLUMNS, "opponent": (*FEATURE_COLUMNS, "opponent_points_allowed")})
+    for name, fitted in models.items():
+        model.save_model(fitted, s.store.path(f"models/comparison_{name}"))
+        s.store.overwrite(f"comparison_coefficients_{name}", model.coefficients(spark, fitted))
+    s.store.overwrite("model_comparison", found)
+    return s.store.read("model_comparison", schema=model.COMPARISON_SCHEMA)
+
+
+def walk_forward_backtest(spark, feed_dir):
+    """Monthly metrics of models that are trained on earlier games only, written to the store."""
+    s = Season(spark, feed_dir)
+    s.store.overwrite("backtest", model.walk_forward_backtest(spark, s.features()))
+    return s.store.read("backtest", schema=model.BACKTEST_SCHEMA)
+
+
 def predict_next_game(spark, feed_dir):
     s = Season(spark, feed_dir)
     return model.predict_next_game(s.model(), s.joined())

@@ -77,8 +77,8 @@ def assemble_features(features: DataFrame, q: float = QUANTILE) -> DataFrame:
 
 # --- fit ---------------------------------------------------------------------
 
-def over_pipeline(n_train: int, max_iter: int = 1000, tol: float = 1e-12) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features_vec")
+def over_pipeline(n_train: int, max_iter: int = 1000, tol: float = 1e-12, columns=FEATURE_COLUMNS) -> Pipeline:
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="features_vec")
     lr = LogisticRegression(
         featuresCol="features_vec", labelCol="label", maxIter=max_iter, tol=tol,
         regParam=1.0 / max(n_train, 1), elasticNetParam=0.0, standardization=False,
@@ -87,22 +87,27 @@ def over_pipeline(n_train: int, max_iter: int = 1000, tol: float = 1e-12) -> Pip
     return Pipeline(stages=[assembler, lr])
 
 
-def _labelled(features: DataFrame) -> DataFrame:
+def feature_names(model: PipelineModel) -> list[str]:
+    """The columns that a fitted model reads."""
+    return model.stages[0].getInputCols()
+
+
+def _labelled(features: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
     keep = ["split"] if "split" in features.columns else []
     return features.select(
         "player_id", "game_id",
-        *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS],
+        *[F.col(c).cast("double").alias(c) for c in columns],
         F.col("target_over").cast("double").alias("label"),
         *keep,
     )
 
 
-def fit_over_model(train: DataFrame) -> PipelineModel:
+def fit_over_model(train: DataFrame, columns=FEATURE_COLUMNS) -> PipelineModel:
     """Fit on the training rows, cached for the optimiser's passes."""
-    rows = _labelled(train).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _labelled(train, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = rows.count()
-        return over_pipeline(n).fit(rows)
+        return over_pipeline(n, columns=columns).fit(rows)
     finally:
         rows.unpersist()
 
@@ -110,7 +115,7 @@ def fit_over_model(train: DataFrame) -> PipelineModel:
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Feature coefficients and the intercept, unrounded."""
     lr = model.stages[-1]
-    rows = [(name, float(w)) for name, w in zip(FEATURE_COLUMNS, lr.coefficients.toArray())]
+    rows = [(name, float(w)) for name, w in zip(feature_names(model), lr.coefficients.toArray())]
     rows.append(("intercept", float(lr.intercept)))
     return spark.createDataFrame(rows, "feature STRING, coefficient DOUBLE")
 
@@ -126,14 +131,14 @@ def save_model(model: PipelineModel, path: str) -> PipelineModel:
 def over_probability(model: PipelineModel):
     """The model's probability of going over as a column expression.
 
-    The six coefficients and the intercept are read once on the driver, so
+    The coefficients and the intercept are read once on the driver, so
     scoring is plain arithmetic inside whole-stage codegen: no model object
     (or the session its training summary holds) is shipped to executors.
     Equals MLlib's ``probability[1]``.
     """
     lr = model.stages[-1]
     margin = F.lit(float(lr.intercept))
-    for name, w in zip(FEATURE_COLUMNS, lr.coefficients.toArray()):
+    for name, w in zip(feature_names(model), lr.coefficients.toArray()):
         margin = margin + F.col(name).cast("double") * F.lit(float(w))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
@@ -142,7 +147,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Probability of going over and the predicted class (1 above 0.5)."""
     keep = ["split"] if "split" in features.columns else []
     prob = over_probability(model)
-    return _labelled(features).select(
+    return _labelled(features, feature_names(model)).select(
         "player_id", "game_id",
         F.col("label").cast("int").alias("label"),
         prob.alias("probability"),
@@ -257,6 +262,63 @@ def metrics_table(spark: SparkSession, split: DataFrame, scored_test: DataFrame,
     return spark.createDataFrame(rows, "section STRING, name STRING, value DOUBLE")
 
 
+# --- comparisons ---------------------------------------------------------------
+
+BACKTEST_SCHEMA = ("month DATE, train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE, baseline_accuracy DOUBLE, "
+                   "roc_auc DOUBLE")
+COMPARISON_SCHEMA = ("model STRING, train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE, roc_auc DOUBLE, "
+                     "log_loss DOUBLE, baseline_accuracy DOUBLE")
+
+
+def _quality(scored: DataFrame) -> dict:
+    """Row count, accuracy, mean log-loss, share of label 0 and exact AUC of scored rows."""
+    given = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    row = scored.agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg(-F.log(given)).alias("log_loss"),
+        F.avg((F.col("label") == 0).cast("double")).alias("baseline_accuracy")).first()
+    return row.asDict() | {"roc_auc": roc_auc_value(scored)}
+
+
+def compare_models(spark: SparkSession, features: DataFrame, columns: dict[str, tuple]) -> tuple[DataFrame, dict[str, PipelineModel]]:
+    """Fits a model on each named set of columns, over one chronological split; returns their metrics and the models."""
+    split = with_split(features, cutoff_date(features)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = split.where(F.col("split") == TRAIN), split.where(F.col("split") == TEST)
+        train_rows = train.count()
+        models = {name: fit_over_model(train, chosen) for name, chosen in columns.items()}
+        found = [{"model": name, "train_rows": train_rows} | _quality(score(fitted, test)) for name, fitted in models.items()]
+    finally:
+        split.unpersist()
+    names = [c.split()[0] for c in COMPARISON_SCHEMA.split(", ")]
+    return spark.createDataFrame([tuple(r[n] for n in names) for r in found], COMPARISON_SCHEMA), models
+
+
+def walk_forward_backtest(spark: SparkSession, features: DataFrame) -> DataFrame:
+    """Each month's rows scored by a model that is fitted on all rows dated before the month.
+
+    Months whose earlier rows lack a label are left out.  One fit per calendar month, each distributed.
+    """
+    rows = features.select("player_id", "game_id", "target_over", *FEATURE_COLUMNS, F.trunc("game_date", "month").alias("month"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = rows.groupBy("month").agg(F.count_if(F.col("target_over") == 1).alias("over"),
+                                           F.count_if(F.col("target_over") == 0).alias("under")).orderBy("month").collect()
+        out, over, under = [], 0, 0
+        for m in months:
+            if over and under:
+                fitted = fit_over_model(rows.where(F.col("month") < m.month))
+                q = _quality(score(fitted, rows.where(F.col("month") == m.month)))
+                out.append((m.month, over + under, q["test_rows"], q["accuracy"], q["baseline_accuracy"], q["roc_auc"]))
+            over, under = over + m.over, under + m.under
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(out, BACKTEST_SCHEMA)
+
+
+# --- the next game ---------------------------------------------------------------
+
 def next_game_features(joined: DataFrame, window: int = 10, min_history: int = 3,
                        assumed_rest_days: int = 2) -> DataFrame:
     """Features of each player's next, not yet played game, from all games so far.

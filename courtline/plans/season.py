@@ -52,6 +52,21 @@ def outcome_rows(stored: DataFrame) -> DataFrame:
     return stored.select("game_id", "status", "reason", "season", "period")
 
 
+def league_season(feeds: dict[str, DataFrame], season: str, league_id: str) -> dict[str, DataFrame]:
+    """The feed rows of one season of one league: its teams, their rosters, its games and their box scores."""
+    teams = feeds["team_list"].where(F.col("league_id") == league_id)
+    games = feeds["game_list"].where((F.col("league_id") == league_id) & (F.col("season") == season))
+    game_ids = games.select(F.col("GAME_ID").alias("game_id")).distinct()
+    return {
+        "team_list": teams,
+        "rosters": feeds["rosters"].where(F.col("season") == season).join(
+            teams.select(F.col("id").alias("team_id")).distinct(), "team_id", "left_semi").select(*feeds["rosters"].columns),
+        "game_list": games,
+        "player_box": feeds["player_box"].join(game_ids, "game_id", "left_semi"),
+        "team_box": feeds["team_box"].join(game_ids, "game_id", "left_semi"),
+    }
+
+
 def _count_rows(table: str, status: str, n) -> DataFrame:
     return n.select(F.lit(table).alias("table_name"), F.lit(status).alias("status"), F.col("rows").cast("bigint"))
 

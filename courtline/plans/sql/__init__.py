@@ -38,6 +38,9 @@ PIECES = {
     "engineer_features": ["feature_rows", "engineer_features"],
     "feature_audit": ["feature_rows", "feature_audit"],
     "chronological_split": ["feature_rows", "chronological_split"],
+    "reconcile_game_scores": ["team_lines", "reconcile_game_scores"],
+    "player_team_stints": ["team_lines", "player_team_stints"],
+    "opponent_features": ["feature_rows", "team_lines", "opponent_features"],
 }
 
 
