@@ -14,35 +14,76 @@ batch twice changes nothing.
 
 from __future__ import annotations
 
+import json
 import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtline.plans import analytics, ingest, season
-from courtline.schemas import CORE_TABLES, LOAD_FEEDS
+from courtline.schemas import CORE_TABLES, LOAD_FEEDS, TABLE_KEYS, TABLE_SCHEMAS
 from courtline.sources.store import Store
 
 GAME_TABLES = ("games", "player_game_stats", "team_game_stats")
+COMPARED_TABLES = ("teams", "players", *GAME_TABLES)
 CHANGED_PAIRS = "changed_player_seasons"
 CHANGED_PAIRS_SCHEMA = "player_id BIGINT, season STRING"
+PREPARED = "prepared_change"
 
 
-class _Staging:
-    """Scratch tables of one merge, written next to the store and removed afterwards."""
+class Change:
+    """New contents of some tables, written next to the store first and then put in place together.
+
+    If that is stopped half-way, the prepared tables are still there, and the next change to the
+    store (or :func:`finish_change`) puts all of them in place before anything else.
+    """
 
     def __init__(self, store: Store):
+        finish_change(store)
         self.store = store
         self.prefix = f"_staging/{uuid.uuid4().hex}"
-
-    def put(self, name: str, df: DataFrame, schema=None) -> DataFrame:
-        path = f"{self.prefix}/{name}"
-        df.write.mode("overwrite").parquet(self.store.path(path))
-        return self.store.spark.read.schema(schema or df.schema).parquet(self.store.path(path))
-
-    def close(self) -> None:
-        self.store.delete(self.prefix)
+        self.tables: list[dict] = []
+
+    def __enter__(self) -> "Change":
+        return self
+
+    def __exit__(self, kind, *_) -> None:
+        if self.store.marker(PREPARED) is None:
+            self.store.delete(self.prefix)
+
+    def put(self, name: str, df: DataFrame) -> DataFrame:
+        """The rows, written out for use while the change is prepared."""
+        path = self.store.path(f"{self.prefix}/{name}")
+        df.write.parquet(path)
+        return self.store.spark.read.schema(df.schema).parquet(path)
+
+    def table(self, name: str, df: DataFrame, partitions: list[tuple] | None = None) -> DataFrame:
+        """Prepares what the table, or the listed partitions of it, will hold."""
+        rows = self.put(f"next_{name}", df)
+        self.tables.append({"name": name, "schema": df.schema.json(), "partitions": partitions})
+        return rows
+
+    def apply(self) -> None:
+        self.store.set_marker(PREPARED, {"prefix": self.prefix, "tables": self.tables})
+        finish_change(self.store)
+
+
+def finish_change(store: Store) -> None:
+    """Puts a prepared change in place, if there is one.  Doing so twice gives the same tables."""
+    prepared = store.marker(PREPARED)
+    if prepared is None:
+        return
+    for table in prepared["tables"]:
+        schema = T.StructType.fromJson(json.loads(table["schema"]))
+        rows = store.spark.read.schema(schema).parquet(store.path(f"{prepared['prefix']}/next_{table['name']}"))
+        if table["partitions"] is None:
+            store.overwrite(table["name"], rows)
+        else:
+            store.replace_partitions(table["name"], rows, [tuple(p) for p in table["partitions"]])
+    store.clear_marker(PREPARED)
+    store.delete(prepared["prefix"])
 
 
 def _game_ids(spark: SparkSession, batch: dict[str, DataFrame]) -> DataFrame:
@@ -91,60 +132,58 @@ def _in_partitions(partitions: list[tuple]):
     return reduce(lambda a, b: a | b, terms, F.lit(False))
 
 
-def merge_batch(spark: SparkSession, store: Store, batch: dict[str, DataFrame]) -> DataFrame:
-    """Merge one batch of feed rows into the store; returns the decisions of the touched games."""
+def merge_batch(spark: SparkSession, store: Store, batch: dict[str, DataFrame]) -> None:
+    """Merge one batch of feed rows into the store."""
     season.create_schema(store)
     store.create_tables([season.DECISIONS] + [f"received_{k}" for k in LOAD_FEEDS])
-    stage = _Staging(store)
-    try:
-        return _merge(spark, store, batch, stage)
-    finally:
-        stage.close()
+    with Change(store) as change:
+        _prepare_merge(spark, store, batch, change)
+        change.apply()
 
 
-def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage: _Staging) -> DataFrame:
+def _prepare_merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], change: Change) -> None:
     # Land the rows (one per delivery; repeats of stored deliveries are skipped).
     for kind, rows in batch.items():
         store.insert_if_absent(f"received_{kind}", rows.dropDuplicates(["feed_seq"]), report=False, seq_range=True)
     received = {kind: store.read(f"received_{kind}") for kind in LOAD_FEEDS}
 
     # Teams: insert new ids; games that mention a new id are decided again too.
-    new_teams = stage.put("new_teams", ingest.load_teams(received["team_list"]).join(
+    new_teams = change.put("new_teams", ingest.load_teams(received["team_list"]).join(
         store.read("teams").select("team_id"), "team_id", "left_anti"))
-    store.insert_if_absent("teams", new_teams, report=False)
-    teams = store.read("teams")
+    teams = change.table("teams", store.read("teams").unionByName(new_teams))
 
     # Roster players and the quarantine are re-derived over every roster row received.
-    checked = stage.put("roster_checks", ingest.roster_checks(received["rosters"], teams))
-    store.overwrite("rejected_roster_rows", ingest.rejected_roster_rows(checked))
+    checked = change.put("roster_checks", ingest.roster_checks(received["rosters"], teams))
+    change.table("rejected_roster_rows", ingest.rejected_roster_rows(checked))
     roster_players = ingest.load_rosters(checked)
 
     touched_ids = _game_ids(spark, batch)
     if not new_teams.isEmpty():
         touched_ids = touched_ids.unionByName(_games_of_teams(received, new_teams))
-    touched = stage.put("touched", touched_ids.distinct())
+    touched = change.put("touched", touched_ids.distinct())
     # The received rows of the touched games, read from the full feeds once.
-    touched_box = stage.put("touched_player_box", received["player_box"].join(touched, "game_id", "left_semi"))
-    touched_team_box = stage.put("touched_team_box", received["team_box"].join(touched, "game_id", "left_semi"))
+    touched_box = change.put("touched_player_box", received["player_box"].join(touched, "game_id", "left_semi"))
+    touched_team_box = change.put("touched_team_box", received["team_box"].join(touched, "game_id", "left_semi"))
     old = season.decisions(store).join(touched, "game_id", "left_semi")
-    old = stage.put("old_decisions", old)
+    old = change.put("old_decisions", old)
     old_parts = _partitions_of(ingest.loaded_game_ids(old, store.period_format))
-    old_pairs = stage.put("old_pairs", store.read_stored("player_game_stats").where(_in_partitions(old_parts))
+    old_pairs = change.put("old_pairs", store.read_stored("player_game_stats").where(_in_partitions(old_parts))
                           .join(touched, "game_id", "left_semi").select("player_id", "season"))
-    new = stage.put("new_decisions", ingest.decide_games(
+    new = change.put("new_decisions", ingest.decide_games(
         received["game_list"].join(touched.withColumnRenamed("game_id", "GAME_ID"), "GAME_ID", "left_semi"),
         touched_box,
         touched_team_box,
         teams,
     ))
     # The touched games' decisions, for the partitions they were or are now stored in.
-    # They are stored last: until then a repeated merge still finds where the games' old rows are.
     new_stored = season.with_period(new, store.period_format)
     dec_parts = sorted(set(_partitions_of(season.with_period(old, store.period_format)))
                        | set(_partitions_of(new_stored)), key=_partition_order)
     kept_decisions = season.stored_decisions(store).where(_in_partitions(dec_parts)).join(
         touched, "game_id", "left_anti")
-    decided = stage.put("decisions", kept_decisions.unionByName(new_stored.select(*kept_decisions.columns)))
+    decided = change.table(
+        season.DECISIONS, kept_decisions.unionByName(new_stored.select(*kept_decisions.columns)), dec_parts)
+    change.table("game_outcomes", season.outcome_rows(decided), dec_parts)
 
     # Replace the touched games' rows, rewriting only the partitions (season and
     # period) they were or are now stored in.
@@ -160,17 +199,16 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
     store.create_table(CHANGED_PAIRS)
     changed = (store.read(CHANGED_PAIRS, schema=CHANGED_PAIRS_SCHEMA).unionByName(old_pairs)
                .unionByName(fresh["player_game_stats"].select("player_id", "season")).distinct())
-    store.overwrite(CHANGED_PAIRS, stage.put("changed", changed))
+    change.table(CHANGED_PAIRS, changed)
     for table in GAME_TABLES:
         cols = store.stored_columns(table)
         kept = store.read_stored(table).where(_in_partitions(partitions)).join(touched, "game_id", "left_anti")
-        rows = stage.put(table, kept.select(*cols).unionByName(fresh[table].select(*cols)))
-        store.replace_partitions(table, rows, partitions)
+        change.table(table, kept.select(*cols).unionByName(fresh[table].select(*cols)), partitions)
 
     # Stub players follow the loaded games; roster players always win over stubs.
     # Only ids with box rows in the touched games can gain, change or lose a
     # stub, so only their rows are aggregated again; other stubs are kept.
-    affected = stage.put("affected_players", touched_box.select(F.col("PLAYER_ID").alias("player_id")).distinct())
+    affected = change.put("affected_players", touched_box.select(F.col("PLAYER_ID").alias("player_id")).distinct())
     before = season.decisions(store)
     all_decided = before.join(touched, "game_id", "left_anti").unionByName(new.select(*before.columns))
     fresh_stubs = ingest.backfill_players(
@@ -179,11 +217,7 @@ def _merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], stage
     kept_stubs = (store.read("players")
                   .join(roster_players.select("player_id"), "player_id", "left_anti")
                   .join(affected, "player_id", "left_anti"))
-    store.overwrite("players", stage.put("players", roster_players.unionByName(kept_stubs).unionByName(fresh_stubs)))
-
-    store.replace_partitions("game_outcomes", season.outcome_rows(decided), dec_parts)
-    store.replace_partitions(season.DECISIONS, decided, dec_parts)
-    return new.select("game_id", "status", "reason")
+    change.table("players", roster_players.unionByName(kept_stubs).unionByName(fresh_stubs))
 
 
 def forget_changes(spark: SparkSession, store: Store) -> None:
@@ -220,6 +254,7 @@ def day_groups(days: list, merges: int | None) -> list[tuple]:
 
 def refresh_season_averages(spark: SparkSession, store: Store) -> DataFrame:
     """Upsert season averages of the (player, season) pairs changed since the last :func:`forget_changes`."""
+    finish_change(store)
     store.create_table("player_season_averages")
     store.create_table(CHANGED_PAIRS)
     changed = store.read(CHANGED_PAIRS, schema=CHANGED_PAIRS_SCHEMA)
@@ -233,12 +268,9 @@ def refresh_season_averages(spark: SparkSession, store: Store) -> DataFrame:
     joined = analytics.star_join(stats.drop("season"), store.read("players"), games)
     fresh = analytics.season_averages_rollup(joined)
     kept = store.read("player_season_averages").join(changed, ["player_id", "season"], "left_anti")
-    stage = _Staging(store)
-    try:
-        rows = stage.put("averages", kept.unionByName(fresh))
-        store.overwrite("player_season_averages", rows)
-    finally:
-        stage.close()
+    with Change(store) as change:
+        change.table("player_season_averages", kept.unionByName(fresh))
+        change.apply()
     return store.read("player_season_averages")
 
 
@@ -253,6 +285,40 @@ def replay_feeds(spark: SparkSession, store: Store, feeds: dict[str, DataFrame],
     return store.read("game_outcomes")
 
 
+def merge_new_rows(spark: SparkSession, store: Store, feeds: dict[str, DataFrame]) -> DataFrame:
+    """Merge the feed rows that the store has not received yet; returns what changed per table.
+
+    One row for each table: the keys ``inserted``, ``updated`` (another value changed), ``deleted`` and ``unchanged``.
+    """
+    season.create_schema(store)
+    store.create_tables([f"received_{k}" for k in LOAD_FEEDS])
+    finish_change(store)
+    before = f"_before/{uuid.uuid4().hex}"
+    for name in COMPARED_TABLES:
+        store.read(name).write.parquet(store.path(f"{before}/{name}"))
+    merge_batch(spark, store, {
+        kind: rows.join(store.read(f"received_{kind}").select("feed_seq"), "feed_seq", "left_anti").select(*rows.columns)
+        for kind, rows in feeds.items()})
+    counts = reduce(DataFrame.unionByName, [
+        _changes(name, spark.read.schema(TABLE_SCHEMAS[name]).parquet(store.path(f"{before}/{name}")), store.read(name))
+        for name in COMPARED_TABLES])
+    store.overwrite("merge_report", counts)
+    store.delete(before)
+    return store.read("merge_report", schema=counts.schema)
+
+
+def _changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    keys = TABLE_KEYS[name]
+    values = F.struct(*[c for c in new.columns if c not in keys])
+    old, new = (df.select(*keys, values.alias(side)) for df, side in ((old, "old"), (new, "new")))
+    same = F.col("old").eqNullSafe(F.col("new"))
+    return old.join(new, list(keys), "full").agg(
+        F.count_if(F.col("old").isNull()).alias("inserted"),
+        F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~same).alias("updated"),
+        F.count_if(F.col("new").isNull()).alias("deleted"), F.count_if(same).alias("unchanged"),
+    ).select(F.lit(name).alias("table_name"), "*")
+
+
 def table_sizes(spark: SparkSession, store: Store) -> DataFrame:
     rows = [(name, store.row_count(name)) for name in CORE_TABLES]
     return spark.createDataFrame(rows, "table_name STRING, rows BIGINT")

@@ -93,12 +93,16 @@ class Store:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a small file; it appears under its name only once it is whole."""
         fs, p = self._fs_path(self.path(name))
-        out = fs.create(p, True)
+        part = self._fs_path(self.path(f"{name}.part"))[1]
+        out = fs.create(part, True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        self.delete(name)
+        fs.rename(part, p)
 
     def delete(self, name: str) -> None:
         """Remove a file or table that this store wrote."""

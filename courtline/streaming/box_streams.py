@@ -60,13 +60,11 @@ def refresh_views(spark: SparkSession, store: Store) -> None:
     affected = joined.join(changed, "player_id", "left_semi")
     fresh_form = profiles.player_form_summary(affected, store.read("players"))
     fresh_feats = features.engineer_features(features.build_player_games(affected))
-    stage = incremental._Staging(store)
-    try:
+    with incremental.Change(store) as change:
         for name, schema, fresh in ((FORM, FORM_SCHEMA, fresh_form), (FEATURES, FEATURES_SCHEMA, fresh_feats)):
             kept = store.read(name, schema=schema).join(changed, "player_id", "left_anti")
-            store.overwrite(name, stage.put(name, kept.unionByName(fresh.select(*kept.columns))))
-    finally:
-        stage.close()
+            change.table(name, kept.unionByName(fresh.select(*kept.columns)))
+        change.apply()
 
 
 def run_streams(spark: SparkSession, store: Store, paths: dict[str, str], checkpoint_root: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from courtline.plans import incremental, season
+from courtline.schemas import TABLE_PARTITIONS
 from courtline.sources.store import Store
 from test_ingest import _small_feeds
 
@@ -150,8 +151,8 @@ def test_partition_filter_keeps_null_partitions(spark):
         ("2023-24", "2024-01"), (None, None)]
 
 
-def test_a_stopped_merge_is_finished_by_repeating_it(spark, scratch, monkeypatch):
-    """Stops when the games' rows are replaced but their decisions are not stored yet."""
+def test_a_merge_stopped_while_writing_is_finished_by_repeating_it(spark, scratch, monkeypatch):
+    """Stops twice at a table's write; the one that is replaced whole is lost by then."""
     from courtline.plans import analytics
 
     feeds = _spread_over_days(spark, _small_feeds(spark))
@@ -159,17 +160,20 @@ def test_a_stopped_merge_is_finished_by_repeating_it(spark, scratch, monkeypatch
     store = Store(spark, f"{scratch}/stopped")
     incremental.merge_batch(spark, store, incremental.day_batch(feeds, days[0], days[2]))
     rest = incremental.day_batch(feeds, days[3], days[-1])
-    replace = Store.replace_partitions
-
-    def stopping(self, name, *args):
-        if name == "game_outcomes":
-            raise InterruptedError
-        replace(self, name, *args)
-
-    monkeypatch.setattr(Store, "replace_partitions", stopping)
-    with pytest.raises(InterruptedError):
-        incremental.merge_batch(spark, store, rest)
-    monkeypatch.setattr(Store, "replace_partitions", replace)
+    writer = Store._writer
+
+    for table in ("player_game_stats", "players"):
+        def stopping(self, name, df, mode, table=table):
+            if name == table:
+                if name not in TABLE_PARTITIONS:
+                    self.delete(name)
+                raise InterruptedError
+            return writer(self, name, df, mode)
+
+        monkeypatch.setattr(Store, "_writer", stopping)
+        with pytest.raises(InterruptedError):
+            incremental.merge_batch(spark, store, rest)
+    monkeypatch.setattr(Store, "_writer", writer)
     incremental.merge_batch(spark, store, rest)
     incremental.refresh_season_averages(spark, store)
 
@@ -179,3 +183,20 @@ def test_a_stopped_merge_is_finished_by_repeating_it(spark, scratch, monkeypatch
     expected = analytics.season_averages_rollup(analytics.star_join(
         whole.read("player_game_stats"), whole.read("players"), whole.read("games")))
     assert rows_of(store.read("player_season_averages")) == rows_of(expected)
+
+
+def test_new_rows_are_merged_once_and_reported(spark, scratch):
+    feeds = _spread_over_days(spark, _small_feeds(spark))
+    days = incremental.batch_dates(feeds)
+    store = Store(spark, f"{scratch}/growing")
+    first = incremental.merge_new_rows(spark, store, incremental.day_batch(feeds, days[0], days[2])).collect()
+    assert all(r.inserted == store.read(r.table_name).count() and not r.updated and not r.deleted for r in first)
+    old = {t: store.read(t).count() for t in TABLES}
+    for r in incremental.merge_new_rows(spark, store, feeds).collect():
+        assert r.unchanged + r.updated + r.deleted == old[r.table_name]
+        assert r.unchanged + r.updated + r.inserted == store.read(r.table_name).count()
+    whole = Store(spark, f"{scratch}/whole")
+    season.season_load(spark, feeds, whole)
+    assert _snapshot(store) == _snapshot(whole)
+    again = incremental.merge_new_rows(spark, store, feeds).collect()
+    assert all((r.inserted, r.updated, r.deleted) == (0, 0, 0) for r in again)
