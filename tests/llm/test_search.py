@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+from courtline.llm import search as search_module
 from courtline.llm.search import Postings, search
 
 
@@ -37,16 +38,35 @@ def test_equals_bm25_over_all_documents(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     queries = frame.where("doc_id % 20 = 0").selectExpr("doc_id query_id", "text", "1 AS doc_id")
     got = {}
-    for r in search(frame, queries, query_words=1000).orderBy("query_id", "rank").collect():
+    for r in search(frame, queries).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((round(r.score, 6), r.doc_id))
     for query in (i for i, _ in rows if i % 20 == 0):
-        asked = [w for w in words[query] if shown[w] >= 5]
-        scores = {d: sum(weight[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * c.total() / average)) for w in asked if w in c) for d, c in words.items()}
+        scores = {d: sum(weight[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * c.total() / average)) for w in words[query] if w in c) for d, c in words.items()}
         want = sorted(((round(s, 6), d) for d, s in scores.items() if s), key=lambda x: (-x[0], x[1]))[:10]
         assert [s for s, _ in got.get(query, [])] == [s for s, _ in want]
         assert sorted(d for s, d in got.get(query, []) if s > want[-1][0]) == sorted(d for s, d in want if s > want[-1][0])
 
 
+def test_every_word_of_a_query_counts(spark):
+    """Words that one document holds identify it, and a long query's last word counts like its first."""
+    rows = [(i, f"common words of all texts and own{i}") for i in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    fillers = " ".join(f"own{i}" for i in range(20))
+    queries = spark.createDataFrame([(1, "own7"), (2, f"{fillers} own33")], "query_id long, text string")
+    found = {}
+    for r in search(frame, queries, results=50).collect():
+        found.setdefault(r.query_id, set()).add(r.doc_id)
+    assert found == {1: {7}, 2: {*range(20), 33}}
+
+
+def test_passes_change_nothing(spark, monkeypatch):
+    frame = spark.createDataFrame([(i, f"a{i % 7} b{i % 5} c{i % 3}") for i in range(60)], "doc_id long, text string")
+    queries = frame.selectExpr("doc_id query_id", "text")
+    whole = sorted(search(frame, queries).collect())
+    monkeypatch.setattr(search_module, "WORDS_AT_ONCE", 50)
+    assert sorted(search(frame, queries).collect()) == whole
+
+
 def test_odd_rows(spark, odd_documents):
     queries = odd_documents.selectExpr("doc_id query_id", "text")
     assert search(odd_documents, queries).where("query_id IN (2, 3)").count() == 0
