@@ -1,19 +1,17 @@
 """Benchmark items that documents contain, whole and with small changes.
 
-Windows as long as an item are compared with it by SimHash fingerprints of their words.  The 64
-bits are cut into four blocks; fingerprints within ``RADIUS`` differ by two bits at most in one
-of them, so looking up each block among the items' blocks and their two-bit neighbours finds all
-of these.  What is found is verified by the exact similarity of weighted word runs.
+Windows as long as an item are compared with it by SimHash fingerprints of their words.  Those within
+``RADIUS`` bits are verified by the exact similarity of weighted word runs.
 
-A window can only be similar if it shares a word run with some item, so other text gets no
-fingerprints.
+A window can only be similar if it shares most of its word runs with items, so other text gets no
+fingerprints.  The few that remain are compared with every item of their length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +23,14 @@ from courtline.llm.tables import read_table
 
 RUN = 5
 SIMILARITY = 0.8
-RADIUS = 11
+#: Items that lost their first or last words differ most for their similarity, as each lost word costs one run only.
+#: Of 20,000 such windows of similarity 0.8, one in twenty was more than 11 bits away and the farthest 19.
+RADIUS = 24
 #: Items whose index each task holds at a time; more items take more passes.
 ITEMS_AT_ONCE = 5000
 LOOKUP_BITS = 20
+#: Pairs of fingerprints compared in one step.
+PAIRS_AT_ONCE = 1 << 20
 
 
 def _runs(words: np.ndarray, size: int) -> np.ndarray:
@@ -51,7 +53,7 @@ def _fingerprints(sums: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray
 
 
 class Items:
-    """Benchmark items of a few thousand, indexed by word runs and by fingerprint blocks."""
+    """Benchmark items of a few thousand, indexed by word runs and by length."""
 
     def __init__(self, ids: list[int], texts: list[bytes], run: int):
         self.ids, self.runs, self.sizes, prints = [], [], [], []
@@ -66,30 +68,16 @@ class Items:
         self.maybe = np.zeros(1 << LOOKUP_BITS, dtype=bool)
         self.maybe[self.known >> np.uint64(64 - LOOKUP_BITS)] = True
         self.prints = np.array(prints, dtype=np.uint64)
-        self.by_size = {size: self._index(np.flatnonzero(np.array(self.sizes) == size)) for size in set(self.sizes)}
-
-    def _index(self, items: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each block: the values that two flips or fewer make of the items' own, sorted, and the items."""
-        flips = np.array([0, *(1 << i for i in range(16)), *(1 << i | 1 << j for i, j in combinations(range(16), 2))], dtype=np.uint16)
-        out = []
-        for block in self.prints[items].view(np.uint16).reshape(-1, 4).T:
-            values = (block[:, None] ^ flips[None, :]).ravel()
-            order = np.argsort(values, kind="stable")
-            out.append((values[order], np.repeat(items, len(flips))[order]))
-        return out
-
-    def near(self, prints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        self.by_size = {size: np.flatnonzero(np.array(self.sizes) == size) for size in set(self.sizes)}
+
+    def near(self, prints: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         """Pairs of a window and an item of this size within the radius."""
-        windows, items = [], []
-        for (values, owners), block in zip(self.by_size[size], prints.view(np.uint16).reshape(-1, 4).T):
-            low, high = np.searchsorted(values, block), np.searchsorted(values, block, side="right")
-            count = high - low
-            window = np.repeat(np.arange(len(prints)), count)
-            windows.append(window)
-            items.append(owners[np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count) + low[window]])
-        window, item = np.unique(np.stack((np.concatenate(windows), np.concatenate(items))), axis=1)
-        close = np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS
-        return window[close], item[close]
+        items = self.by_size[size]
+        step = max(1, PAIRS_AT_ONCE // len(items))
+        for start in range(0, len(prints), step):
+            apart = np.bitwise_count(prints[start:start + step, None] ^ self.prints[items])
+            window, item = np.nonzero(apart <= RADIUS)
+            yield from zip((window + start).tolist(), items[item].tolist())
 
     def contains_any(self, runs: np.ndarray) -> np.ndarray:
         hit = self.maybe[runs >> np.uint64(64 - LOOKUP_BITS)]
@@ -117,12 +105,13 @@ def _leaks_of(items: Items, words: np.ndarray, runs: np.ndarray, hit: np.ndarray
     for size in items.by_size:
         if size > len(words):
             continue
-        starts = np.arange(len(words) - size + 1)
-        starts = starts[hits[starts + size - run + 1] > hits[starts]]
+        count = size - run + 1  # of runs in a window; similar ones share this many of them at least
+        shared = max(1, ceil(2 * count * least / (1 + least) - 1e-9))
+        starts = np.flatnonzero(hits[count:] - hits[:-count] >= shared)
         if len(starts):
-            for window, item in zip(*items.near(_fingerprints(sums, starts, size), size)):
+            for window, item in items.near(_fingerprints(sums, starts, size), size):
                 start = int(starts[window])
-                found = items.similarity(item, runs[start:start + size - run + 1])
+                found = items.similarity(item, runs[start:start + count])
                 if found >= least and found > best.get(item, (0.0, 0))[0]:
                     best[item] = found, start
     for item, (found, start) in sorted(best.items()):

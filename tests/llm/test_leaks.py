@@ -37,6 +37,12 @@ def test_equals_comparing_every_window(spark, monkeypatch):
         for _ in range(i % 3):
             passage[pick.randrange(len(passage))] = "changed"
         documents.append((i, ", ".join([*text(pick.randrange(60)), *passage, *text(pick.randrange(40))]).upper()))
+    pick = random.Random(3)
+    for i in range(150):  # copied without some of their first and last words, down to the least similarity
+        passage = items[i % 30][1].split()
+        lost = max(0, len(passage) - 4) // 9
+        first = pick.randrange(lost + 1)
+        documents.append((1000 + i, " ".join([*text(9), *passage[first:len(passage) - lost + first], *text(9)])))
     frames = spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     want = by_hand(documents, items)
     assert len(want) > 30 and any(s < 1 for s, _ in want.values())
