@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from small_tables import rows_of
 from courtline.plans import incremental, season
 from courtline.schemas import TABLE_PARTITIONS
 from courtline.sources.store import Store
@@ -74,7 +74,7 @@ def _day(d):
 
 
 def test_stub_players_follow_their_games_across_merges(spark, scratch):
-    from conftest import feed
+    from small_tables import feed
 
     # Made-up feeds: player 20 is a stub who later appears on a roster; player
     # 21 plays only in game 2, which a late malformed-minutes row rejects.

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import feed, rows_of
+from small_tables import feed, rows_of
 from courtline.plans import ingest, season
 from courtline.sources.store import Store
 

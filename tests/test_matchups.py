@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import rows_of
+from small_tables import rows_of
 from courtline import jobs
 from courtline.plans import matchups, model
 

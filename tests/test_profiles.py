@@ -5,7 +5,7 @@ import datetime as dt
 from courtline.plans import ingest, profiles
 from courtline.schemas import PLAYER_GAMES_SCHEMA
 from courtline.sources.csv_io import read_csv, write_csv
-from conftest import feed, rows_of
+from small_tables import feed, rows_of
 
 D0 = dt.date(2024, 1, 1)
 

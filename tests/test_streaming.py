@@ -6,7 +6,7 @@ The feed rows are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from small_tables import rows_of
 from courtline.plans import analytics, features, profiles, season
 from courtline.sources.store import Store
 from courtline.streaming import box_streams
