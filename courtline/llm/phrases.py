@@ -36,8 +36,8 @@ TILE = 1 << 9
 SLOT_BITS = 20
 #: Bits of the filter of frequent phrases: sixteen for each, within these bounds.
 FILTER_BITS = 16, 28
-#: Words whose phrases are counted in one step.
-WORDS_AT_ONCE = 1 << 21
+#: Pairs that a task gathers before it counts them, and spelt phrases that it keeps before it hands them on.
+PAIRS_AT_ONCE, SPELT_AT_ONCE = 1 << 20, 1 << 16
 
 _WORD_BYTES = BYTE_VALUES.copy()
 _WORD_BYTES[np.frombuffer(PIECE_ENDS + SPACES, dtype=np.uint8)] = 0
@@ -151,7 +151,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[str]]
     for batch in batches:
         langs = batch["lang"].to_pylist()
         seeds = batch["seed"].to_numpy().view(np.uint64)
-        for first, group in blocks(batch["text"].to_pylist(), 4 * WORDS_AT_ONCE):
+        for first, group in blocks(batch["text"].to_pylist()):
             yield words_of(group, seeds[first:first + len(group)]), langs[first:first + len(group)]
 
 
@@ -167,39 +167,58 @@ def _candidates(words: Words, size: int, shorter: Frequent | None) -> tuple[np.n
 
 def _count(size: int, single: Frequent | None, shorter: Frequent | None):
     """Counts the runs of ``size`` words whose parts are frequent."""
+    def counted(found: list[tuple]) -> pa.RecordBatch:
+        keys, times = count_keys(*map(np.concatenate, zip(*found)))
+        return pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "count": times})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, pairs = [], 0
         for words, _ in _read(batches):
             keys, places = _candidates(words, size, shorter)
             if single is None:
-                left = right = np.full(len(keys), -1)
+                left = right = np.full(len(keys), -1, dtype=np.int32)
             else:
                 left = shorter.rank(words.runs(size - 1)[0][places])
                 right = single.rank(words.hashes[places + size - 1])
-            keys, times = count_keys(keys, left, right)
-            yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "count": times})
+            found.append((keys, left, right))
+            pairs += len(keys)
+            if pairs >= PAIRS_AT_ONCE:
+                yield counted(found)
+                found, pairs = [], 0
+        if found:
+            yield counted(found)
     return count
 
 
 def _spell(levels: list[Frequent], longest: int):
     """Counts by its words every phrase that passes the filters, and as phrase '' all words of a language."""
+    def spelt(found: dict[int, list]) -> pa.RecordBatch:
+        lang, phrase, size, count = zip(*found.values())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(lang, pa.string()), pa.array(phrase, pa.binary()), pa.array(size, pa.int32()), pa.array(count, pa.int64())],
+            ["lang", "phrase", "size", "count"])
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict = {}
         for words, langs in _read(batches):
-            rows: list[tuple] = []
-            for owner, n in enumerate(np.bincount(words.owners, minlength=len(langs)).tolist()):
-                rows.append((langs[owner], b"", 0, n))
+            for owner, count in enumerate(np.bincount(words.owners, minlength=len(langs)).tolist()):
+                found.setdefault(langs[owner], [langs[owner], b"", 0, 0])[3] += count
             for size in range(1, min(longest, len(levels) + 1) + 1):
                 keys, places = _candidates(words, size, levels[size - 2] if size > 1 else None)
                 if size <= len(levels):
                     passed = levels[size - 1].may_hold(keys)
                     keys, places = keys[passed], places[passed]
-                _, first, times = np.unique(keys, return_index=True, return_counts=True)
-                owners = words.owners[places[first]].tolist()
-                rows += [(langs[o], words.text(p, size), size, n)
-                         for o, p, n in zip(owners, places[first].tolist(), times.tolist())]
-            lang, phrase, sizes, counts = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(lang, pa.string()), pa.array(phrase, pa.binary()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())],
-                ["lang", "phrase", "size", "count"])
+                keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                for key, place, count in zip(keys.tolist(), places[first].tolist(), counts.tolist()):
+                    if key in found:
+                        found[key][3] += count
+                    else:
+                        found[key] = [langs[words.owners[place]], words.text(place, size), size, count]
+            if len(found) >= SPELT_AT_ONCE:
+                yield spelt(found)
+                found = {}
+        if found:
+            yield spelt(found)
     return spell
 
 
