@@ -20,7 +20,7 @@ from courtline.plans.approx import approx_active_players as _approx_active_playe
 from courtline.plans.approx import approx_games_found as _approx_games_found
 from courtline.schemas import CORE_TABLES, FEATURE_COLUMNS, FEATURES_SCHEMA, LOAD_FEEDS, TABLE_SCHEMAS
 from courtline.sources.feeds import feed_path, read_feed, read_feeds
-from courtline.sources.store import Store
+from courtline.sources.store import Store, block_digits, store_for_feeds
 from courtline.streaming import box_streams
 
 FEATURES_TABLE = "features"
@@ -116,11 +116,11 @@ def rejected_roster_rows(spark, feed_dir):
 
 
 def quarantine_games(spark, feed_dir):
-    return Season(spark, feed_dir).table("game_outcomes")
+    return season.game_outcomes(Season(spark, feed_dir).store)
 
 
 def load_games_and_stats(spark, feed_dir):
-    return Season(spark, feed_dir).table("game_outcomes")
+    return season.game_outcomes(Season(spark, feed_dir).store)
 
 
 def pair_games(spark, feed_dir):
@@ -407,23 +407,37 @@ METRICS_SCHEMA = "section STRING, name STRING, value DOUBLE"
 # --- incremental loading -------------------------------------------------------
 
 def _replayed_store(spark, feed_dir) -> Store:
-    """The feeds merged day by day in date order, season averages refreshed after each merge."""
+    """The feeds merged day by day in date order."""
     store = Store(spark, f"{season.feed_store(spark, feed_dir).root}-daily")
     if store.marker("replayed") is None:
         feeds = read_feeds(spark, feed_dir, LOAD_FEEDS)
-        incremental.replay_feeds(spark, store, feeds,
-                                 after_merge=lambda st: incremental.refresh_season_averages(spark, st))
+        incremental.replay_feeds(spark, store, feeds)
         store.set_marker("replayed", {})
     return store
 
 
+def load_new_feed_files(spark, feed_dir, since: str = "2024-01-15 00:00:00+00:00"):
+    """Merges what landed in the folder since the last call into one lasting store, and reports what changed.
+
+    The first call loads the rows fetched before ``since`` and reports what the later ones change.  The store belongs to
+    the folder's path, not to its contents, and remembers the rows it has received.
+    """
+    feeds = read_feeds(spark, feed_dir, LOAD_FEEDS)
+    store = Store(spark, f"{store_for_feeds(spark, feed_dir).root}/growing-{block_digits(spark)}")
+    if store.marker("first_load") is None:
+        earlier = F.coalesce(F.col("fetched_at") < F.lit(since).cast("timestamp"), F.lit(False))
+        incremental.merge_batch(spark, store, {kind: rows.where(earlier) for kind, rows in feeds.items()})
+        store.set_marker("first_load", {"since": since})
+    return incremental.merge_new_rows(spark, store, feeds)
+
+
 def incremental_feed_load(spark, feed_dir):
     """Merge the feeds in daily batches (in date order) and return the final game outcomes."""
-    return _replayed_store(spark, feed_dir).read("game_outcomes")
+    return season.game_outcomes(_replayed_store(spark, feed_dir))
 
 
 def refresh_season_averages(spark, feed_dir):
-    """Season averages kept current by an upsert after every merge."""
+    """Season averages, which every merge keeps current for the seasons that it touches."""
     return _replayed_store(spark, feed_dir).read("player_season_averages")
 
 
@@ -453,7 +467,7 @@ def _streamed_store(spark, feed_dir) -> Store:
 
 
 def streaming_game_status(spark, feed_dir):
-    return _streamed_store(spark, feed_dir).read("game_outcomes")
+    return season.game_outcomes(_streamed_store(spark, feed_dir))
 
 
 def streaming_box_ingest(spark, feed_dir):

@@ -1,228 +1,117 @@
-"""Incremental loading: merge feed batches as they arrive.
-
-A batch is any set of new feed rows (normally one UTC day of ``fetched_at``).
-Merging it lands the rows, inserts new teams, re-derives the roster players,
-and re-decides every game the batch touches over all rows received so far;
-those games' rows in games, player_game_stats and team_game_stats are
-replaced (removed when the game is no longer loaded) by rewriting only the
-storage periods (months, or days) they fall in, and the stubs of the players in those games are
-re-derived.  A merge is
-idempotent and depends only on the rows received so far, so after the last
-batch every table equals a season load over the whole feeds, and applying a
-batch twice changes nothing.
+"""Incremental loading: merge feed rows as they arrive.
+
+Games are stored in blocks of neighbouring ids.  A merge keeps the new rows, then derives every block that
+they touch again from all rows received for it, and overwrites those blocks alone.  What a block holds
+thus depends only on the rows received, never on what it held before, so a merge can be stopped at any
+point and repeated, and after the last one every table equals a season load over the whole feeds.
+
+Before anything else changes, the store notes the blocks to derive.  The note goes once all of them are
+done; a merge that finds one left over derives those blocks too.
+
+Players without a roster row and season averages depend on games of many blocks.  They are put together from
+totals per player and block, so no merge reads the box scores of other blocks.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from courtline.plans import analytics, ingest, season
-from courtline.schemas import CORE_TABLES, LOAD_FEEDS, TABLE_KEYS, TABLE_SCHEMAS
+from courtline.functions.numbers import round_ratio_decimal, zero_fill_int
+from courtline.plans import ingest, season
+from courtline.schemas import LOAD_FEEDS, TABLE_KEYS, TABLE_SCHEMAS
 from courtline.sources.store import Store
 
+GAME_FEEDS = ("game_list", "player_box", "team_box")
 GAME_TABLES = ("games", "player_game_stats", "team_game_stats")
 COMPARED_TABLES = ("teams", "players", *GAME_TABLES)
-CHANGED_PAIRS = "changed_player_seasons"
-CHANGED_PAIRS_SCHEMA = "player_id BIGINT, season STRING"
-PREPARED = "prepared_change"
+TOTALS = "player_block_totals"
+AVERAGES = "player_season_averages"
+PENDING = "blocks_to_derive"
 
 
-class Change:
-    """New contents of some tables, written next to the store first and then put in place together.
+def received(store: Store, kind: str, blocks: list[str] | None = None) -> DataFrame:
+    return store.read(f"received_{kind}", blocks=blocks)
 
-    If that is stopped half-way, the prepared tables are still there, and the next change to the
-    store (or :func:`finish_change`) puts all of them in place before anything else.
-    """
 
-    def __init__(self, store: Store):
-        finish_change(store)
-        self.store = store
-        self.prefix = f"_staging/{uuid.uuid4().hex}"
-        self.tables: list[dict] = []
-
-    def __enter__(self) -> "Change":
-        return self
-
-    def __exit__(self, kind, *_) -> None:
-        if self.store.marker(PREPARED) is None:
-            self.store.delete(self.prefix)
-
-    def put(self, name: str, df: DataFrame) -> DataFrame:
-        """The rows, written out for use while the change is prepared."""
-        path = self.store.path(f"{self.prefix}/{name}")
-        df.write.parquet(path)
-        return self.store.spark.read.schema(df.schema).parquet(path)
-
-    def table(self, name: str, df: DataFrame, partitions: list[tuple] | None = None) -> DataFrame:
-        """Prepares what the table, or the listed partitions of it, will hold."""
-        rows = self.put(f"next_{name}", df)
-        self.tables.append({"name": name, "schema": df.schema.json(), "partitions": partitions})
-        return rows
-
-    def apply(self) -> None:
-        self.store.set_marker(PREPARED, {"prefix": self.prefix, "tables": self.tables})
-        finish_change(self.store)
-
-
-def finish_change(store: Store) -> None:
-    """Puts a prepared change in place, if there is one.  Doing so twice gives the same tables."""
-    prepared = store.marker(PREPARED)
-    if prepared is None:
-        return
-    for table in prepared["tables"]:
-        schema = T.StructType.fromJson(json.loads(table["schema"]))
-        rows = store.spark.read.schema(schema).parquet(store.path(f"{prepared['prefix']}/next_{table['name']}"))
-        if table["partitions"] is None:
-            store.overwrite(table["name"], rows)
-        else:
-            store.replace_partitions(table["name"], rows, [tuple(p) for p in table["partitions"]])
-    store.clear_marker(PREPARED)
-    store.delete(prepared["prefix"])
-
-
-def _game_ids(spark: SparkSession, batch: dict[str, DataFrame]) -> DataFrame:
-    parts = [spark.createDataFrame([], "game_id STRING")]
-    if "game_list" in batch:
-        parts.append(batch["game_list"].select(F.col("GAME_ID").alias("game_id")))
-    for kind in ("player_box", "team_box"):
-        if kind in batch:
-            parts.append(batch[kind].select("game_id"))
-    return reduce(DataFrame.unionByName, parts).distinct()
-
-
-def _games_of_teams(received: dict[str, DataFrame], team_ids: DataFrame) -> DataFrame:
-    ids = team_ids.select(F.col("team_id").alias("TEAM_ID"))
-    return reduce(DataFrame.unionByName, [
-        received["game_list"].join(ids, "TEAM_ID", "left_semi").select(F.col("GAME_ID").alias("game_id")),
-        received["player_box"].join(ids, "TEAM_ID", "left_semi").select("game_id"),
-        received["team_box"].join(ids, "TEAM_ID", "left_semi").select("game_id"),
-    ]).distinct()
-
-
-def _partition_order(values: tuple) -> tuple:
-    return tuple((v is None, v) for v in values)
-
-
-def _partitions_of(loaded: DataFrame) -> list[tuple]:
-    """The distinct (season, period) partitions of loaded games: one row per
-    touched partition, a few per merge however large the tables."""
-    rows = loaded.select("season", "period").distinct().collect()
-    return sorted({tuple(r) for r in rows}, key=_partition_order)
-
-
-def _in_partitions(partitions: list[tuple]):
-    """Rows of the listed (season, period) partitions, as a filter the scan prunes by."""
-    by_season: dict = {}
-    for season_value, period in partitions:
-        by_season.setdefault(season_value, []).append(period)
-    def in_periods(periods):
-        term = F.col("period").isin([p for p in periods if p is not None])
-        return term | F.col("period").isNull() if None in periods else term
-
-    terms = [
-        (F.col("season").isNull() if s is None else F.col("season") == F.lit(s)) & in_periods(periods)
-        for s, periods in by_season.items()
-    ]
-    return reduce(lambda a, b: a | b, terms, F.lit(False))
-
-
-def merge_batch(spark: SparkSession, store: Store, batch: dict[str, DataFrame]) -> None:
-    """Merge one batch of feed rows into the store."""
-    season.create_schema(store)
-    store.create_tables([season.DECISIONS] + [f"received_{k}" for k in LOAD_FEEDS])
-    with Change(store) as change:
-        _prepare_merge(spark, store, batch, change)
-        change.apply()
+def touched_blocks(store: Store, batch: dict[str, DataFrame]) -> list[str]:
+    """Blocks with games of the batch, or with games of teams that the batch lists for the first time."""
+    rows = [batch[kind].select(F.col("GAME_ID").alias("game_id")) for kind in GAME_FEEDS if kind in batch]
+    if "team_list" in batch:
+        known = store.read("teams").select(F.col("team_id").alias("id"))
+        new = batch["team_list"].join(known, "id", "left_anti").select(F.col("id").alias("TEAM_ID")).distinct()
+        if not new.isEmpty():
+            rows += [received(store, kind).join(new, "TEAM_ID", "left_semi").select(F.col("GAME_ID").alias("game_id"))
+                     for kind in GAME_FEEDS]
+    return store.blocks("games", reduce(DataFrame.unionByName, rows)) if rows else []
 
 
-def _prepare_merge(spark: SparkSession, store: Store, batch: dict[str, DataFrame], change: Change) -> None:
-    # Land the rows (one per delivery; repeats of stored deliveries are skipped).
+def merge_batch(spark: SparkSession, store: Store, batch: dict[str, DataFrame]) -> list[str]:
+    """Merges a batch of feed rows into the store; returns the blocks of games that were derived again."""
+    season.create_schema(store)
+    store.create_tables([TOTALS, *(f"received_{kind}" for kind in LOAD_FEEDS)])
+    blocks = sorted({*(store.marker(PENDING) or []), *touched_blocks(store, batch)})
+    store.set_marker(PENDING, blocks)
     for kind, rows in batch.items():
-        store.insert_if_absent(f"received_{kind}", rows.dropDuplicates(["feed_seq"]), report=False, seq_range=True)
-    received = {kind: store.read(f"received_{kind}") for kind in LOAD_FEEDS}
-
-    # Teams: insert new ids; games that mention a new id are decided again too.
-    new_teams = change.put("new_teams", ingest.load_teams(received["team_list"]).join(
-        store.read("teams").select("team_id"), "team_id", "left_anti"))
-    teams = change.table("teams", store.read("teams").unionByName(new_teams))
-
-    # Roster players and the quarantine are re-derived over every roster row received.
-    checked = change.put("roster_checks", ingest.roster_checks(received["rosters"], teams))
-    change.table("rejected_roster_rows", ingest.rejected_roster_rows(checked))
-    roster_players = ingest.load_rosters(checked)
-
-    touched_ids = _game_ids(spark, batch)
-    if not new_teams.isEmpty():
-        touched_ids = touched_ids.unionByName(_games_of_teams(received, new_teams))
-    touched = change.put("touched", touched_ids.distinct())
-    # The received rows of the touched games, read from the full feeds once.
-    touched_box = change.put("touched_player_box", received["player_box"].join(touched, "game_id", "left_semi"))
-    touched_team_box = change.put("touched_team_box", received["team_box"].join(touched, "game_id", "left_semi"))
-    old = season.decisions(store).join(touched, "game_id", "left_semi")
-    old = change.put("old_decisions", old)
-    old_parts = _partitions_of(ingest.loaded_game_ids(old, store.period_format))
-    old_pairs = change.put("old_pairs", store.read_stored("player_game_stats").where(_in_partitions(old_parts))
-                          .join(touched, "game_id", "left_semi").select("player_id", "season"))
-    new = change.put("new_decisions", ingest.decide_games(
-        received["game_list"].join(touched.withColumnRenamed("game_id", "GAME_ID"), "GAME_ID", "left_semi"),
-        touched_box,
-        touched_team_box,
-        teams,
-    ))
-    # The touched games' decisions, for the partitions they were or are now stored in.
-    new_stored = season.with_period(new, store.period_format)
-    dec_parts = sorted(set(_partitions_of(season.with_period(old, store.period_format)))
-                       | set(_partitions_of(new_stored)), key=_partition_order)
-    kept_decisions = season.stored_decisions(store).where(_in_partitions(dec_parts)).join(
-        touched, "game_id", "left_anti")
-    decided = change.table(
-        season.DECISIONS, kept_decisions.unionByName(new_stored.select(*kept_decisions.columns)), dec_parts)
-    change.table("game_outcomes", season.outcome_rows(decided), dec_parts)
-
-    # Replace the touched games' rows, rewriting only the partitions (season and
-    # period) they were or are now stored in.
-    fmt = store.period_format
-    loaded = ingest.loaded_game_ids(new, fmt)
-    fresh = {
-        "games": ingest.pair_games(new, fmt),
-        "player_game_stats": ingest.load_player_stats(touched_box, loaded),
-        "team_game_stats": ingest.load_team_stats(touched_team_box, loaded),
-    }
-    partitions = sorted(set(old_parts) | set(_partitions_of(loaded)), key=_partition_order)
-    # Pairs stay listed until :func:`forget_changes`, so a repeated merge cannot lose any.
-    store.create_table(CHANGED_PAIRS)
-    changed = (store.read(CHANGED_PAIRS, schema=CHANGED_PAIRS_SCHEMA).unionByName(old_pairs)
-               .unionByName(fresh["player_game_stats"].select("player_id", "season")).distinct())
-    change.table(CHANGED_PAIRS, changed)
-    for table in GAME_TABLES:
-        cols = store.stored_columns(table)
-        kept = store.read_stored(table).where(_in_partitions(partitions)).join(touched, "game_id", "left_anti")
-        change.table(table, kept.select(*cols).unionByName(fresh[table].select(*cols)), partitions)
-
-    # Stub players follow the loaded games; roster players always win over stubs.
-    # Only ids with box rows in the touched games can gain, change or lose a
-    # stub, so only their rows are aggregated again; other stubs are kept.
-    affected = change.put("affected_players", touched_box.select(F.col("PLAYER_ID").alias("player_id")).distinct())
-    before = season.decisions(store)
-    all_decided = before.join(touched, "game_id", "left_anti").unionByName(new.select(*before.columns))
-    fresh_stubs = ingest.backfill_players(
-        received["player_box"].join(affected.withColumnRenamed("player_id", "PLAYER_ID"), "PLAYER_ID", "left_semi"),
-        ingest.loaded_game_ids(all_decided), roster_players)
-    kept_stubs = (store.read("players")
-                  .join(roster_players.select("player_id"), "player_id", "left_anti")
-                  .join(affected, "player_id", "left_anti"))
-    change.table("players", roster_players.unionByName(kept_stubs).unionByName(fresh_stubs))
-
-
-def forget_changes(spark: SparkSession, store: Store) -> None:
-    """Empties the list of changed players and seasons, once everything derived from it is up to date."""
-    store.overwrite(CHANGED_PAIRS, spark.createDataFrame([], CHANGED_PAIRS_SCHEMA))
+        have = received(store, kind, blocks if kind in GAME_FEEDS else None).select("feed_seq")
+        store.append(f"received_{kind}", rows.dropDuplicates(["feed_seq"]).join(have, "feed_seq", "left_anti").select(*rows.columns))
+    derive(store, blocks)
+    store.clear_marker(PENDING)
+    return blocks
+
+
+def derive(store: Store, blocks: list[str]) -> None:
+    """Every table from the rows received, as far as the listed blocks of games matter."""
+    store.insert_if_absent("teams", ingest.load_teams(received(store, "team_list")))
+    teams = store.read("teams")
+    game_list, player_box, team_box = (received(store, kind, blocks) for kind in GAME_FEEDS)
+    store.replace_blocks(season.DECISIONS, ingest.decide_games(game_list, player_box, team_box, teams), blocks)
+    decided = store.read(season.DECISIONS, blocks=blocks)
+    loaded = ingest.loaded_game_ids(decided)
+    store.replace_blocks("games", ingest.pair_games(decided), blocks)
+    store.replace_blocks("player_game_stats", ingest.load_player_stats(player_box, loaded), blocks)
+    store.replace_blocks("team_game_stats", ingest.load_team_stats(team_box, loaded), blocks)
+    store.replace_blocks(TOTALS, block_totals(store, ingest.kept_player_box_rows(player_box, loaded)), blocks)
+
+    checked = ingest.roster_checks(received(store, "rosters"), teams)
+    store.overwrite("rejected_roster_rows", ingest.rejected_roster_rows(checked))
+    listed = ingest.load_rosters(checked)
+    store.overwrite("players", listed.unionByName(unlisted_players(store.read(TOTALS), listed)))
+    # Only the seasons that games of these blocks are listed under can change.
+    seasons = store.blocks(AVERAGES, game_list)
+    of_season = store.block_of(F.col("season")).isin(seasons)
+    store.replace_blocks(AVERAGES, season_averages(store.read(TOTALS).where(of_season)), seasons)
+
+
+def block_totals(store: Store, lines: DataFrame) -> DataFrame:
+    """One row per block, player and season: the player's first line, and games and sums over the block's lines."""
+    def total(stat: str):
+        return F.sum(zero_fill_int(F.col(stat)).cast("bigint"))
+
+    first = F.min_by(F.struct("feed_seq", "PLAYER_NAME", "TEAM_ID"), "feed_seq").alias("first")
+    return lines.groupBy(store.block_of(F.col("game_id")).alias("of"), F.col("PLAYER_ID").alias("player_id"), "season").agg(
+        F.min("game_id").alias("game_id"), first, F.count(F.lit(1)).alias("games"),
+        total("PTS").alias("points"), total("REB").alias("rebounds"), total("AST").alias("assists"),
+    ).select("game_id", "player_id", "season", F.col("first.feed_seq").alias("first_seq"), F.col("first.PLAYER_NAME").alias("player_name"),
+             F.col("first.TEAM_ID").alias("team_id"), "games", "points", "rebounds", "assists")
+
+
+def unlisted_players(totals: DataFrame, listed: DataFrame) -> DataFrame:
+    """Players of loaded games who are on no roster, with the name and team of their first line."""
+    first = totals.groupBy("player_id").agg(F.min_by(F.struct("player_name", "team_id"), "first_seq").alias("first"))
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS["players"].fields[3:]]
+    return first.join(listed, "player_id", "left_anti").select("player_id", "first.player_name", "first.team_id", *empty)
+
+
+def season_averages(totals: DataFrame) -> DataFrame:
+    """``player_season_averages`` rows from totals per block."""
+    sums = totals.groupBy("player_id", "season").agg(*[F.sum(c).alias(c) for c in ("games", "points", "rebounds", "assists")])
+    return sums.select(
+        F.xxhash64("player_id", "season").alias("season_id"), "player_id", "season", F.col("games").cast("int").alias("games_played"),
+        *[round_ratio_decimal(F.col(c), F.col("games"), 4, 12).alias(f"avg_{c}") for c in ("points", "rebounds", "assists")])
 
 
 def batch_dates(feeds: dict[str, DataFrame]) -> list:
@@ -252,28 +141,6 @@ def day_groups(days: list, merges: int | None) -> list[tuple]:
     return [(days[i], days[min(i + size, len(days)) - 1]) for i in range(0, len(days), size)]
 
 
-def refresh_season_averages(spark: SparkSession, store: Store) -> DataFrame:
-    """Upsert season averages of the (player, season) pairs changed since the last :func:`forget_changes`."""
-    finish_change(store)
-    store.create_table("player_season_averages")
-    store.create_table(CHANGED_PAIRS)
-    changed = store.read(CHANGED_PAIRS, schema=CHANGED_PAIRS_SCHEMA)
-    # A pair's average needs all its season's games; other seasons are pruned.
-    seasons = [r[0] for r in changed.select("season").distinct().collect()]
-    in_seasons = F.col("season").isin([v for v in seasons if v is not None])
-    if None in seasons:
-        in_seasons = in_seasons | F.col("season").isNull()
-    stats = store.read_stored("player_game_stats").where(in_seasons).join(changed, ["player_id", "season"], "left_semi")
-    games = store.read("games").where(in_seasons)
-    joined = analytics.star_join(stats.drop("season"), store.read("players"), games)
-    fresh = analytics.season_averages_rollup(joined)
-    kept = store.read("player_season_averages").join(changed, ["player_id", "season"], "left_anti")
-    with Change(store) as change:
-        change.table("player_season_averages", kept.unionByName(fresh))
-        change.apply()
-    return store.read("player_season_averages")
-
-
 def replay_feeds(spark: SparkSession, store: Store, feeds: dict[str, DataFrame], merges: int | None = None,
                  after_merge=None) -> DataFrame:
     """Merge the feeds day by day (grouped into at most ``merges`` merges); returns the outcomes."""
@@ -281,44 +148,40 @@ def replay_feeds(spark: SparkSession, store: Store, feeds: dict[str, DataFrame],
         merge_batch(spark, store, day_batch(feeds, first, last))
         if after_merge is not None:
             after_merge(store)
-            forget_changes(spark, store)
-    return store.read("game_outcomes")
+    return season.game_outcomes(store)
 
 
 def merge_new_rows(spark: SparkSession, store: Store, feeds: dict[str, DataFrame]) -> DataFrame:
-    """Merge the feed rows that the store has not received yet; returns what changed per table.
+    """Merges the feed rows that the store has not received yet; returns what changed per table.
 
     One row for each table: the keys ``inserted``, ``updated`` (another value changed), ``deleted`` and ``unchanged``.
+    A merge that finishes a stopped one reports what changed since the stop.
     """
     season.create_schema(store)
-    store.create_tables([f"received_{k}" for k in LOAD_FEEDS])
-    finish_change(store)
+    store.create_tables([f"received_{kind}" for kind in LOAD_FEEDS])
+    new = {kind: rows.join(received(store, kind).select("feed_seq"), "feed_seq", "left_anti").select(*rows.columns)
+           for kind, rows in feeds.items()}
+    blocks = sorted({*(store.marker(PENDING) or []), *touched_blocks(store, new)})
+    # Other blocks cannot change, so only these are kept for comparison.
+    parts = {name: blocks if name in GAME_TABLES else None for name in COMPARED_TABLES}
     before = f"_before/{uuid.uuid4().hex}"
-    for name in COMPARED_TABLES:
-        store.read(name).write.parquet(store.path(f"{before}/{name}"))
-    merge_batch(spark, store, {
-        kind: rows.join(store.read(f"received_{kind}").select("feed_seq"), "feed_seq", "left_anti").select(*rows.columns)
-        for kind, rows in feeds.items()})
-    counts = reduce(DataFrame.unionByName, [
-        _changes(name, spark.read.schema(TABLE_SCHEMAS[name]).parquet(store.path(f"{before}/{name}")), store.read(name))
-        for name in COMPARED_TABLES])
-    store.overwrite("merge_report", counts)
+    for name, part in parts.items():
+        store.read(name, blocks=part).write.parquet(store.path(f"{before}/{name}"))
+    merge_batch(spark, store, new)
+    found = []
+    for name, part in parts.items():
+        old = spark.read.schema(TABLE_SCHEMAS[name]).parquet(store.path(f"{before}/{name}"))
+        inserted, updated, deleted = _changes(TABLE_KEYS[name], old, store.read(name, blocks=part))
+        found.append((name, inserted, updated, deleted, store.row_count(name) - inserted - updated))
     store.delete(before)
-    return store.read("merge_report", schema=counts.schema)
+    return spark.createDataFrame(found, "table_name STRING, inserted BIGINT, updated BIGINT, deleted BIGINT, unchanged BIGINT")
 
 
-def _changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
-    keys = TABLE_KEYS[name]
+def _changes(keys, old: DataFrame, new: DataFrame) -> tuple:
+    """How many keys are only in the new rows, in both with other values, and only in the old rows."""
     values = F.struct(*[c for c in new.columns if c not in keys])
     old, new = (df.select(*keys, values.alias(side)) for df, side in ((old, "old"), (new, "new")))
     same = F.col("old").eqNullSafe(F.col("new"))
-    return old.join(new, list(keys), "full").agg(
-        F.count_if(F.col("old").isNull()).alias("inserted"),
-        F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~same).alias("updated"),
-        F.count_if(F.col("new").isNull()).alias("deleted"), F.count_if(same).alias("unchanged"),
-    ).select(F.lit(name).alias("table_name"), "*")
-
-
-def table_sizes(spark: SparkSession, store: Store) -> DataFrame:
-    rows = [(name, store.row_count(name)) for name in CORE_TABLES]
-    return spark.createDataFrame(rows, "table_name STRING, rows BIGINT")
+    return tuple(old.join(new, list(keys), "full").agg(
+        F.count_if(F.col("old").isNull()), F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~same),
+        F.count_if(F.col("new").isNull())).first())

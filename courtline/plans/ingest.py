@@ -20,9 +20,6 @@ from courtline.operators.selection import count_distinct_seq, first_by_seq
 # Statuses a game can get.
 LOADED, SKIPPED, ERROR = "loaded", "skipped", "error"
 
-# Storage period of game-grain rows (a month unless the store says otherwise).
-MONTH = "yyyy-MM"
-
 # A home row's MATCHUP reads 'HOME vs. AWAY'; the dot matches any character.
 HOME_PATTERN = "vs."
 AWAY_MARK = "@"
@@ -161,22 +158,15 @@ def game_outcomes(decisions: DataFrame) -> DataFrame:
     return decisions.select("game_id", "status", "reason")
 
 
-def storage_period(game_date: Column, period_format: str = MONTH) -> Column:
-    return F.date_format(game_date, period_format)
-
-
-def pair_games(decisions: DataFrame, period_format: str = MONTH) -> DataFrame:
+def pair_games(decisions: DataFrame) -> DataFrame:
     """The games table rows: loaded games, home and away side folded into one row."""
     return decisions.where(F.col("status") == LOADED).select(
-        "game_id", "game_date", "season", "home_team_id", "away_team_id", "home_score", "away_score",
-        storage_period(F.col("game_date"), period_format).alias("period"),
-    )
+        "game_id", "game_date", "season", "home_team_id", "away_team_id", "home_score", "away_score")
 
 
-def loaded_game_ids(decisions: DataFrame, period_format: str = MONTH) -> DataFrame:
-    """Loaded games with their season and period (the storage partition of their rows)."""
-    return decisions.where(F.col("status") == LOADED).select(
-        "game_id", "season", storage_period(F.col("game_date"), period_format).alias("period"))
+def loaded_game_ids(decisions: DataFrame) -> DataFrame:
+    """Loaded games with their season."""
+    return decisions.where(F.col("status") == LOADED).select("game_id", "season")
 
 
 # --- box scores ---------------------------------------------------------------
@@ -192,8 +182,7 @@ def _stat_id(game_id: Column, member: Column) -> Column:
 
 
 def _first_per_game_member(rows: DataFrame, member: str, loaded: DataFrame) -> DataFrame:
-    """Per (game, member) of loaded games, the lowest ``feed_seq`` row with the
-    game's storage partition.
+    """Per (game, member) of loaded games, the lowest ``feed_seq`` row with the game's season.
 
     The pick is a partial aggregate on (game, member), combined map-side, so
     repeated or copied deliveries of a row never gather in one task; the join
@@ -201,7 +190,7 @@ def _first_per_game_member(rows: DataFrame, member: str, loaded: DataFrame) -> D
     """
     cols = [c for c in rows.columns if c not in ("game_id", member, "feed_seq", "fetched_at")]
     first = first_by_seq(rows, ["game_id", member], cols)
-    return first.join(loaded.select("game_id", "season", "period"), "game_id")
+    return first.join(loaded, "game_id")
 
 
 def _numbered(first: DataFrame, member: str) -> DataFrame:
@@ -209,8 +198,8 @@ def _numbered(first: DataFrame, member: str) -> DataFrame:
 
 
 def played_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Box rows of loaded games for players who played (MIN not NULL), with the game's partition."""
-    return player_box.where(F.col("MIN").isNotNull()).join(loaded.select("game_id", "season", "period"), "game_id")
+    """Box rows of loaded games for players who played (MIN not NULL), with the game's season."""
+    return player_box.where(F.col("MIN").isNotNull()).join(loaded, "game_id")
 
 
 def kept_player_box_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -219,10 +208,7 @@ def kept_player_box_rows(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def load_player_stats(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
-    """player_game_stats rows: one per (game, player), minutes parsed, stats zero-filled.
-
-    The game's season and period ride along as the storage partition.
-    """
+    """player_game_stats rows: one per (game, player), minutes parsed, stats zero-filled."""
     kept = _numbered(kept_player_box_rows(player_box, loaded), "PLAYER_ID")
     return kept.select(
         "stat_id",
@@ -236,8 +222,6 @@ def load_player_stats(player_box: DataFrame, loaded: DataFrame) -> DataFrame:
         zero_fill_int(F.col("BLK")).alias("blocks"),
         zero_fill_int(F.col("TO")).alias("turnovers"),
         zero_fill_int(F.col("PLUS_MINUS")).alias("plus_minus"),
-        "season",
-        "period",
     )
 
 
@@ -254,8 +238,6 @@ def load_team_stats(team_box: DataFrame, loaded: DataFrame) -> DataFrame:
         F.col("TO").alias("turnovers"),
         nan_to_null(F.col("FG_PCT")).try_cast("decimal(5,3)").alias("field_goal_pct"),
         nan_to_null(F.col("FG3_PCT")).try_cast("decimal(5,3)").alias("three_point_pct"),
-        "season",
-        "period",
     )
 
 

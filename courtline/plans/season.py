@@ -16,16 +16,12 @@ from pyspark.sql import functions as F
 
 from courtline.plans import ingest
 from courtline.plans.quality import check_constraints
-from courtline.schemas import CORE_TABLES, LOAD_FEEDS, TABLE_SCHEMAS, struct_type
+from courtline.schemas import CORE_TABLES, LOAD_FEEDS, TABLE_SCHEMAS
 from courtline.sources.feeds import feed_path, read_feeds
-from courtline.sources.store import Store, path_fingerprint, period_granularity, store_for_feeds
+from courtline.sources.store import Store, block_digits, path_fingerprint, store_for_feeds
 
 DECISIONS = "game_decisions"
-DECISIONS_SCHEMA = struct_type(
-    "game_id STRING, status STRING, reason STRING, game_date DATE, season STRING, "
-    "league_id STRING, home_team_id BIGINT, away_team_id BIGINT, home_score INT, away_score INT"
-)
-BOOKKEEPING = ("game_outcomes", "rejected_roster_rows", "load_audit")
+BOOKKEEPING = (DECISIONS, "rejected_roster_rows", "load_audit")
 
 
 def create_schema(store: Store) -> list[str]:
@@ -34,22 +30,12 @@ def create_schema(store: Store) -> list[str]:
 
 
 def decisions(store: Store) -> DataFrame:
-    return store.read(DECISIONS, schema=DECISIONS_SCHEMA)
+    return store.read(DECISIONS)
 
 
-def stored_decisions(store: Store) -> DataFrame:
-    """Decisions with their storage partition (season and period)."""
-    return store.read_stored(DECISIONS, schema=DECISIONS_SCHEMA)
-
-
-def with_period(decided: DataFrame, period_format: str) -> DataFrame:
-    """Decisions with the storage period of their game date."""
-    return decided.withColumn("period", ingest.storage_period(F.col("game_date"), period_format))
-
-
-def outcome_rows(stored: DataFrame) -> DataFrame:
-    """game_outcomes rows (with the storage partition) from stored decisions."""
-    return stored.select("game_id", "status", "reason", "season", "period")
+def game_outcomes(store: Store) -> DataFrame:
+    """The load's outcome for every game found: ``game_id, status, reason``."""
+    return ingest.game_outcomes(decisions(store))
 
 
 def league_season(feeds: dict[str, DataFrame], season: str, league_id: str) -> dict[str, DataFrame]:
@@ -87,13 +73,12 @@ def season_load(spark: SparkSession, feeds: dict[str, DataFrame], store: Store)
     inserted["players"] = store.insert_if_absent("players", roster_players)
 
     # One decision per game, materialised so every later step reads it, not its lineage.
-    store.overwrite(DECISIONS, with_period(ingest.decide_games(
-        feeds["game_list"], feeds["player_box"], feeds["team_box"], teams), store.period_format))
+    store.overwrite(DECISIONS, ingest.decide_games(
+        feeds["game_list"], feeds["player_box"], feeds["team_box"], teams))
     decided = decisions(store)
-    store.overwrite("game_outcomes", outcome_rows(stored_decisions(store)))
-    loaded = ingest.loaded_game_ids(decided, store.period_format)
+    loaded = ingest.loaded_game_ids(decided)
 
-    inserted["games"] = store.insert_if_absent("games", ingest.pair_games(decided, store.period_format))
+    inserted["games"] = store.insert_if_absent("games", ingest.pair_games(decided))
     stubs = ingest.backfill_players(feeds["player_box"], loaded, roster_players)
     inserted["players"] += store.insert_if_absent("players", stubs)
     inserted["player_game_stats"] = store.insert_if_absent(
@@ -133,8 +118,8 @@ def stored_tables(store: Store, names=CORE_TABLES) -> dict[str, DataFrame]:
 
 LOADED_MARKER = "season_loaded"
 # Bumped whenever the stored layout changes, so an older store is never reused;
-# the storage period is part of the layout.
-STORE_LAYOUT = "layout5"
+# the size of its blocks is part of the layout.
+STORE_LAYOUT = "layout6"
 BUILD_AUDIT = "build_audit"
 
 
@@ -149,7 +134,7 @@ def feed_store(spark: SparkSession, feed_dir: str) -> Store:
 
     fp = hashlib.sha1(json.dumps(_fingerprint(spark, feed_dir), sort_keys=True).encode()).hexdigest()[:12]
     base = store_for_feeds(spark, feed_dir)
-    return Store(spark, f"{base.root}/{STORE_LAYOUT}-{period_granularity(spark)}-{fp}")
+    return Store(spark, f"{base.root}/{STORE_LAYOUT}-{block_digits(spark)}-{fp}")
 
 
 def finish_load(spark: SparkSession, feed_dir: str, store: Store) -> DataFrame:

@@ -90,8 +90,11 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         "season_id BIGINT, player_id BIGINT, season STRING, games_played INT, "
         "avg_points DECIMAL(12,4), avg_rebounds DECIMAL(12,4), avg_assists DECIMAL(12,4)"
     ),
-    # Load bookkeeping: one outcome per game found, the roster quarantine and the audit.
-    "game_outcomes": struct_type("game_id STRING, status STRING, reason STRING"),
+    # Load bookkeeping: one decision per game found, the roster quarantine and the audit.
+    "game_decisions": struct_type(
+        "game_id STRING, status STRING, reason STRING, game_date DATE, season STRING, "
+        "league_id STRING, home_team_id BIGINT, away_team_id BIGINT, home_score INT, away_score INT"
+    ),
     "rejected_roster_rows": struct_type("feed_seq BIGINT, player_id BIGINT, reason STRING"),
     "load_audit": struct_type("table_name STRING, status STRING, rows BIGINT"),
     "constraint_violations": struct_type("table_name STRING, rule_name STRING, violations BIGINT"),
@@ -105,31 +108,37 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "player_game_stats": ("game_id", "player_id"),
     "team_game_stats": ("game_id", "team_id"),
     "player_season_averages": ("player_id", "season"),
-    "game_outcomes": ("game_id",),
     "rejected_roster_rows": ("feed_seq",),
 }
 
+TABLE_SCHEMAS["player_block_totals"] = struct_type(
+    "game_id STRING, player_id BIGINT, season STRING, first_seq BIGINT, player_name STRING, team_id BIGINT, "
+    "games BIGINT, points BIGINT, rebounds BIGINT, assists BIGINT")
+
 # Feed rows received so far, kept by incremental merges (one row per delivery).
 for _kind in LOAD_FEEDS:
     TABLE_SCHEMAS[f"received_{_kind}"] = FEED_SCHEMAS[_kind]
     TABLE_KEYS[f"received_{_kind}"] = ("feed_seq",)
 
-# Game-grain tables are stored partitioned by season and by a storage period
-# of the game date, so a merge that touches a few games rewrites only the
-# periods those games fall in.  The period is a month by default; clusters
-# that merge daily into very large tables set PERIOD_CONF to "day".  Season
-# and period are storage columns of the stat tables (and period of games);
-# reads return the table columns.
-TABLE_PARTITIONS: dict[str, tuple[str, ...]] = {
-    "games": ("season", "period"),
-    "player_game_stats": ("season", "period"),
-    "team_game_stats": ("season", "period"),
-    # One row per game found; games without a home row or date have NULL parts.
-    "game_decisions": ("season", "period"),
-    "game_outcomes": ("season", "period"),
+# Tables stored in blocks of neighbouring ids, with the column that decides a row's block.  Leagues number
+# their games in the order of play, so new rows fall into few blocks of the game tables, and a merge
+# rewrites those alone.  All games whose ids differ in the last digits only share a block.
+TABLE_BLOCKS: dict[str, str] = {
+    "games": "game_id",
+    "player_game_stats": "game_id",
+    "team_game_stats": "game_id",
+    "game_decisions": "game_id",
+    "received_game_list": "game_id",
+    "received_player_box": "game_id",
+    "received_team_box": "game_id",
+    "player_block_totals": "game_id",
+    "player_season_averages": "season",
+    "player_form": "player_id",
+    "player_features": "player_id",
 }
-PERIOD_CONF = "spark.courtline.store.period"
-PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+BLOCK = "block"
+BLOCK_DIGITS_CONF = "spark.courtline.store.blockDigits"
+DEFAULT_BLOCK_DIGITS = 3
 
 # The six tables of the relational model.
 CORE_TABLES = (

@@ -13,11 +13,19 @@ import hashlib
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.schemas import PERIOD_CONF, PERIOD_FORMATS, TABLE_KEYS, TABLE_PARTITIONS, TABLE_SCHEMAS, struct_type
+from courtline.schemas import (
+    BLOCK,
+    BLOCK_DIGITS_CONF,
+    DEFAULT_BLOCK_DIGITS,
+    TABLE_BLOCKS,
+    TABLE_KEYS,
+    TABLE_SCHEMAS,
+    struct_type,
+)
 
 STORE_DIR_CONF = "spark.courtline.store.dir"
 
@@ -47,19 +55,16 @@ def store_for_feeds(spark: SparkSession, feed_dir: str) -> "Store":
     return Store(spark, f"{default_base_dir(spark).rstrip('/')}/courtline/{tag}")
 
 
-def period_granularity(spark: SparkSession) -> str:
-    """Storage period of game-grain tables: "month" unless the session sets "day"."""
-    value = spark.conf.get(PERIOD_CONF, "month")
-    if value not in PERIOD_FORMATS:
-        raise ValueError(f"{PERIOD_CONF} must be one of {sorted(PERIOD_FORMATS)}, not {value!r}")
-    return value
+def block_digits(spark: SparkSession) -> int:
+    """How many last digits the ids of one block may differ in."""
+    return int(spark.conf.get(BLOCK_DIGITS_CONF, str(DEFAULT_BLOCK_DIGITS)))
 
 
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.period_format = PERIOD_FORMATS[period_granularity(spark)]
+        self.block_digits = block_digits(spark)
 
     # -- file system helpers (Hadoop API, so any cluster file system works) --
     def _fs_path(self, path: str):
@@ -127,89 +132,68 @@ class Store:
         names = names or list(TABLE_SCHEMAS)
         return [n for n in names if self.create_table(n)]
 
-    def read(self, name: str, schema=None) -> DataFrame:
-        """The table's rows with its own columns (storage-only partition columns dropped)."""
-        schema = _schema(name, schema)
-        return self.read_stored(name, schema).select(*schema.names)
-
-    def read_stored(self, name: str, schema=None) -> DataFrame:
-        """The rows as stored, including the partition column of partitioned tables."""
-        schema = _schema(name, schema)
-        extra = [T.StructField(p, T.StringType(), True) for p in TABLE_PARTITIONS.get(name, ()) if p not in schema.names]
-        if extra:
-            schema = T.StructType(list(schema.fields) + extra)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+    def block_of(self, key: Column) -> Column:
+        """The block of an id: the id without its last digits, in characters that are safe in a folder name."""
+        text = key.cast("string")
+        head = F.substring(text, F.lit(1), F.greatest(F.length(text) - self.block_digits, F.lit(0)))
+        return F.concat(F.lit("b"), F.regexp_replace(F.coalesce(head, F.lit("")), "[^0-9A-Za-z]", "_"))
 
-    def _writer(self, name: str, df: DataFrame, mode: str):
-        """A writer that lays out partitioned tables by their partition columns.
+    def blocks(self, name: str, rows: DataFrame) -> list[str]:
+        """The blocks of a table that these rows belong to: short names, one for a thousand ids or more."""
+        return sorted(r[0] for r in rows.select(self.block_of(F.col(TABLE_BLOCKS[name]))).distinct().collect())
 
-        The rebalance hint gathers each partition's rows into few tasks (so a
-        partition gets few files) while adaptive execution splits a large
-        partition by whole map outputs, which keeps a game's rows together.
+    def read(self, name: str, schema=None, blocks: list[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some of its blocks, which leaves the other blocks' files unread."""
+        schema = _schema(name, schema)
+        stored = schema
+        if name in TABLE_BLOCKS:
+            stored = T.StructType([*schema.fields, T.StructField(BLOCK, T.StringType(), True)])
+        rows = self.spark.read.schema(stored).parquet(self.path(name))
+        if name in TABLE_BLOCKS:
+            rows = rows.where(F.col(TABLE_BLOCKS[name]).isNotNull())  # others only mark a block as written
+        if blocks is not None:
+            rows = rows.where(F.col(BLOCK).isin(blocks))
+        return rows.select(*schema.names)
+
+    def _writer(self, name: str, df: DataFrame, mode: str, blocks: list[str] = ()):
+        """A writer that lays out block tables by block, each of the listed ones with a row without a key.
+
+        The rebalance hint gathers each block's rows into few tasks (so a block gets few files) while
+        adaptive execution splits a large one.
         """
-        parts = TABLE_PARTITIONS.get(name)
-        if parts:
-            return df.hint("rebalance", *parts).write.mode(mode).partitionBy(*parts)
+        if name in TABLE_BLOCKS:
+            df = df.withColumn(BLOCK, self.block_of(F.col(TABLE_BLOCKS[name])))
+            if blocks:
+                marks = self.spark.createDataFrame([(b,) for b in blocks], f"{BLOCK} string")
+                df = df.unionByName(marks, allowMissingColumns=True)
+            return df.hint("rebalance", BLOCK).write.mode(mode).partitionBy(BLOCK)
         return df.write.mode(mode)
 
-    def stored_columns(self, name: str) -> list[str]:
-        cols = list(TABLE_SCHEMAS[name].names) if name in TABLE_SCHEMAS else []
-        cols += [p for p in TABLE_PARTITIONS.get(name, ()) if p not in cols]
-        return cols
-
     def overwrite(self, name: str, df: DataFrame) -> None:
         self._writer(name, df, "overwrite").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         self._writer(name, df, "append").parquet(self.path(name))
 
+    def replace_blocks(self, name: str, rows: DataFrame, blocks: list[str]) -> None:
+        """Makes the listed blocks hold exactly ``rows``, which must all lie within them; other blocks stay as they are."""
+        writer = self._writer(name, rows, "overwrite", blocks)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+
     def row_count(self, name: str) -> int:
-        return self.read_stored(name).count()
+        return self.read(name).count()
 
-    def insert_if_absent(self, name: str, rows: DataFrame, key=None, report: bool = True,
-                         seq_range: bool = False) -> int | None:
+    def insert_if_absent(self, name: str, rows: DataFrame) -> int:
         """Append the rows whose key is not stored yet; stored rows never change.
 
-        ``rows`` must hold one row per key (and the partition column of a
-        partitioned table).  The anti-join reads the file list fixed when the
-        job is planned, so the append never sees its own output.
-
-        ``seq_range`` is for a single increasing key (arrival order): only
-        stored rows within the new rows' key range are compared, which Parquet
-        statistics prune to the latest files.
-
-        Returns the number of rows inserted (None when ``report`` is False,
-        which saves two counts).
+        ``rows`` must hold one row per key.  The anti-join reads the file list fixed when the
+        job is planned, so the append never sees its own output.  Returns the number of rows inserted.
         """
-        key = list(key or TABLE_KEYS[name])
+        key = list(TABLE_KEYS[name])
         self.create_table(name)
-        before = self.row_count(name) if report else None
-        stored = self.read_stored(name)
-        if seq_range:
-            (k,) = key
-            lo_hi = rows.agg(F.min(k).alias("lo"), F.max(k).alias("hi")).first()
-            stored = stored.where(F.col(k).between(lo_hi["lo"], lo_hi["hi"])) if lo_hi["lo"] is not None \
-                else stored.limit(0)
-        new_rows = rows.join(stored.select(*key), key, "left_anti").select(*self.stored_columns(name))
-        self.append(name, new_rows)
-        return self.row_count(name) - before if report else None
-
-    def replace_partitions(self, name: str, rows: DataFrame, partitions: list[tuple]) -> None:
-        """Make the listed partitions (tuples of partition values) hold exactly ``rows``.
-
-        ``rows`` must be materialised and lie within the listed partitions.
-        Dynamic partition overwrite replaces the partitions present in
-        ``rows``; listed partitions left without rows are removed, since the
-        store wrote them.
-        """
-        parts = TABLE_PARTITIONS[name]
-        self._writer(name, rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
-        present = {tuple(r) for r in rows.select(*parts).distinct().collect()}
-        for values in partitions:
-            if tuple(values) not in present:
-                folder = "/".join(
-                    f"{p}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for p, v in zip(parts, values))
-                self.delete(f"{name}/{folder}")
+        before = self.row_count(name)
+        self.append(name, rows.join(self.read(name).select(*key), key, "left_anti").select(*TABLE_SCHEMAS[name].names))
+        return self.row_count(name) - before
 
     # -- completion markers --
     def marker(self, name: str) -> dict | None:

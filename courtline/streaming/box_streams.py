@@ -9,12 +9,13 @@ leaves no rows behind.  ``foreachBatch`` plus the query's checkpoint make the
 stream restartable: a batch that was being merged when the query stopped is
 merged again on restart, and merging is idempotent, so no row is written
 twice.  After each merge, the maintained views (hot-players board, player
-form, features) are refreshed for the players the merge changed.
+form, features) are refreshed for the players of those games.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline.plans import analytics, features, incremental, profiles
 from courtline.schemas import FEATURES_SCHEMA, FEED_SCHEMAS
@@ -23,7 +24,7 @@ from courtline.sources.store import Store
 STREAM_FEEDS = ("game_list", "player_box", "team_box")
 BOARD = "hot_cold_board"
 FORM = "player_form"
-FEATURES = "features"
+FEATURES = "player_features"
 BOARD_SCHEMA = ("rank INT, player_name STRING, game_date DATE, points INT, rolling_10_avg DOUBLE, "
                 "season_avg DOUBLE, diff_from_season_avg DOUBLE")
 FORM_SCHEMA = ("player_id BIGINT, player_name STRING, season_avg DOUBLE, last_10_avg DOUBLE, diff DOUBLE, "
@@ -44,27 +45,22 @@ def _joined(store: Store) -> DataFrame:
     return analytics.star_join(store.read("player_game_stats"), store.read("players"), store.read("games"))
 
 
-def refresh_views(spark: SparkSession, store: Store) -> None:
-    """Recompute the maintained views after a merge.
+def refresh_views(store: Store, blocks: list[str]) -> None:
+    """Recompute the maintained views after a merge that derived these blocks of games again.
 
     The board is global (its latest date moves), so it is recomputed whole; it
-    keeps only ten rows.  Form rows and feature rows are replaced for the
-    players whose stat rows the merge changed.
+    keeps only ten rows.  Form and feature rows are stored in blocks of players, and only blocks with
+    players of those games are written again.
     """
     joined = _joined(store)
     store.overwrite(BOARD, analytics.hot_cold_players(joined))
 
-    changed = store.read(incremental.CHANGED_PAIRS, schema=incremental.CHANGED_PAIRS_SCHEMA).select("player_id").distinct()
-    store.create_table(FORM)
-    store.create_table(FEATURES)
-    affected = joined.join(changed, "player_id", "left_semi")
-    fresh_form = profiles.player_form_summary(affected, store.read("players"))
-    fresh_feats = features.engineer_features(features.build_player_games(affected))
-    with incremental.Change(store) as change:
-        for name, schema, fresh in ((FORM, FORM_SCHEMA, fresh_form), (FEATURES, FEATURES_SCHEMA, fresh_feats)):
-            kept = store.read(name, schema=schema).join(changed, "player_id", "left_anti")
-            change.table(name, kept.unionByName(fresh.select(*kept.columns)))
-        change.apply()
+    players = incremental.received(store, "player_box", blocks).select(F.col("PLAYER_ID").alias("player_id"))
+    changed = store.blocks(FORM, players)
+    of_block = store.block_of(F.col("player_id")).isin(changed)
+    affected = joined.where(of_block)
+    store.replace_blocks(FORM, profiles.player_form_summary(affected, store.read("players").where(of_block)), changed)
+    store.replace_blocks(FEATURES, features.engineer_features(features.build_player_games(affected)), changed)
 
 
 def run_streams(spark: SparkSession, store: Store, paths: dict[str, str], checkpoint_root: str,
@@ -80,11 +76,9 @@ def run_streams(spark: SparkSession, store: Store, paths: dict[str, str], checkp
         stream = reader.parquet(source_path(spark, paths[kind]))
 
         def merge(batch: DataFrame, batch_id: int, kind=kind) -> None:
-            incremental.merge_batch(spark, store, {kind: batch})
-            refresh_views(spark, store)
+            refresh_views(store, incremental.merge_batch(spark, store, {kind: batch}))
             if on_batch is not None:
                 on_batch(kind, batch_id)
-            incremental.forget_changes(spark, store)
 
         query = (
             stream.writeStream.foreachBatch(merge)

@@ -2,12 +2,10 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from small_tables import rows_of
 from courtline.plans import incremental, season
-from courtline.schemas import TABLE_PARTITIONS
 from courtline.sources.store import Store
 from test_ingest import _small_feeds
 
@@ -23,7 +21,7 @@ def _spread_over_days(spark, feeds):
 
 
 def _snapshot(store):
-    return {t: rows_of(store.read(t)) for t in TABLES} | {"outcomes": rows_of(store.read("game_outcomes"))}
+    return {t: rows_of(store.read(t)) for t in TABLES} | {"outcomes": rows_of(season.game_outcomes(store))}
 
 
 def test_daily_merges_equal_one_load(spark, scratch):
@@ -60,8 +58,7 @@ def test_replay_of_a_real_feed_folder(spark, scratch, data_dir):
     whole = Store(spark, f"{scratch}/w")
     season.season_load(spark, feeds, whole)
     inc = Store(spark, f"{scratch}/i")
-    incremental.replay_feeds(spark, inc, feeds, merges=6,
-                             after_merge=lambda st: incremental.refresh_season_averages(spark, st))
+    incremental.replay_feeds(spark, inc, feeds, merges=6)
     assert _snapshot(inc) == _snapshot(whole)
     from courtline.plans import analytics
     expected = analytics.season_averages_rollup(analytics.star_join(
@@ -120,69 +117,73 @@ def test_stub_players_follow_their_games_across_merges(spark, scratch):
     assert _snapshot(inc) == _snapshot(whole)
 
 
-def test_day_periods_give_the_same_tables(spark, scratch):
+def test_smaller_blocks_give_the_same_tables(spark, scratch):
     import os
 
-    from courtline.schemas import PERIOD_CONF
+    from courtline.schemas import BLOCK_DIGITS_CONF
 
     feeds = _spread_over_days(spark, _small_feeds(spark))
-    spark.conf.set(PERIOD_CONF, "day")
+    spark.conf.set(BLOCK_DIGITS_CONF, "0")
     try:
-        inc = Store(spark, f"{scratch}/days")
+        inc = Store(spark, f"{scratch}/single")
         incremental.replay_feeds(spark, inc, feeds, merges=3)
-        periods = {p for s in os.listdir(inc.path("player_game_stats")) if s.startswith("season=")
-                   for p in os.listdir(os.path.join(inc.path("player_game_stats"), s)) if p.startswith("period=")}
     finally:
-        spark.conf.unset(PERIOD_CONF)
-    assert periods and all(len(p) == len("period=2024-01-02") for p in periods)
-    whole = Store(spark, f"{scratch}/months")
+        spark.conf.unset(BLOCK_DIGITS_CONF)
+    assert {"block=b0000000001", "block=b0000000002"} <= set(os.listdir(inc.path("player_game_stats")))
+    whole = Store(spark, f"{scratch}/whole")
     season.season_load(spark, feeds, whole)
     assert _snapshot(inc) == _snapshot(whole)
 
 
-def test_partition_filter_keeps_null_partitions(spark):
-    rows = [("a", "2023-24", "2024-01"), ("b", "2023-24", "2024-02"), ("c", None, None),
-            ("d", "2024-25", "2024-01"), ("e", "2023-24", None)]
-    df = spark.createDataFrame(rows, "game_id STRING, season STRING, period STRING")
-    picked = df.where(incremental._in_partitions([("2023-24", "2024-01"), (None, None)]))
-    assert sorted(r[0] for r in picked.collect()) == ["a", "c"]
-    assert df.where(incremental._in_partitions([])).count() == 0
-    assert incremental._partitions_of(df.where(F.col("game_id").isin("c", "a"))) == [
-        ("2023-24", "2024-01"), (None, None)]
-
-
-def test_a_merge_stopped_while_writing_is_finished_by_repeating_it(spark, scratch, monkeypatch):
-    """Stops twice at a table's write; the one that is replaced whole is lost by then."""
-    from courtline.plans import analytics
+def test_a_merge_leaves_other_blocks_alone(spark, scratch):
+    import os
 
+    def files(store):
+        root = store.path("player_game_stats")
+        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("block=")}
+
+    feeds = _small_feeds(spark)
+    later = {k: df.where("false") for k, df in feeds.items()}
+    for kind, column in (("game_list", "GAME_ID"), ("player_box", "game_id"), ("team_box", "game_id")):
+        later[kind] = feeds[kind].withColumns({
+            column: F.concat(F.lit("9"), F.substring(column, 2, 9)), "feed_seq": F.col("feed_seq") + 1000})
+    store = Store(spark, f"{scratch}/blocks")
+    incremental.merge_batch(spark, store, feeds)
+    before = files(store)
+    assert incremental.merge_batch(spark, store, later) == ["b9000000"]
+    after = files(store)
+    assert len(before) == 1 and after.items() > before.items()
+
+
+def test_a_merge_stopped_before_any_write_is_finished_by_the_next(spark, scratch, monkeypatch):
+    """Stops before every write in turn; each time the merge is called again with all rows landed so far."""
     feeds = _spread_over_days(spark, _small_feeds(spark))
     days = incremental.batch_dates(feeds)
     store = Store(spark, f"{scratch}/stopped")
-    incremental.merge_batch(spark, store, incremental.day_batch(feeds, days[0], days[2]))
-    rest = incremental.day_batch(feeds, days[3], days[-1])
-    writer = Store._writer
-
-    for table in ("player_game_stats", "players"):
-        def stopping(self, name, df, mode, table=table):
-            if name == table:
-                if name not in TABLE_PARTITIONS:
-                    self.delete(name)
-                raise InterruptedError
-            return writer(self, name, df, mode)
-
-        monkeypatch.setattr(Store, "_writer", stopping)
-        with pytest.raises(InterruptedError):
-            incremental.merge_batch(spark, store, rest)
-    monkeypatch.setattr(Store, "_writer", writer)
-    incremental.merge_batch(spark, store, rest)
-    incremental.refresh_season_averages(spark, store)
-
+    incremental.merge_new_rows(spark, store, incremental.day_batch(feeds, days[0], days[1]))
+    writer, left = Store._writer, 0
+
+    def stopping(self, *args):
+        nonlocal left
+        if not left:
+            raise InterruptedError
+        left -= 1
+        return writer(self, *args)
+
+    monkeypatch.setattr(Store, "_writer", stopping)
+    stops = 0
+    while True:
+        left = stops
+        try:
+            incremental.merge_new_rows(spark, store, feeds)
+            break
+        except InterruptedError:
+            stops += 1
+    assert stops >= 10
     whole = Store(spark, f"{scratch}/whole")
+    monkeypatch.setattr(Store, "_writer", writer)
     season.season_load(spark, feeds, whole)
     assert _snapshot(store) == _snapshot(whole)
-    expected = analytics.season_averages_rollup(analytics.star_join(
-        whole.read("player_game_stats"), whole.read("players"), whole.read("games")))
-    assert rows_of(store.read("player_season_averages")) == rows_of(expected)
 
 
 def test_new_rows_are_merged_once_and_reported(spark, scratch):

@@ -39,7 +39,7 @@ def test_stream_with_restart_equals_whole_load(spark, scratch):
     box_streams.run_streams(spark, store, paths, f"{scratch}/checkpoints", on_batch=crash_once,
                             max_files_per_trigger=1)
 
-    for table in ("players", "games", "player_game_stats", "team_game_stats", "game_outcomes"):
+    for table in ("players", "games", "player_game_stats", "team_game_stats", "game_decisions"):
         assert rows_of(store.read(table)) == rows_of(whole.read(table)), table
     joined = analytics.star_join(whole.read("player_game_stats"), whole.read("players"), whole.read("games"))
     assert rows_of(box_streams.board(store)) == rows_of(analytics.hot_cold_players(joined))
