@@ -24,8 +24,8 @@ from courtline.llm.tables import read_table
 #: Inputs that stand for hashed names on the path and hashed words; units of each direction.
 PATH_INPUTS, WORD_INPUTS, NUMBERS, UNITS = 96, 32, 5, 20
 PAGES, EPOCHS, BATCH = 1200, 12, 40
-#: Pages of similar length that are read side by side.
-SIDE_BY_SIDE = 256
+#: Pages of similar length that are read side by side at most, and their blocks, short pages filled up to the longest.
+SIDE_BY_SIDE, BLOCKS_AT_ONCE = 256, 1 << 15
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -35,6 +35,8 @@ HIDDEN = frozenset("head script style template noscript title svg math iframe ob
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p "
                            "pre section table ul".split())
 ENDS_OWN_KIND = frozenset("li dt dd tr td th option".split())
+#: Elements of a page's head; any other, and any text, begins the body.
+OF_HEAD = frozenset("base head html link meta noscript script style template title".split())
 
 
 class Blocks(HTMLParser):
@@ -61,7 +63,13 @@ class Blocks(HTMLParser):
             self.links -= tag == "a"
         del self.open[place:]
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_from(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in OF_HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -90,15 +98,19 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data) * (self.links > 0)
 
 
 def page_blocks(html: str | None) -> list[tuple[tuple[str, ...], str, float]]:
-    """Blocks in page order.  A page that is cut off keeps the text that it has."""
+    """Blocks in page order.  A page that is cut off keeps its text up to there, without an unfinished tag or comment."""
     parser = Blocks()
     parser.feed(html or "")
+    if re.match("<[a-zA-Z/!?]", parser.rawdata):
+        parser.rawdata = ""
     parser.close()
     parser.end_block()
     return parser.found
@@ -141,7 +153,7 @@ class Reader:
         order = np.where(steps < sizes[:, None], sizes[:, None] - 1 - steps, steps)
         return np.take_along_axis(pages, order[:, :, None], axis=1)
 
-    def _read(self, rows: np.ndarray, direction: str) -> tuple[np.ndarray, list]:
+    def _read(self, rows: np.ndarray, direction: str, learning: bool) -> tuple[np.ndarray, list]:
         fed = rows @ self.weights[f"in{direction}"]
         state = memory = np.zeros((len(rows), UNITS), dtype=np.float32)
         states, trace = [], []
@@ -154,14 +166,15 @@ class Reader:
             seen = np.tanh(memory)
             state = shown * seen
             states.append(state)
-            trace.append((kept, let_in, shown, new, before, seen, previous))
+            if learning:
+                trace.append((kept, let_in, shown, new, before, seen, previous))
         return np.stack(states, axis=1), trace
 
-    def chances(self, pages: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The probability that each block is main text."""
-        ahead, first = self._read(pages, ">")
+    def chances(self, pages: np.ndarray, sizes: np.ndarray, learning: bool = False) -> tuple[np.ndarray, tuple]:
+        """The probability that each block is main text, and for learning how it came about."""
+        ahead, first = self._read(pages, ">", learning)
         turned = self._turn(pages, sizes)
-        back, second = self._read(turned, "<")
+        back, second = self._read(turned, "<", learning)
         both = np.concatenate((ahead, self._turn(back, sizes), np.ones((*ahead.shape[:2], 1), dtype=np.float32)), axis=2)
         return 1 / (1 + np.exp(-(both @ self.weights["out"]))), (both, turned, first, second)
 
@@ -184,7 +197,7 @@ class Reader:
 
     def slopes(self, pages: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """How the log loss of the labels changes with each weight."""
-        chances, (both, turned, first, second) = self.chances(pages, sizes)
+        chances, (both, turned, first, second) = self.chances(pages, sizes, learning=True)
         inside = np.arange(pages.shape[1]) < sizes[:, None]
         error = np.where(inside, chances - labels, 0).astype(np.float32) / inside.sum()
         spread = error[:, :, None] * self.weights["out"][:-1]
@@ -292,13 +305,23 @@ def trained_reader(pages: int = PAGES, epochs: int = EPOCHS, seed: int = 5) -> R
     return reader
 
 
+def side_by_side(sizes: list[int]) -> Iterator[list[int]]:
+    """Places of the pages with blocks, in groups of similar length that fit into memory together."""
+    group: list[int] = []
+    for i in sorted((i for i, n in enumerate(sizes) if n), key=lambda i: sizes[i]):
+        if len(group) == SIDE_BY_SIDE or group and (len(group) + 1) * sizes[i] > BLOCKS_AT_ONCE:
+            yield group
+            group = []
+        group.append(i)
+    if group:
+        yield group
+
+
 def main_texts(pages: list[str | None], reader: Reader) -> list[str]:
     """The main blocks of each page, one a line."""
     blocks = [page_blocks(p) for p in pages]
     out = [""] * len(pages)
-    order = sorted((i for i, b in enumerate(blocks) if b), key=lambda i: len(blocks[i]))
-    for at in range(0, len(order), SIDE_BY_SIDE):
-        group = order[at:at + SIDE_BY_SIDE]
+    for group in side_by_side([len(b) for b in blocks]):
         chances, _ = reader.chances(*padded([inputs_of(blocks[i]) for i in group]))
         for i, row in zip(group, chances):
             out[i] = "\n".join(text for (_, text, _), chance in zip(blocks[i], row) if chance > 0.5)

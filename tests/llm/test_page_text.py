@@ -1,9 +1,10 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from courtline.llm.page_text import MAIN, Reader, extract_text, inputs_of, made_up_page, padded, page_blocks, trained_reader
+from courtline.llm.page_text import MAIN, Reader, extract_text, inputs_of, made_up_page, main_texts, padded, page_blocks, trained_reader
 
 
 def test_blocks_of_broken_markup():
@@ -15,6 +16,26 @@ def test_blocks_of_broken_markup():
     assert page_blocks(None) == page_blocks("") == page_blocks("<!-- no") == []
 
 
+@pytest.mark.parametrize(("html", "texts"), [
+    ("<html><head><title>T</title><p>Article text", ["Article text"]),
+    ("<head><meta charset=utf-8><style>p{}</style>Bare text<p>more", ["Bare text", "more"]),
+    ("<title>T</title><template><p>no</p></template><h1>A</h1>", ["A"]),
+    ("text<!-- hidden comment", ["text"]), ("a<div class='x", ["a"]), ("a</di", ["a"]), ("1 < 2 <3", ["1 < 2 <3"]), ("a &amp", ["a &"]),
+])
+def test_omitted_and_unfinished_markup(html, texts):
+    assert [text for _, text, _ in page_blocks(html)] == texts
+
+
+def test_a_very_long_page_needs_little_memory():
+    pages = ["<p>short one</p>"] * 300 + ["<article>" + "<p>A few words of text.</p>" * 50_000 + "</article>"]
+    reader = trained_reader()
+    tracemalloc.start()
+    texts = main_texts(pages, reader)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(texts) == 301 and texts[-1].count("\n") > 49_000 and peak < 250e6
+
+
 def test_slopes_equal_small_changes_of_the_loss():
     rng, reader = np.random.default_rng(0), Reader()
     reader.weights = {k: w.astype(np.float64) for k, w in reader.weights.items()}
@@ -56,4 +77,5 @@ def test_extracts_the_article(spark):
             "<p>More words follow here.</p></article><footer>&copy; nobody</footer></body></html>")
     rows = [(1, "u", html, 0), (1, "u", html, 0), (2, None, None, 0), (3, "v", "", 0)]
     got = sorted((r.page_id, r.text) for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect())
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert got == [(1, "A title\nFirst words <here>.\nMore words follow here.")] * 2 + [(2, ""), (3, "")]
