@@ -34,7 +34,7 @@ def drop_site_lines(
     """
     name, total = free_name(pages, "common"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site")
     lines = pages.select("doc_id", total, _key("text").alias("page"), F.explode(F.array_distinct(F.transform(
-        F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _line_key))).alias("line"))
+        F.filter(F.split("text", "\n"), lambda x: x.rlike(r"\S")), _line_key))).alias("line"))
     sites = save(pages.select(total, _key("text").alias("page")).distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages")))
     enough = (F.col("shown") >= least_pages) & (F.col("shown") > ratio * F.col("pages"))
     # Copies included, few lines are on enough pages; only those are counted by different pages.

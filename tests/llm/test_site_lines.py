@@ -36,3 +36,9 @@ def test_odd_rows(spark, odd_documents):
     assert cleaned.columns == odd_documents.columns
     assert {r.doc_id for r in cleaned.collect()} == {r.doc_id for r in odd_documents.collect()}
     assert drop_site_lines(odd_documents.limit(0)).count() == 0
+
+
+def test_blank_lines_with_carriage_returns_stay(spark):
+    rows = [(i, "s", f"Menu\r\n\r\nText {i}\r\n \t\r\nend {i}") for i in range(9)]
+    got = {r.doc_id: r.text for r in drop_site_lines(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert got == {i: text.removeprefix("Menu\r\n") for i, _, text in rows}
