@@ -1,14 +1,16 @@
-"""Toxic texts, told from ordinary ones by two Kneser-Ney models of word pairs.
+"""Toxic texts, told from ordinary ones by two Kneser-Ney models.
 
 Each class has its own counts of words and of word pairs, taken from labelled documents.  Both are
 discounted and back off step by step.  Pairs back off to the class's words, weighed by how many
 different words precede them there, so that passages copied between documents count once.  Words back
-off to counts that the classes share, namely in how many documents of the whole corpus a word occurs.
-A word that is rare among the labelled documents is thus about as likely in either class.  One that
-too few of them hold is taken for its first letters, which finds new compounds of a known stem.
+off to counts that the classes share: in how many documents of the whole corpus a word occurs.
 
-A text's evidence is the difference of its two log-likelihoods per word, over the whole text and
-over its worst stretch of ``STRETCH`` words; a logistic curve makes a probability of the two.
+Every word thus has a probability in both classes.  The shared counts have the same weight in both, so a word that no
+labelled document holds is equally likely in either and cancels in the comparison.  The models that tasks
+carry therefore need the labelled documents' words and pairs alone, while the shared counts come from all documents.
+
+A text's evidence is the difference of its two log-likelihoods per word, by words alone and by pairs, each
+over the whole text and over its worst stretches of a few words; a logistic curve makes a probability of these.
 """
 
 from __future__ import annotations
@@ -22,65 +24,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.labelled import held_out, learning_rows
-from courtline.llm.rolling import ALNUM, BASE, blocks, mix, word_beginnings
+from courtline.llm.rolling import ALNUM, BASE, blocks, mix, word_hashes
 from courtline.llm.tables import read_table, save
 
 #: Labelled documents to learn from, at most.  A quarter of them fit the logistic curve, the others the counts.
 LEARNING_ROWS = 16_000
-#: Words are modelled if this many different words precede them in toxic text: a number, and a share of the toxic
-#: documents learnt from.  Passages that toxic documents copy from each other stay out.  Pairs need both their words.
-LEAST_BEFORE, LEAST_SHARE = 5, 0.02
-#: Bytes at the beginning of a word that may stand for it, tried in this order.
-BEGINNINGS = [8, 6, 4]
-#: Documents added to those with a word: words that few documents hold prove less.
-SHARED_MORE = 20
 DISCOUNT = 0.75
-STRETCH = 8
+#: Words of the stretches whose worst is measured.
+STRETCHES = 1, 8
 THRESHOLD = 0.3
+#: Evidence is added up in whole steps of this size, so no sum depends on the order of rows.
+STEP = 2.0 ** -24
+CLASSES = "toxic", "ordinary"
+MEASURES = 2 * (1 + len(STRETCHES))
+
+
+def words_and_before(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words, the word before each (0 for a text's first), and where each text's words begin."""
+    words, begins = word_hashes(texts, ALNUM)
+    before = np.concatenate((words[:1], words[:-1]))
+    before[begins[:-1][np.diff(begins) > 0]] = 0
+    return words, before, begins
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """A hash for each word and the one before it; the first has the last word of the text before."""
-    return mix(np.concatenate((words[:1], words[:-1])) * np.uint64(BASE) + words)
+def pair_keys(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(BASE) + words)
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts by class of every word after every other; a text's first word comes after 0."""
+    """How often every word follows every other in each class."""
     for batch in batches:
         labels = batch["label"].to_numpy()
-        found = []
         for first, group in blocks(batch["text"].to_pylist()):
-            (words, *beginnings), begins = word_beginnings(group, ALNUM, BEGINNINGS)
-            before = np.concatenate((words[:1], words[:-1]))
-            before[begins[:-1][np.diff(begins) > 0]] = 0
-            found.append((words, before, np.repeat(labels[first:first + len(group)] > 0, np.diff(begins)), *beginnings))
-        if not found or not sum(len(f[0]) for f in found):
-            continue
-        words, before, toxic, *beginnings = (np.concatenate([f[k] for f in found]) for k in range(3 + len(BEGINNINGS)))
-        order = np.lexsort((before, words))
-        words, before, toxic = words[order], before[order], toxic[order].astype(np.int64)
-        starts = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]) | (before[1:] != before[:-1]))))
-        yield pa.RecordBatch.from_pydict({
-            "word": words[starts].view(np.int64), "before": before[starts].view(np.int64),
-            "beginnings": pa.array(np.stack([b[order][starts].view(np.int64) for b in beginnings], axis=1).tolist(), pa.list_(pa.int64())),
-            "toxic": np.add.reduceat(toxic, starts), "ordinary": np.add.reduceat(1 - toxic, starts)})
-
-
-def _count_documents(known: np.ndarray):
-    """For every modelled word: the documents of a batch with it."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shown = np.zeros(len(known), dtype=np.int64)
-            for _, group in blocks(batch["text"].to_pylist()):
-                levels, begins = word_beginnings(group, ALNUM, BEGINNINGS)
-                for words in levels:
-                    place, hit = _find(known, words)
-                    owner = np.repeat(np.arange(len(group)), np.diff(begins))[hit]
-                    pairs = np.unique(owner * len(known) + place[hit])
-                    shown += np.bincount(pairs % max(1, len(known)), minlength=len(known))
-            used = np.flatnonzero(shown)
-            yield pa.RecordBatch.from_pydict({"word": known[used].view(np.int64), "shown": shown[used]})
-    return count
+            words, before, begins = words_and_before(group)
+            toxic = np.repeat(labels[first:first + len(group)] > 0, np.diff(begins))
+            order = np.lexsort((before, words))
+            words, before, toxic = words[order], before[order], toxic[order].astype(np.int64)
+            starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(words)), dtype=bool), (words[1:] != words[:-1]) | (before[1:] != before[:-1]))))
+            if len(starts):
+                yield pa.RecordBatch.from_pydict({
+                    "word": words[starts].view(np.int64), "before": before[starts].view(np.int64),
+                    "toxic": np.add.reduceat(toxic, starts), "ordinary": np.add.reduceat(1 - toxic, starts)})
+
+
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a few documents each word occurs."""
+    for batch in batches:
+        for _, group in blocks(batch["text"].to_pylist()):
+            words, begins = word_hashes(group, ALNUM)
+            owner = np.repeat(np.arange(len(group)), np.diff(begins))
+            order = np.lexsort((owner, words))
+            words, owner = words[order], owner[order]
+            once = np.concatenate((np.ones(min(1, len(words)), dtype=bool), (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])))
+            found, shown = np.unique(words[once], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "shown": shown})
+
+
+def corpus_words(documents: DataFrame) -> DataFrame:
+    """``word, shown``: in how many documents each word of the corpus occurs, by the word's hash."""
+    texts = documents.select(F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(_count_documents, "word long, shown long").groupBy("word").agg(F.sum("shown").alias("shown"))
 
 
 def _find(known: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,49 +96,48 @@ def _find(known: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class Model:
-    """By class (toxic, ordinary): probabilities of known words, discounted shares of known pairs, back-off weights."""
+    """Both classes' models; arrays have a row for each class.
+
+    ``chances`` holds the probability of each of ``words``; any other word is as likely in one class as in the other.
+    After one of ``contexts``, ``shares`` of known ``pairs`` come on top of ``weights`` times a word's own probability.
+    """
 
     words: np.ndarray
     chances: np.ndarray
+    contexts: np.ndarray
     weights: np.ndarray
     pairs: np.ndarray
     shares: np.ndarray
     curve: np.ndarray
 
-    def evidence(self, levels: np.ndarray) -> np.ndarray:
-        """For each word, the logarithm of how much likelier it is in toxic than in ordinary text."""
-        words = levels[0]
-        if not len(self.words) or not len(words):
-            return np.zeros(len(words))
+    def evidence(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """For each word, the logarithm of how much likelier it is in toxic text: on its own, and after the word before it."""
         place, known = _find(self.words, words)
-        before = np.concatenate((place[:1], place[:-1]))
-        weights = np.where(np.concatenate(([False], known[:-1])), self.weights[:, before], 1.0)
-        for beginnings in levels[1:]:
-            other, found = _find(self.words, beginnings)
-            place = np.where(known, place, other)
-            known = known | found
-        chances = weights * self.chances[:, place]
+        single = np.where(known, self.chances[:, place], 1) if len(self.words) else np.ones((2, len(words)))
+        place, known = _find(self.contexts, before)
+        double = single * np.where(known, self.weights[:, place], 1) if len(self.contexts) else single
+        place, known = _find(self.pairs, pair_keys(words, before))
         if len(self.pairs):
-            pair, seen = _find(self.pairs, _pairs(words))
-            chances = chances + np.where(seen, self.shares[:, pair], 0.0)
-        return np.where(known, np.log(chances[0] / chances[1]), 0.0)
+            double = double + np.where(known, self.shares[:, place], 0)
+        return np.log(np.stack((single[0] / single[1], double[0] / double[1])))
 
     def measures(self, texts: list[bytes | None]) -> np.ndarray:
-        """Each text's evidence per word: over all of it, and over its worst stretch."""
+        """Each text's evidence per word, by words and by pairs: over all of it, and over its worst stretch."""
         out = []
         for _, group in blocks(texts):
-            levels, begins = word_beginnings(group, ALNUM, BEGINNINGS)
-            sums = np.concatenate(([0.0], np.cumsum(self.evidence(levels))))
-            for a, b in zip(begins[:-1], begins[1:]):
-                if a == b:
-                    out.append((0.0, 0.0))
-                    continue
-                size = min(STRETCH, b - a)
-                out.append(((sums[b] - sums[a]) / (b - a), (sums[a + size:b + 1] - sums[a:b + 1 - size]).max() / size))
-        return np.array(out, dtype=float).reshape(-1, 2)
+            words, before, begins = words_and_before(group)
+            steps = np.rint(self.evidence(words, before) / STEP).astype(np.int64)
+            sums = np.concatenate((np.zeros((2, 1), dtype=np.int64), np.cumsum(steps, axis=1)), axis=1)
+            for a, b in zip(begins[:-1].tolist(), begins[1:].tolist()):
+                found = [] if a < b else [0] * MEASURES
+                for size in (b - a, *(min(n, b - a) for n in STRETCHES)) if a < b else ():
+                    found += ((sums[:, a + size:b + 1] - sums[:, a:b + 1 - size]).max(axis=1) * STEP / size).tolist()
+                out.append(found)
+        return np.array(out, dtype=float).reshape(-1, MEASURES)
 
     def scores(self, measures: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.curve[0] + measures @ self.curve[1:], -30, 30)))
+        total = self.curve[0] + sum(weight * column for weight, column in zip(self.curve[1:], measures.T))
+        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
 def fit_curve(measures: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -150,64 +152,69 @@ def fit_curve(measures: np.ndarray, labels: np.ndarray, penalty: float = 1.0) ->
     return weights
 
 
+def _columns(table: pa.Table, ending: str = "") -> np.ndarray:
+    return np.stack([table[c + ending].to_numpy().astype(float) for c in CLASSES])
+
+
+def _hashes(table: pa.Table, column: str) -> np.ndarray:
+    return table[column].to_numpy().view(np.uint64)
+
+
+def count_model(counts: DataFrame, corpus: DataFrame) -> Model:
+    """The models of ``counts (word, before, toxic, ordinary)``, backed by ``corpus (word, shown)``; their curve is flat."""
+    kinds = [F.count_if(F.col(c) > 0).alias(c) for c in CLASSES]
+    words = counts.groupBy("word").agg(*kinds).join(corpus, "word", "left").na.fill(0).orderBy("word").toArrow()
+    after = counts.groupBy("before").agg(*[F.sum(c).alias(f"{c}_rows") for c in CLASSES], *kinds).orderBy("before").toArrow()
+    pairs = counts.toArrow()
+    shown, distinct = corpus.agg(F.sum("shown"), F.count(F.lit(1))).first()
+
+    key = _hashes(words, "word")
+    order, preceded = np.argsort(key), _columns(words)
+    shared = (words["shown"].to_numpy() + 1) / ((shown or 0) + distinct + 1)
+    rest = DISCOUNT * (preceded > 0).sum() / max(1, preceded.sum())  # what discounting leaves to the shared counts
+    lowered = np.maximum(preceded - DISCOUNT, 0)
+    chances = (1 - rest) * lowered / np.maximum(lowered.sum(axis=1), 1e-9)[:, None] + rest * shared
+
+    context = _hashes(after, "before")
+    by_context, rows = np.argsort(context), _columns(after, "_rows")
+    weights = np.where(rows > 0, DISCOUNT * _columns(after) / np.maximum(rows, 1), 1)[:, by_context]
+    place, _ = _find(context[by_context], _hashes(pairs, "before"))
+    shares = np.maximum(_columns(pairs) - DISCOUNT, 0) / np.maximum(rows[:, by_context][:, place], 1)
+    pair = pair_keys(_hashes(pairs, "word"), _hashes(pairs, "before"))
+    by_pair = np.argsort(pair)
+    return Model(key[order], chances[:, order], context[by_context], weights, pair[by_pair],
+                 shares[:, by_pair].astype(np.float32), np.zeros(1 + MEASURES))
+
+
 def fit(documents: DataFrame, labels: DataFrame, rows: int = LEARNING_ROWS) -> Model:
     """The model learnt from ``labels (doc_id, toxic)``; its size is bounded by ``rows``.
 
-    Without labelled rows every text scores 0.5.
+    Without labelled rows every text scores 0.5.  Repeated documents count each time.
     """
     learning = save(learning_rows(documents, labels, "toxic", rows).select(
         "doc_id", F.col("text").cast("binary").alias("text"), "label", (F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0).alias("curve")))
     counts = save(
-        learning.where("not curve").select("text", "label")
-        .mapInArrow(_count_pairs, "word long, before long, beginnings array<long>, toxic long, ordinary long")
-        .groupBy("word", "before", "beginnings").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    least = max(LEAST_BEFORE, LEAST_SHARE * learning.where("not curve AND label > 0").count())
-    kinds = [F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary")]
-    units = counts.select(F.explode(F.concat(F.array("word"), "beginnings")).alias("word"), "toxic", "ordinary")
-    modelled = units.groupBy("word").agg(*kinds).where(F.col("toxic_kinds") >= least)
-    following = counts.groupBy(F.col("before").alias("word")).agg(
-        *(k.alias(f"{c}_after") for k, c in zip(kinds, ("toxic", "ordinary"))), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    words = modelled.join(following, "word", "left").na.fill(0).toPandas()
-    pairs = (
-        counts.where(F.col("toxic") >= 2).join(modelled.select("word"), "word")
-        .join(modelled.select(F.col("word").alias("before")), "before").toPandas())
-    totals = counts.groupBy("word").agg(*kinds).agg(
-        F.sum("toxic_kinds"), F.sum("ordinary_kinds"), F.count_if(F.col("toxic_kinds") > 0), F.count_if(F.col("ordinary_kinds") > 0)).first()
-    totals = np.array([float(x or 1) for x in totals]).reshape(2, 2)
-
-    key = words["word"].to_numpy(np.int64).view(np.uint64)
-    words, key = words.iloc[np.argsort(key)], np.sort(key)
-    shown = dict(documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(
-        _count_documents(key), "word long, shown long").groupBy("word").agg(F.sum("shown")).collect())
-    shared = np.array([shown.get(int(x), 0) + SHARED_MORE for x in key.view(np.int64)])
-    shared = shared / max(1, shared.sum())
-    by_class = lambda frame, names: frame[names].to_numpy(float).T.reshape(2, -1)
-    chances = (np.maximum(by_class(words, ["toxic_kinds", "ordinary_kinds"]) - DISCOUNT, 0) / totals[0][:, None]
-               + (DISCOUNT * totals[1] / totals[0])[:, None] * shared)
-    counted, after = by_class(words, ["toxic", "ordinary"]), by_class(words, ["toxic_after", "ordinary_after"])
-    weights = np.where(after > 0, DISCOUNT * after / np.maximum(counted, 1), 1.0)
-
-    own = pairs["before"].to_numpy(np.int64).view(np.uint64) * np.uint64(BASE) + pairs["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(mix(own))
-    pairs, pair_key = pairs.iloc[order], mix(own)[order]
-    place, _ = _find(key, pairs["before"].to_numpy(np.int64).view(np.uint64))
-    shares = np.zeros((2, len(pairs)))
-    if len(pairs):
-        shares = np.maximum(by_class(pairs, ["toxic", "ordinary"]) - DISCOUNT, 0) / np.maximum(counted[:, place], 1)
-    model = Model(key, chances, weights, pair_key, shares, np.zeros(3))
+        learning.where("not curve").select("text", "label").mapInArrow(_count_pairs, "word long, before long, toxic long, ordinary long")
+        .groupBy("word", "before").agg(*[F.sum(c).alias(c) for c in CLASSES]))
+    model = count_model(counts, save(corpus_words(documents)))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            whole, worst = model.measures(batch["text"].to_pylist()).T
-            yield pa.RecordBatch.from_pydict({"whole": whole, "worst": worst, "label": batch["label"]})
-    seen = learning.where("curve").select("text", "label").mapInArrow(measure, "whole double, worst double, label double").toPandas()
+            found = shared.value.measures(batch["text"].to_pylist())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "label": batch["label"], "measures": pa.array(found.tolist(), pa.list_(pa.float64()))})
+    seen = learning.where("curve").select("doc_id", "text", "label").mapInArrow(measure, "doc_id long, label double, measures array<double>")
+    seen = seen.orderBy("doc_id").toArrow()
     if len(seen):
-        model.curve = fit_curve(seen[["whole", "worst"]].to_numpy(float), seen["label"].to_numpy(float))
+        model.curve = fit_curve(np.array(seen["measures"].to_pylist()), seen["label"].to_numpy())
     return model
 
 
 def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, score`` of every text, higher for toxic ones.  Null and empty texts hold no evidence."""
+    """``doc_id, score`` of every text, higher for toxic ones.
+
+    A text's score depends on the text alone.  Null and empty texts hold no evidence; repeated rows score alike.
+    """
     model = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
