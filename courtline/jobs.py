@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.plans import analytics, features, incremental, ingest, matchups, model, profiles, saved_sql, season
+from courtline.plans import analytics, features, incremental, ingest, lineups, matchups, model, profiles, ratings, saved_sql, season
 from courtline.plans.approx import approx_active_players as _approx_active_players
 from courtline.plans.approx import approx_games_found as _approx_games_found
 from courtline.schemas import CORE_TABLES, FEATURE_COLUMNS, FEATURES_SCHEMA, LOAD_FEEDS, TABLE_SCHEMAS
@@ -189,7 +189,7 @@ def star_join(spark, feed_dir):
 
 def hot_cold_players(spark, feed_dir):
     s = Season(spark, feed_dir)
-    return analytics.hot_cold_players(s.joined(), stats=s.table("player_game_stats"))
+    return analytics.hot_cold_players(s.joined(), stats=s.table("player_game_stats"), games=s.table("games"))
 
 
 def home_away_splits(spark, feed_dir):
@@ -238,6 +238,47 @@ def player_team_stints(spark, feed_dir):
     return matchups.player_team_stints(Season(spark, feed_dir).team_lines())
 
 
+def roster_team_at_game(spark, feed_dir):
+    """Each stored player line with the team that rosters listed for the player just before the game."""
+    s = Season(spark, feed_dir)
+    return lineups.roster_team_at_game(s.team_lines(), _checked_rosters(s).where("reason IS NULL"))
+
+
+def games_missed(spark, feed_dir):
+    """Every absence of a player and the team's games in it."""
+    s = Season(spark, feed_dir)
+    return lineups.games_missed(s.team_lines(), s.table("games"))
+
+
+def scoring_cube(spark, feed_dir):
+    """Scoring by season, league, venue and player with every subtotal."""
+    s = Season(spark, feed_dir)
+    return lineups.scoring_cube(s.team_lines(), s.feed("team_list"))
+
+
+def teammate_absence_effect(spark, feed_dir):
+    """How each player's scoring changes when a given team-mate does not play."""
+    return lineups.teammate_absence_effect(Season(spark, feed_dir).team_lines())
+
+
+def team_power_ranking(spark, feed_dir):
+    """Teams of each league and season by strength, judged by margins and opponents."""
+    s = Season(spark, feed_dir)
+    return ratings.team_power_ranking(s.table("games"), s.feed("team_list"))
+
+
+def apply_stat_corrections(spark, feed_dir):
+    """The values that the latest deliveries of box scores change in the stored player lines.
+
+    The corrected table is written to a sibling store, so the season load's own stays as loaded.
+    """
+    s = Season(spark, feed_dir)
+    stats, target = s.table("player_game_stats"), Store(spark, f"{s.store.root}-corrected")
+    target.overwrite("player_game_stats", lineups.corrected_stats(
+        stats, s.feed("player_box"), ingest.loaded_game_ids(season.decisions(s.store))))
+    return lineups.changed_stats(stats, target.read("player_game_stats"))
+
+
 def player_list(spark, feed_dir):
     return profiles.player_list(Season(spark, feed_dir).table("players"))
 
@@ -398,7 +439,8 @@ def walk_forward_backtest(spark, feed_dir):
 
 def predict_next_game(spark, feed_dir):
     s = Season(spark, feed_dir)
-    return model.predict_next_game(s.model(), s.joined())
+    to_come = model.next_team_games(s.feed("schedule"), season.decisions(s.store).select("game_id"))
+    return model.predict_next_game(s.model(), model.next_game_features(s.team_lines(), to_come), s.table("players"))
 
 
 METRICS_SCHEMA = "section STRING, name STRING, value DOUBLE"

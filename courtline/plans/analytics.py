@@ -36,10 +36,15 @@ def player_sequences(joined: DataFrame, trail: int = 10, prior: int = 10, stats:
     return sequence_stats(joined, "player_id", list(ORDER), "points", "game_date", trail, prior, stats)
 
 
-def hot_cold_players(joined: DataFrame, n: int = 10, k: int = 10, stats: DataFrame | None = None) -> DataFrame:
-    """Trailing n-game mean against the season mean, for rows on the latest date."""
-    latest = joined.agg(F.max("game_date")).scalar()
-    on_latest = joined.where(F.col("game_date") == latest).select("player_id").distinct()
+def hot_cold_players(joined: DataFrame, n: int = 10, k: int = 10, stats: DataFrame | None = None,
+                     games: DataFrame | None = None) -> DataFrame:
+    """Trailing n-game mean against the season mean, for rows on the latest date.
+
+    The date and who played on it come from ``stats`` and ``games`` if given, so the join is made once.
+    """
+    dated = joined if games is None else stats.select("game_id", "player_id").join(games.select("game_id", "game_date"), "game_id")
+    latest = dated.agg(F.max("game_date")).first()[0]
+    on_latest = dated.where(F.col("game_date") == latest).select("player_id").distinct()
     seq = player_sequences(joined.join(on_latest, "player_id", "left_semi"), trail=n, stats=stats)
     rows = seq.where(F.col("game_date") == latest)
     diff = round_ratio_1(

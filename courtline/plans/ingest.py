@@ -50,13 +50,17 @@ def _flag_team(df: DataFrame, col: str, teams: DataFrame) -> DataFrame:
 # --- rosters -----------------------------------------------------------------
 
 def roster_checks(rosters: DataFrame, teams: DataFrame) -> DataFrame:
-    """Every roster row with ``reason`` naming the first rule it breaks (NULL if valid)."""
-    weight_ok = (F.col("WEIGHT") == "") | F.col("WEIGHT").rlike("^[0-9]+$")
-    birth_ok = (F.col("BIRTH_DATE") == "") | parse_feed_date(F.col("BIRTH_DATE")).isNotNull()
+    """Every roster row with ``reason`` naming the first rule it breaks (NULL if valid).
+
+    A missing weight or birth date is as good as an empty one.
+    """
+    weight, birth = (F.coalesce(F.col(c), F.lit("")) for c in ("WEIGHT", "BIRTH_DATE"))
+    weight_ok = (weight == "") | weight.rlike("^[0-9]+$")
+    birth_ok = (birth == "") | parse_feed_date(birth).isNotNull()
     flagged = _flag_team(rosters, "team_id", teams)
     reason = (
-        F.when(~F.coalesce(weight_ok, F.lit(False)), F.lit("invalid weight"))
-        .when(~F.coalesce(birth_ok, F.lit(False)), F.lit("invalid birth date"))
+        F.when(~weight_ok, F.lit("invalid weight"))
+        .when(~birth_ok, F.lit("invalid birth date"))
         .when(~F.col("_known"), F.lit("unknown team"))
     )
     return flagged.withColumn("reason", reason).drop("_known")

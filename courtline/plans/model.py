@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from courtline.functions.dates import parse_iso_date
+from courtline.operators.windows import sequence_stats
 from courtline.schemas import FEATURE_COLUMNS
 
 TRAIN, TEST = "train", "test"
@@ -319,63 +321,46 @@ def walk_forward_backtest(spark: SparkSession, features: DataFrame) -> DataFrame
 
 # --- the next game ---------------------------------------------------------------
 
-def next_game_features(joined: DataFrame, window: int = 10, min_history: int = 3,
-                       assumed_rest_days: int = 2) -> DataFrame:
-    """Features of each player's next, not yet played game, from all games so far.
+def next_team_games(schedule: DataFrame, found: DataFrame) -> DataFrame:
+    """Each team's next game: ``team_id, game_id, game_date, is_home, opponent_team_id``.
 
-    The next game's venue and date are not known yet, so it is scored both at
-    home and away, with ``assumed_rest_days`` of rest (not a back-to-back).
-    Both aggregates are skew-safe: totals are partial aggregates and the last
-    ``window`` games come from a rank-limited window trimmed map-side.
+    ``schedule`` lists games, postponed ones again; the latest listing of a game counts.  Games among ``found (game_id)``
+    have been played.
     """
-    from pyspark.sql import Window
+    listed = schedule.groupBy(F.col("GAME_ID").alias("game_id")).agg(
+        F.max_by(F.struct(parse_iso_date(F.col("GAME_DATE")).alias("game_date"), "HOME_TEAM_ID", "AWAY_TEAM_ID"), "feed_seq").alias("g"))
+    to_come = listed.join(found, "game_id", "left_anti").where("g.game_date is not null")
 
-    totals = joined.groupBy("player_id").agg(
-        F.sum(F.col("points").cast("bigint")).alias("_sum"),
-        F.count("points").alias("_n"),
-        F.max("game_date").alias("last_game_date"),
-    )
-    latest_first = Window.partitionBy("player_id").orderBy(F.col("game_date").desc(), F.col("game_id").desc())
-    recent = (
-        joined.select("player_id", "game_date", "game_id", "points")
-        .withColumn("_rn", F.row_number().over(latest_first))
-        .where(F.col("_rn") <= window)
-        .groupBy("player_id")
-        .agg(F.sum(F.col("points").cast("bigint")).alias("_rsum"), F.count("points").alias("_rn_n"))
-    )
-    names = joined.groupBy("player_id").agg(F.min("player_name").alias("player_name"))
-    base = totals.join(recent, "player_id").join(names, "player_id")
-    rolling = F.when(F.col("_rn_n") >= min_history, F.col("_rsum") / F.col("_rn_n"))
-    season = F.when(F.col("_n") >= min_history, F.col("_sum") / F.col("_n"))
-    base = base.select(
-        "player_id", "player_name", "last_game_date",
-        rolling.cast("double").alias("rolling_10_avg"),
-        season.cast("double").alias("season_avg_so_far"),
-    ).where(F.col("rolling_10_avg").isNotNull() & F.col("season_avg_so_far").isNotNull())
-    venues = F.explode(F.array(F.lit(1), F.lit(0))).alias("is_home")
-    return base.select("*", venues).select(
-        "player_id", "player_name", "last_game_date", "rolling_10_avg", "season_avg_so_far", "is_home",
-        F.lit(assumed_rest_days).alias("days_rest"),
-        F.when(F.lit(assumed_rest_days) == 1, 1).otherwise(0).alias("is_back_to_back"),
-        (F.col("rolling_10_avg") - F.col("season_avg_so_far")).alias("hot_cold_diff"),
-        F.lit(0).alias("target_over"),
-        F.lit("next").alias("game_id"),
-    )
+    def side(team: str, other: str, is_home: int):
+        return F.struct(F.col(f"g.{team}").alias("team_id"), F.struct(
+            "g.game_date", "game_id", F.lit(is_home).alias("is_home"), F.col(f"g.{other}").alias("opponent_team_id")).alias("next"))
 
+    sides = to_come.select(F.inline(F.array(side("HOME_TEAM_ID", "AWAY_TEAM_ID", 1), side("AWAY_TEAM_ID", "HOME_TEAM_ID", 0))))
+    return sides.groupBy("team_id").agg(F.min("next").alias("next")).select("team_id", "next.*")
 
-def predict_next_game(model: PipelineModel, joined: DataFrame) -> DataFrame:
-    """Probability that each player's next game goes over the prior 10-game mean, home and away."""
-    nxt = next_game_features(joined)
-    probs = _labelled(nxt).select(
-        "player_id", F.col("is_home").cast("int").alias("is_home"), over_probability(model).alias("p"))
-    wide = probs.groupBy("player_id").agg(
-        F.max(F.when(F.col("is_home") == 1, F.col("p"))).alias("probability_over_home"),
-        F.max(F.when(F.col("is_home") == 0, F.col("p"))).alias("probability_over_away"),
-    )
-    info = nxt.where(F.col("is_home") == 1).select(
-        "player_id", "player_name", "last_game_date", "rolling_10_avg", "season_avg_so_far")
-    return info.join(wide, "player_id").select(
-        "*",
-        F.when(F.col("probability_over_home") > 0.5, 1).otherwise(0).alias("prediction_home"),
-        F.when(F.col("probability_over_away") > 0.5, 1).otherwise(0).alias("prediction_away"),
-    )
+
+def next_game_features(lines: DataFrame, next_games: DataFrame, window: int = 10, min_history: int = 3,
+                       most_days: int = 120) -> DataFrame:
+    """The model's features of each player's next game, from all lines so far.
+
+    ``lines`` holds each player line with the team played for; a player's next game is the next one of the
+    team that the player last played for.  Players who have not played for ``most_days`` before it are left out.
+    """
+    seq = sequence_stats(lines, "player_id", ["game_date", "game_id"], "points", "game_date", trail=window)
+    last = seq.where("_is_last").select(
+        "player_id", "team_id", F.col("game_date").alias("last_game_date"),
+        F.when(F.col("_trail_n") >= min_history, F.col("_trail_sum") / F.col("_trail_n")).alias("rolling_10_avg"),
+        F.when(F.col("_total_n") >= min_history, F.col("_total_sum") / F.col("_total_n")).alias("season_avg_so_far"))
+    rest = F.datediff("game_date", "last_game_date")
+    return last.dropna(subset=["rolling_10_avg", "season_avg_so_far"]).join(next_games, "team_id").where(rest.between(1, most_days)).select(
+        "player_id", "team_id", "game_id", "game_date", "opponent_team_id", "last_game_date", "rolling_10_avg", "season_avg_so_far",
+        "is_home", rest.alias("days_rest"), (rest == 1).cast("int").alias("is_back_to_back"),
+        (F.col("rolling_10_avg") - F.col("season_avg_so_far")).alias("hot_cold_diff"))
+
+
+def predict_next_game(model: PipelineModel, features: DataFrame, players: DataFrame) -> DataFrame:
+    """The probability that each player goes over the prior 10-game mean in the next scheduled game."""
+    scored = features.withColumn("probability_over", over_probability(model))
+    return scored.join(players.select("player_id", "player_name"), "player_id").select(
+        "player_id", "player_name", *[c for c in features.columns if c != "player_id"], "probability_over",
+        (F.col("probability_over") > 0.5).cast("int").alias("prediction"))

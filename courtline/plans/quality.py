@@ -41,35 +41,30 @@ FOREIGN_KEYS = (
 )
 
 
-def _rule(table: str, rule: str, violations) -> DataFrame:
-    return violations.select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule_name"),
-        F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
-    )
+def _column_rules(table: str, rows: DataFrame) -> DataFrame:
+    """All rules on missing values of one table, counted in one scan."""
+    keys = [key for name, key in PRIMARY_KEYS if name == table]
+    columns = [("(" + ", ".join(key) + ")", key) for key in keys] + [(col, (col,)) for name, col in NOT_NULL if name == table]
+    counts = rows.agg(*[F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])).alias(f"_{i}")
+                        for i, (_, cols) in enumerate(columns)])
+    return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*[
+        F.struct(F.lit(f"{table}.{name} not null").alias("rule_name"), F.col(f"_{i}").alias("violations"))
+        for i, (name, _) in enumerate(columns)])))
+
+
+def _rule(table: str, rule: str, broken: DataFrame) -> DataFrame:
+    """The rows of ``broken (count)`` summed up as one rule's violations."""
+    return broken.agg(F.sum("count").alias("violations")).select(
+        F.lit(table).alias("table_name"), F.lit(f"{table}.{rule}").alias("rule_name"), "violations")
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per broken rule: table, rule and the number of violating rows."""
-    parts = []
+    parts = [_column_rules(name, tables[name]) for name in dict.fromkeys(table for table, _ in PRIMARY_KEYS)]
     for table, key in PRIMARY_KEYS:
-        df = tables[table]
-        name = ", ".join(key)
-        null_rows = df.where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key]))
-        parts.append(_rule(table, f"{table}.({name}) not null", null_rows.agg(F.count(F.lit(1)).alias("violations"))))
-        repeated = (
-            df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
-            .groupBy(*key).count().where(F.col("count") > 1)
-            .agg(F.sum("count").alias("violations"))
-        )
-        parts.append(_rule(table, f"{table}.({name}) unique", repeated))
-    for table, col in NOT_NULL:
-        rows = tables[table].where(F.col(col).isNull()).agg(F.count(F.lit(1)).alias("violations"))
-        parts.append(_rule(table, f"{table}.{col} not null", rows))
+        parts.append(_rule(table, f"({', '.join(key)}) unique",
+                           tables[table].dropna(subset=list(key)).groupBy(*key).count().where(F.col("count") > 1)))
     for child, col, parent, pkey in FOREIGN_KEYS:
         per_value = tables[child].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_ref")).count()
-        parents = tables[parent].select(F.col(pkey).alias("_ref")).distinct()
-        missing = per_value.join(parents, "_ref", "left_anti").agg(F.sum("count").alias("violations"))
-        parts.append(_rule(child, f"{child}.{col} -> {parent}", missing))
-    result = reduce(DataFrame.unionByName, parts)
-    return result.where(F.col("violations") > 0)
+        parts.append(_rule(child, f"{col} -> {parent}", per_value.join(tables[parent].select(F.col(pkey).alias("_ref")), "_ref", "left_anti")))
+    return reduce(DataFrame.unionByName, parts).where(F.col("violations") > 0)

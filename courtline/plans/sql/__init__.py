@@ -40,6 +40,11 @@ PIECES = {
     "chronological_split": ["feature_rows", "chronological_split"],
     "reconcile_game_scores": ["team_lines", "reconcile_game_scores"],
     "player_team_stints": ["team_lines", "player_team_stints"],
+    "roster_team_at_game": ["team_lines", "roster_team_at_game"],
+    "games_missed": ["team_lines", "games_missed"],
+    "scoring_cube": ["team_lines", "scoring_cube"],
+    "teammate_absence_effect": ["team_lines", "teammate_absence_effect"],
+    "apply_stat_corrections": ["apply_stat_corrections"],
     "opponent_features": ["feature_rows", "team_lines", "opponent_features"],
 }
 

@@ -9,8 +9,8 @@ teams AS (
 roster_checked AS (
     SELECT r.*,
         CASE
-            WHEN NOT coalesce(WEIGHT = '' OR regexp_full_match(WEIGHT, '[0-9]+'), false) THEN 'invalid weight'
-            WHEN NOT coalesce(BIRTH_DATE = ''
+            WHEN NOT coalesce(WEIGHT IS NULL OR WEIGHT = '' OR regexp_full_match(WEIGHT, '[0-9]+'), false) THEN 'invalid weight'
+            WHEN NOT coalesce(BIRTH_DATE IS NULL OR BIRTH_DATE = ''
                  OR (regexp_full_match(BIRTH_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                      AND try_strptime(BIRTH_DATE, '%Y-%m-%d') IS NOT NULL)
                  OR (regexp_full_match(BIRTH_DATE, '[A-Za-z]{3} [0-9]{2}, [0-9]{4}')

@@ -60,6 +60,10 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "player_directory": struct_type(
         "id BIGINT, full_name STRING, first_name STRING, last_name STRING, is_active BOOLEAN"
     ),
+    "schedule": struct_type(
+        "GAME_ID STRING, GAME_DATE STRING, HOME_TEAM_ID BIGINT, AWAY_TEAM_ID BIGINT, season STRING, "
+        "league_id STRING, feed_seq BIGINT, fetched_at TIMESTAMP"
+    ),
 }
 
 # Feeds that the season load consumes (the player log and directory are read by lookups only).

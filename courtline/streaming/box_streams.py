@@ -53,7 +53,8 @@ def refresh_views(store: Store, blocks: list[str]) -> None:
     players of those games are written again.
     """
     joined = _joined(store)
-    store.overwrite(BOARD, analytics.hot_cold_players(joined))
+    store.overwrite(BOARD, analytics.hot_cold_players(
+        joined, stats=store.read("player_game_stats"), games=store.read("games")))
 
     players = incremental.received(store, "player_box", blocks).select(F.col("PLAYER_ID").alias("player_id"))
     changed = store.blocks(FORM, players)
