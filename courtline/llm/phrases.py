@@ -6,14 +6,16 @@ first, so a pair is a cell of a table whose busy corner is counted in dense tile
 lists.  Frequent pairs get ranks of their own and begin the pairs of the next length.
 
 What a task keeps in memory has a fixed bound: ranks for the ``HEADS`` commonest phrases of a length, and
-one bit or more for each frequent one.  A bit may be shared, so rare phrases may pass; the last step counts
-whatever passed by its own words, which makes every number exact.
+one bit or more for each frequent one.  A bit may be shared, so rare phrases may pass as parts; the counts themselves are kept
+by a 64-bit hash of language and words.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +32,16 @@ UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 SPACES = b" \t"
 
+#: Languages whose word totals are sent to every task; more are joined.
+MOST_LANGUAGES = 10_000
 #: Phrases of one length that have a rank, and the side of a tile of the table of pairs.
 HEADS = 1 << 14
 TILE = 1 << 9
-SLOT_BITS = 20
+SLOT_BITS = 17
 #: Bits of the filter of frequent phrases: sixteen for each, within these bounds.
 FILTER_BITS = 16, 28
-#: Pairs that a task gathers before it counts them, and spelt phrases that it keeps before it hands them on.
-PAIRS_AT_ONCE, SPELT_AT_ONCE = 1 << 20, 1 << 16
+#: Pairs that a task gathers before it counts them, and phrases that it remembers to have spelt.
+PAIRS_AT_ONCE, SPELT_AT_ONCE = 1 << 20, 1 << 20
 
 _WORD_BYTES = BYTE_VALUES.copy()
 _WORD_BYTES[np.frombuffer(PIECE_ENDS + SPACES, dtype=np.uint8)] = 0
@@ -190,38 +194,39 @@ def _count(size: int, single: Frequent | None, shorter: Frequent | None):
     return count
 
 
-def _spell(levels: list[Frequent], longest: int):
-    """Counts by its words every phrase that passes the filters, and as phrase '' all words of a language."""
-    def spelt(found: dict[int, list]) -> pa.RecordBatch:
-        lang, phrase, size, count = zip(*found.values())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(phrase, pa.binary()), pa.array(size, pa.int32()), pa.array(count, pa.int64())],
-            ["lang", "phrase", "size", "count"])
-
+def _spell(levels: list[Frequent]):
+    """The words of every phrase that passes the filters, once or a few times, and how many words each language has."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict = {}
+        spelt: set[int] = set()
+        totals: Counter = Counter()
         for words, langs in _read(batches):
-            for owner, count in enumerate(np.bincount(words.owners, minlength=len(langs)).tolist()):
-                found.setdefault(langs[owner], [langs[owner], b"", 0, 0])[3] += count
-            for size in range(1, min(longest, len(levels) + 1) + 1):
-                keys, places = _candidates(words, size, levels[size - 2] if size > 1 else None)
-                if size <= len(levels):
-                    passed = levels[size - 1].may_hold(keys)
-                    keys, places = keys[passed], places[passed]
-                keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                for key, place, count in zip(keys.tolist(), places[first].tolist(), counts.tolist()):
-                    if key in found:
-                        found[key][3] += count
-                    else:
-                        found[key] = [langs[words.owners[place]], words.text(place, size), size, count]
-            if len(found) >= SPELT_AT_ONCE:
-                yield spelt(found)
-                found = {}
-        if found:
-            yield spelt(found)
+            for lang, count in zip(langs, np.bincount(words.owners, minlength=len(langs)).tolist()):
+                totals[lang] += count
+            rows = []
+            for size, level in enumerate(levels, 1):
+                keys, whole = words.runs(size)
+                places = np.flatnonzero(whole & level.may_hold(keys))
+                keys, first = np.unique(keys[places], return_index=True)
+                for key, place in zip(keys.tolist(), places[first].tolist()):
+                    if key not in spelt:
+                        spelt.add(key)
+                        rows.append((key, langs[words.owners[place]], words.text(place, size), 0))
+            if rows:
+                yield _spelt(rows)
+            if len(spelt) > SPELT_AT_ONCE:
+                spelt.clear()
+        if totals:
+            yield _spelt([(0, lang, None, count) for lang, count in totals.items()])
     return spell
 
 
+def _spelt(rows: list[tuple]) -> pa.RecordBatch:
+    keys, langs, phrases, words = zip(*rows)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.array(keys, dtype=np.uint64).view(np.int64)), pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(words, pa.int64())],
+        ["key", "lang", "phrase", "words"])
+
+
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
     """``lang, phrase, size, count`` of all phrases of 1 to ``longest`` words that occur ``least`` times in a language.
 
@@ -231,17 +236,20 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, longest: int =
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
     texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), F.col("text").cast("binary").alias("text"))
     levels: list[Frequent] = []
-    for size in range(1, longest):
+    tables: list[DataFrame] = []
+    for size in range(1, longest + 1):
         counts = texts.mapInArrow(_count(size, levels[0] if levels else None, levels[-1] if levels else None), "key long, count long")
-        frequent = save(counts.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least))
-        levels.append(frequent_phrases(frequent))
+        tables.append(save(counts.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least)))
+        levels.append(frequent_phrases(tables[-1]))
         if not levels[-1].bits.any():
             break
-    spelt = texts.mapInArrow(_spell(levels, longest), "lang string, phrase binary, size int, count long")
-    return save(
-        spelt.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count"))
-        .where((F.col("count") >= least) | ((F.col("size") == 0) & (F.col("count") > 0)))
-        .withColumn("phrase", F.col("phrase").cast("string")))
+    filters = [replace(level, slots=level.slots[:0], ranks=level.ranks[:0]) for level in levels]
+    spelt = save(texts.mapInArrow(_spell(filters), "key long, lang string, phrase binary, words long"))
+    names = spelt.where("phrase is not null").groupBy("key").agg(F.min(F.struct("lang", F.col("phrase").cast("string").alias("phrase"))).alias("name"))
+    counted = reduce(DataFrame.unionByName, [t.withColumn("size", F.lit(size)) for size, t in enumerate(tables, 1)])
+    words = spelt.where("phrase is null").groupBy("lang").agg(F.sum("words").alias("count")).where("count > 0")
+    return save(counted.join(names, "key").select("name.lang", "name.phrase", "size", "count").unionByName(
+        words.select("lang", F.lit("").alias("phrase"), F.lit(0).alias("size"), "count")))
 
 
 def score_phrases(counts: DataFrame) -> DataFrame:
@@ -251,6 +259,8 @@ def score_phrases(counts: DataFrame) -> DataFrame:
     ``floor(1000 * a * n / (l * r))`` of all cuts, the first one of equals.  Phrases that occur only inside one longer phrase are left out.
     """
     totals = counts.where("size = 0").select("lang", F.col("count").alias("n"))
+    if totals.count() <= MOST_LANGUAGES:  # joined without dealing out the phrases by language
+        totals = F.broadcast(totals)
     known = counts.where("size > 0").select("lang", F.col("phrase").alias("part"), F.col("count").alias("times"))
     long = counts.where("size > 1")
     cuts = (
