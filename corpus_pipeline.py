@@ -2,7 +2,8 @@
 
 ``run(spark, folder)`` reads ``documents``, ``labels`` and ``benchmark`` from the folder and applies
 ``STAGES`` in order.  Each stage is a function of the session, the documents that the stage before
-kept, and the folder; all but the last return the columns that they got.
+kept, and the folder; all but the last return the columns that they got.  Documents without text
+pass all stages, rows that occur twice are treated alike, and without documents there is nothing to return.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document: ``doc_id, n_tokens, ids``."""
-    return byte_pairs.encode(docs)
+    """Token ids of each document and the text that they decode to: ``doc_id, n_tokens, ids, text``.  Null text is empty."""
+    return byte_pairs.decode(byte_pairs.encode(docs))
 
 
 STAGES = [
