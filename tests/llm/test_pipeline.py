@@ -3,7 +3,6 @@ import random
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from courtline.llm.byte_pairs import decode
 
 
 def made_up_text(pick, words=120):
@@ -33,5 +32,12 @@ def test_each_stage_drops_what_it_should(spark, scratch):
     assert "Footer" in left[0][3] and "Footer" not in left[1][3] and set(left[1]) == set(left[0])
     assert set(left[1]) - set(left[2]) == {2000} & set(left[1])
     assert set(left[2]) - set(left[3]) == {2001} and set(left[3]) <= everything
-    tokens = {r.doc_id: r.text for r in decode(corpus_pipeline.run(spark, scratch)).collect()}
+    tokens = {r.doc_id: r.text for r in corpus_pipeline.run(spark, scratch).collect()}
     assert tokens == {i: t or "" for i, t in left[3].items()}
+
+
+def test_empty_tables(spark, scratch):
+    for name, schema in (("documents", "doc_id long, text string, lang string, source string, n_chars long"),
+                         ("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
