@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from courtline.llm.rolling import ALNUM, BASE, blocks, mix, word_hashes
 from courtline.llm.tables import read_table, save
 
 #: Labelled documents to learn from, at most.  A quarter of them fit the logistic curve, the others the counts.
-LEARNING_ROWS = 16_000
+LEARNING_ROWS = 8_000
 DISCOUNT = 0.75
 #: Words of the stretches whose worst is measured.
 STRETCHES = 1, 8
@@ -108,7 +109,6 @@ class Model:
     weights: np.ndarray
     pairs: np.ndarray
     shares: np.ndarray
-    curve: np.ndarray
 
     def evidence(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
         """For each word, the logarithm of how much likelier it is in toxic text: on its own, and after the word before it."""
@@ -135,7 +135,16 @@ class Model:
                 out.append(found)
         return np.array(out, dtype=float).reshape(-1, MEASURES)
 
-    def scores(self, measures: np.ndarray) -> np.ndarray:
+
+@dataclass
+class Scorer:
+    """The models, sent to the cluster once, and the curve that makes a probability of a text's measures."""
+
+    models: Broadcast
+    curve: np.ndarray
+
+    def scores(self, texts: list[bytes | None]) -> np.ndarray:
+        measures = self.models.value.measures(texts)
         total = self.curve[0] + sum(weight * column for weight, column in zip(self.curve[1:], measures.T))
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
@@ -161,7 +170,7 @@ def _hashes(table: pa.Table, column: str) -> np.ndarray:
 
 
 def count_model(counts: DataFrame, corpus: DataFrame) -> Model:
-    """The models of ``counts (word, before, toxic, ordinary)``, backed by ``corpus (word, shown)``; their curve is flat."""
+    """The models of ``counts (word, before, toxic, ordinary)``, backed by ``corpus (word, shown)``."""
     kinds = [F.count_if(F.col(c) > 0).alias(c) for c in CLASSES]
     words = counts.groupBy("word").agg(*kinds).join(corpus, "word", "left").na.fill(0).orderBy("word").toArrow()
     after = counts.groupBy("before").agg(*[F.sum(c).alias(f"{c}_rows") for c in CLASSES], *kinds).orderBy("before").toArrow()
@@ -183,11 +192,11 @@ def count_model(counts: DataFrame, corpus: DataFrame) -> Model:
     pair = pair_keys(_hashes(pairs, "word"), _hashes(pairs, "before"))
     by_pair = np.argsort(pair)
     return Model(key[order], chances[:, order], context[by_context], weights, pair[by_pair],
-                 shares[:, by_pair].astype(np.float32), np.zeros(1 + MEASURES))
+                 shares[:, by_pair].astype(np.float32))
 
 
-def fit(documents: DataFrame, labels: DataFrame, rows: int = LEARNING_ROWS) -> Model:
-    """The model learnt from ``labels (doc_id, toxic)``; its size is bounded by ``rows``.
+def fit(documents: DataFrame, labels: DataFrame, rows: int = LEARNING_ROWS) -> Scorer:
+    """The scorer learnt from ``labels (doc_id, toxic)``; its size is bounded by ``rows``.
 
     Without labelled rows every text scores 0.5.  Repeated documents count each time.
     """
@@ -196,31 +205,26 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = LEARNING_ROWS) -> M
     counts = save(
         learning.where("not curve").select("text", "label").mapInArrow(_count_pairs, "word long, before long, toxic long, ordinary long")
         .groupBy("word", "before").agg(*[F.sum(c).alias(c) for c in CLASSES]))
-    model = count_model(counts, save(corpus_words(documents)))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    models = documents.sparkSession.sparkContext.broadcast(count_model(counts, save(corpus_words(documents))))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = shared.value.measures(batch["text"].to_pylist())
+            found = models.value.measures(batch["text"].to_pylist())
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "label": batch["label"], "measures": pa.array(found.tolist(), pa.list_(pa.float64()))})
     seen = learning.where("curve").select("doc_id", "text", "label").mapInArrow(measure, "doc_id long, label double, measures array<double>")
     seen = seen.orderBy("doc_id").toArrow()
-    if len(seen):
-        model.curve = fit_curve(np.array(seen["measures"].to_pylist()), seen["label"].to_numpy())
-    return model
+    curve = fit_curve(np.array(seen["measures"].to_pylist()), seen["label"].to_numpy()) if len(seen) else np.zeros(1 + MEASURES)
+    return Scorer(models, curve)
 
 
-def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
+def score_toxicity(documents: DataFrame, scorer: Scorer) -> DataFrame:
     """``doc_id, score`` of every text, higher for toxic ones.
 
     A text's score depends on the text alone.  Null and empty texts hold no evidence; repeated rows score alike.
     """
-    model = documents.sparkSession.sparkContext.broadcast(model)
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = model.value
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "score": own.scores(own.measures(batch["text"].to_pylist()))})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "score": scorer.scores(batch["text"].to_pylist())})
     return documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(score, "doc_id long, score double")
 
 

@@ -44,20 +44,19 @@ def model(spark):
         toxicity._count_pairs, "word long, before long, toxic long, ordinary long").groupBy("word", "before").sum("toxic", "ordinary")
     found = toxicity.count_model(counts.toDF("word", "before", "toxic", "ordinary"),
                                  toxicity.corpus_words(spark.createDataFrame([(t,) for t in [*CORPUS, None]], "text string")))
-    found.curve = np.array([0.3, 1.0, 0.5, -0.7, 0.2, 0.1, 0.4])
-    return found
+    return toxicity.Scorer(spark.sparkContext.broadcast(found), np.array([0.3, 1.0, 0.5, -0.7, 0.2, 0.1, 0.4]))
 
 
 @pytest.mark.parametrize("text", ["you bad thing", "a friend", "a rare name of nobody", "good bad good bad unknown words"])
 def test_equals_a_plain_calculation(model, text):
     words, before, _ = toxicity.words_and_before([text.encode()])
-    assert np.allclose(model.evidence(words, before), _plain(text), atol=1e-6)
+    assert np.allclose(model.models.value.evidence(words, before), _plain(text), atol=1e-6)
 
 
 def test_other_rows_change_no_score(spark, model):
     texts = [b"", None, *(t.encode() for t in CORPUS)] * 3
-    alone = [model.scores(model.measures([t]))[0] for t in texts]
-    assert alone == model.scores(model.measures(texts)).tolist() == model.scores(model.measures(texts[::-1])).tolist()[::-1]
+    alone = [model.scores([t])[0] for t in texts]
+    assert alone == model.scores(texts).tolist() == model.scores(texts[::-1]).tolist()[::-1]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
     assert dict(toxicity.score_toxicity(frame.repartition(5), model).collect()) == dict(enumerate(alone))
     assert toxicity.score_toxicity(frame.limit(0), model).count() == 0
