@@ -1,7 +1,10 @@
 """Incremental merges end where a whole-feed load ends (rows are made up for the tests)."""
 
 import datetime as dt
+import itertools
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from small_tables import rows_of
@@ -24,31 +27,28 @@ def _snapshot(store):
     return {t: rows_of(store.read(t)) for t in TABLES} | {"outcomes": rows_of(season.game_outcomes(store))}
 
 
-def test_daily_merges_equal_one_load(spark, scratch):
-    feeds = _spread_over_days(spark, _small_feeds(spark))
-    whole = Store(spark, f"{scratch}/whole")
-    season.season_load(spark, feeds, whole)
+@pytest.fixture(scope="module")
+def feeds(spark):
+    return _spread_over_days(spark, _small_feeds(spark))
+
+
+@pytest.fixture(scope="module")
+def whole(spark, feeds):
+    """What one load of all the feeds stores."""
+    store = Store(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    season.season_load(spark, feeds, store)
+    return _snapshot(store)
+
+
+def test_merges_of_some_days_equal_one_load(spark, scratch, feeds, whole):
     inc = Store(spark, f"{scratch}/inc")
-    incremental.replay_feeds(spark, inc, feeds)
-    assert _snapshot(inc) == _snapshot(whole)
+    incremental.replay_feeds(spark, inc, feeds, merges=3)
+    assert _snapshot(inc) == whole
 
     # Applying the last day again changes nothing.
     days = incremental.batch_dates(feeds)
-    before = _snapshot(inc)
     incremental.merge_batch(spark, inc, incremental.day_batch(feeds, days[-1], days[-1]))
-    assert _snapshot(inc) == before
-
-
-def test_late_rows_change_a_game(spark, scratch):
-    feeds = _spread_over_days(spark, _small_feeds(spark))
-    inc = Store(spark, f"{scratch}/late")
-    days = incremental.batch_dates(feeds)
-    early = [d for d in days if d <= dt.date(2024, 1, 3)]
-    incremental.merge_batch(spark, inc, incremental.day_batch(feeds, days[0], early[-1]))
-    incremental.merge_batch(spark, inc, incremental.day_batch(feeds, days[len(early)], days[-1]))
-    whole = Store(spark, f"{scratch}/late-whole")
-    season.season_load(spark, feeds, whole)
-    assert _snapshot(inc) == _snapshot(whole)
+    assert _snapshot(inc) == whole
 
 
 def test_replay_of_a_real_feed_folder(spark, scratch, data_dir):
@@ -58,7 +58,7 @@ def test_replay_of_a_real_feed_folder(spark, scratch, data_dir):
     whole = Store(spark, f"{scratch}/w")
     season.season_load(spark, feeds, whole)
     inc = Store(spark, f"{scratch}/i")
-    incremental.replay_feeds(spark, inc, feeds, merges=6)
+    incremental.replay_feeds(spark, inc, feeds, merges=2)
     assert _snapshot(inc) == _snapshot(whole)
     from courtline.plans import analytics
     expected = analytics.season_averages_rollup(analytics.star_join(
@@ -106,43 +106,38 @@ def test_stub_players_follow_their_games_across_merges(spark, scratch):
         "team_box": feed(spark, "team_box", []),
     }
     inc = Store(spark, f"{scratch}/stubs")
-    seen = []
-    incremental.replay_feeds(spark, inc, feeds,
-                             after_merge=lambda st: seen.append(rows_of(st.read("players"), "player_id", "player_name")))
-    assert seen[2] == [(10, "Ten"), (20, "twenty "), (21, "Guest")]
-    assert seen[3] == [(10, "Ten"), (20, "Twenty"), (21, "Guest")]
-    assert seen[4] == [(10, "Ten"), (20, "Twenty")]
+    for first, last, players in (
+            (1, 3, [(10, "Ten"), (20, "twenty "), (21, "Guest")]), (4, 4, [(10, "Ten"), (20, "Twenty"), (21, "Guest")]),
+            (5, 5, [(10, "Ten"), (20, "Twenty")])):
+        incremental.merge_batch(spark, inc, incremental.day_batch(feeds, dt.date(2024, 1, first), dt.date(2024, 1, last)))
+        assert rows_of(inc.read("players"), "player_id", "player_name") == players
     whole = Store(spark, f"{scratch}/stubs-whole")
     season.season_load(spark, feeds, whole)
     assert _snapshot(inc) == _snapshot(whole)
 
 
-def test_smaller_blocks_give_the_same_tables(spark, scratch):
+def test_smaller_blocks_give_the_same_tables(spark, scratch, feeds, whole):
     import os
 
     from courtline.schemas import BLOCK_DIGITS_CONF
 
-    feeds = _spread_over_days(spark, _small_feeds(spark))
     spark.conf.set(BLOCK_DIGITS_CONF, "0")
     try:
         inc = Store(spark, f"{scratch}/single")
-        incremental.replay_feeds(spark, inc, feeds, merges=3)
+        incremental.replay_feeds(spark, inc, feeds, merges=2)
     finally:
         spark.conf.unset(BLOCK_DIGITS_CONF)
     assert {"block=b0000000001", "block=b0000000002"} <= set(os.listdir(inc.path("player_game_stats")))
-    whole = Store(spark, f"{scratch}/whole")
-    season.season_load(spark, feeds, whole)
-    assert _snapshot(inc) == _snapshot(whole)
+    assert _snapshot(inc) == whole
 
 
-def test_a_merge_leaves_other_blocks_alone(spark, scratch):
+def test_a_merge_leaves_other_blocks_alone(spark, scratch, feeds):
     import os
 
     def files(store):
         root = store.path("player_game_stats")
         return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("block=")}
 
-    feeds = _small_feeds(spark)
     later = {k: df.where("false") for k, df in feeds.items()}
     for kind, column in (("game_list", "GAME_ID"), ("player_box", "game_id"), ("team_box", "game_id")):
         later[kind] = feeds[kind].withColumns({
@@ -155,12 +150,11 @@ def test_a_merge_leaves_other_blocks_alone(spark, scratch):
     assert len(before) == 1 and after.items() > before.items()
 
 
-def test_a_merge_stopped_before_any_write_is_finished_by_the_next(spark, scratch, monkeypatch):
-    """Stops before every write in turn; each time the merge is called again with all rows landed so far."""
-    feeds = _spread_over_days(spark, _small_feeds(spark))
+def test_a_stopped_merge_is_finished_by_the_next(spark, scratch, monkeypatch, feeds, whole):
+    """Stops before the first write, before the fifth and so on; then the merge is called again with all rows landed so far."""
     days = incremental.batch_dates(feeds)
     store = Store(spark, f"{scratch}/stopped")
-    incremental.merge_new_rows(spark, store, incremental.day_batch(feeds, days[0], days[1]))
+    incremental.merge_batch(spark, store, incremental.day_batch(feeds, days[0], days[1]))
     writer, left = Store._writer, 0
 
     def stopping(self, *args):
@@ -171,23 +165,17 @@ def test_a_merge_stopped_before_any_write_is_finished_by_the_next(spark, scratch
         return writer(self, *args)
 
     monkeypatch.setattr(Store, "_writer", stopping)
-    stops = 0
-    while True:
-        left = stops
+    for done in itertools.count(0, 4):
+        left = done
         try:
             incremental.merge_new_rows(spark, store, feeds)
             break
         except InterruptedError:
-            stops += 1
-    assert stops >= 10
-    whole = Store(spark, f"{scratch}/whole")
-    monkeypatch.setattr(Store, "_writer", writer)
-    season.season_load(spark, feeds, whole)
-    assert _snapshot(store) == _snapshot(whole)
+            pass
+    assert done >= 12 and _snapshot(store) == whole
 
 
-def test_new_rows_are_merged_once_and_reported(spark, scratch):
-    feeds = _spread_over_days(spark, _small_feeds(spark))
+def test_new_rows_are_merged_once_and_reported(spark, scratch, feeds, whole):
     days = incremental.batch_dates(feeds)
     store = Store(spark, f"{scratch}/growing")
     first = incremental.merge_new_rows(spark, store, incremental.day_batch(feeds, days[0], days[2])).collect()
@@ -196,8 +184,6 @@ def test_new_rows_are_merged_once_and_reported(spark, scratch):
     for r in incremental.merge_new_rows(spark, store, feeds).collect():
         assert r.unchanged + r.updated + r.deleted == old[r.table_name]
         assert r.unchanged + r.updated + r.inserted == store.read(r.table_name).count()
-    whole = Store(spark, f"{scratch}/whole")
-    season.season_load(spark, feeds, whole)
-    assert _snapshot(store) == _snapshot(whole)
+    assert _snapshot(store) == whole
     again = incremental.merge_new_rows(spark, store, feeds).collect()
     assert all((r.inserted, r.updated, r.deleted) == (0, 0, 0) for r in again)

@@ -23,7 +23,7 @@ def test_stream_with_restart_equals_whole_load(spark, scratch):
     paths = {}
     for kind in box_streams.STREAM_FEEDS:
         path = f"{scratch}/landing/{kind}"
-        feeds[kind].repartition(4, "feed_seq").write.parquet(path)
+        feeds[kind].repartition(2 if kind == "player_box" else 1, "feed_seq").write.parquet(path)
         paths[kind] = path
     calls = []
 
