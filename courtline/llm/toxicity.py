@@ -174,7 +174,7 @@ def count_model(counts: DataFrame, corpus: DataFrame) -> Model:
     kinds = [F.count_if(F.col(c) > 0).alias(c) for c in CLASSES]
     words = counts.groupBy("word").agg(*kinds).join(corpus, "word", "left").na.fill(0).orderBy("word").toArrow()
     after = counts.groupBy("before").agg(*[F.sum(c).alias(f"{c}_rows") for c in CLASSES], *kinds).orderBy("before").toArrow()
-    pairs = counts.toArrow()
+    pairs = counts.select("word", "before", *[F.col(c).cast("int") for c in CLASSES]).toArrow()
     shown, distinct = corpus.agg(F.sum("shown"), F.count(F.lit(1))).first()
 
     key = _hashes(words, "word")
