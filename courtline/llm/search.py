@@ -1,6 +1,6 @@
 """Exact top-k search by BM25, for many queries over all documents.
 
-Each partition of the documents is a shard with an inverted index of its own, and scores use the
+Each partition of the documents is a shard with an inverted index of its own (several where it is large), and scores use the
 counts of the whole corpus, so the shards' best results merge into the exact ones.  Within a shard,
 block-max WAND skips documents: a word's postings are cut into blocks that know their highest score,
 and documents are only scored if those highest scores add up to enough for the best results.  All words
@@ -33,6 +33,8 @@ SLACK = 1e-4
 WORDS_AT_ONCE = 4_000_000
 #: Numbers in the product of the matrix with some queries.
 PRODUCT_SIZE = 4_000_000
+#: Numbers that an index holds at a time: the matrix, and some for each posting.  Larger partitions take several indexes.
+INDEX_SIZE, NUMBERS_OF_POSTING = 24_000_000, 6
 #: Stands for all words together in the corpus counts.
 ANY_WORD = 0
 
@@ -134,31 +136,14 @@ class Postings:
 
 
 def _search_shard(ids: np.ndarray, asked: list[np.ndarray], known: np.ndarray, rarity: np.ndarray, others: int, average: float, results: int):
-    """Indexes the queries' words in one partition, then runs all queries over it.
+    """Indexes the queries' words in one partition, as many documents at a time as fit, and runs all queries over each index.
 
     ``asked`` has each query's words as places in ``known``, in order; those from ``others`` on are frequent.
     """
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_hash = np.argsort(known)
-        hashes = known[by_hash]
-        names, lengths, found, count = [], [], [], 0
-        for batch in batches:
-            names.append(batch["doc_id"].to_numpy(zero_copy_only=False))
-            for _, group in blocks(batch["text"].to_pylist()):
-                words, begins = word_hashes(group, ALNUM)
-                owner = np.repeat(np.arange(count, count + len(group)), np.diff(begins))
-                lengths.append(np.diff(begins))
-                count += len(group)
-                if len(known):
-                    place = np.minimum(np.searchsorted(hashes, words), len(known) - 1)
-                    hit = hashes[place] == words
-                    pairs, times = np.unique(by_hash[place[hit]] << 32 | owner[hit], return_counts=True)
-                    found.append(np.stack((pairs, times)))
-        if not found:
-            return
+    def best_of(names: list[np.ndarray], lengths: list[np.ndarray], found: list[np.ndarray]) -> pa.RecordBatch:
         names, lengths = np.concatenate(names), np.concatenate(lengths)
         pairs, times = np.concatenate(found, axis=1)
-        word, owner = pairs >> 32, pairs & 0xFFFFFFFF
+        count, word, owner = len(names), pairs >> 32, pairs & 0xFFFFFFFF
         order = np.argsort(names, kind="stable")
         number = np.empty(count, dtype=np.int64)
         number[order] = np.arange(count)
@@ -171,9 +156,34 @@ def _search_shard(ids: np.ndarray, asked: list[np.ndarray], known: np.ndarray, r
         index = Postings(word[by_word], owner[by_word], scores[by_word], others, frequent)
         names = names[order]
         best = list(index.best_of_each(asked, results))
-        yield pa.RecordBatch.from_pydict({
+        return pa.RecordBatch.from_pydict({
             "query_id": np.repeat(ids, [len(d) for d, _ in best]),
             "doc_id": names[np.concatenate([d for d, _ in best])], "score": np.concatenate([s for _, s in best])})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not len(known):
+            return
+        by_hash = np.argsort(known)
+        hashes = known[by_hash]
+        names, lengths, found, count, size = [], [], [], 0, 0
+        for batch in batches:
+            doc_ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            for first, group in blocks(batch["text"].to_pylist()):
+                words, begins = word_hashes(group, ALNUM)
+                owner = np.repeat(np.arange(count, count + len(group)), np.diff(begins))
+                place = np.minimum(np.searchsorted(hashes, words), len(known) - 1)
+                hit = hashes[place] == words
+                pairs, times = np.unique(by_hash[place[hit]] << 32 | owner[hit], return_counts=True)
+                names.append(doc_ids[first:first + len(group)])
+                lengths.append(np.diff(begins))
+                found.append(np.stack((pairs, times)))
+                count += len(group)
+                size += len(group) * (len(known) - others) + len(pairs) * NUMBERS_OF_POSTING
+                if size >= INDEX_SIZE:
+                    yield best_of(names, lengths, found)
+                    names, lengths, found, count, size = [], [], [], 0, 0
+        if count:
+            yield best_of(names, lengths, found)
     return search
 
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from courtline.llm import search as search_module
 from courtline.llm.search import Postings, search
@@ -74,3 +75,12 @@ def test_odd_rows(spark, odd_documents):
     assert search(odd_documents, queries.limit(0)).count() == 0
     nameless = odd_documents.selectExpr("nullif(doc_id, 0) AS doc_id", "text")
     assert search(nameless, nameless.selectExpr("doc_id query_id", "text")).where("doc_id IS NULL OR query_id IS NULL").count() == 0
+
+
+def test_large_partitions_take_several_indexes(monkeypatch):
+    monkeypatch.setattr(search_module, "INDEX_SIZE", 100)
+    known = search_module.word_hashes([b"a"], search_module.ALNUM)[0]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": list(range(i, i + 10)), "text": [b"a"] * 10}) for i in range(0, 100, 10)]
+    ask = search_module._search_shard(np.array([1]), [np.array([0], dtype=np.int32)], known, np.ones(1), 1, 1.0, 100)
+    found = [sorted(b["doc_id"].to_pylist()) for b in ask(iter(batches))]
+    assert found == [list(range(i, i + 20)) for i in range(0, 100, 20)]
