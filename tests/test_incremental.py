@@ -187,3 +187,21 @@ def test_new_rows_are_merged_once_and_reported(spark, scratch, feeds, whole):
     assert _snapshot(store) == whole
     again = incremental.merge_new_rows(spark, store, feeds).collect()
     assert all((r.inserted, r.updated, r.deleted) == (0, 0, 0) for r in again)
+
+
+def test_a_large_first_batch_gets_fewer_and_larger_blocks(spark, scratch):
+    ids = spark.range(0, 5_000_000, 1000).select(F.lpad(F.col("id").cast("string"), 10, "0").alias("game_id"))
+    store = Store(spark, f"{scratch}/large")
+    blocks = store.blocks("games", ids)
+    assert len(blocks) == 50
+    # Later rows, also after a restart, fall into blocks of the same size.
+    assert Store(spark, store.root).blocks("games", ids.where("game_id < '0000200000'")) == blocks[:2]
+
+
+def test_a_season_load_writes_plain_files(spark, scratch, feeds):
+    import os
+
+    store = Store(spark, f"{scratch}/plain")
+    season.season_load(spark, feeds, store)
+    for table in ("games", "player_game_stats", "team_game_stats", "game_decisions"):
+        assert not [d for d in os.listdir(store.path(table)) if d.startswith("block=")], table
