@@ -205,3 +205,12 @@ def test_a_season_load_writes_plain_files(spark, scratch, feeds):
     season.season_load(spark, feeds, store)
     for table in ("games", "player_game_stats", "team_game_stats", "game_decisions"):
         assert not [d for d in os.listdir(store.path(table)) if d.startswith("block=")], table
+
+
+def test_games_without_player_lines_write_no_player_tables(spark, scratch):
+    feeds = _small_feeds(spark)
+    store = Store(spark, f"{scratch}/listed")
+    incremental.merge_batch(spark, store, {kind: feeds[kind] for kind in ("team_list", "rosters", "game_list", "team_box")})
+    assert store.read("game_decisions").count() == feeds["game_list"].select("GAME_ID").distinct().count()
+    for name in ("games", "player_game_stats", "team_game_stats", incremental.TOTALS):
+        assert store.read(name).inputFiles() == [], name
