@@ -1,6 +1,9 @@
 """Model metrics on fixed scores, and the fit against a NumPy Newton solver."""
 
+import datetime as dt
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from courtline import jobs
@@ -92,3 +95,23 @@ def test_expression_scores_equal_mllib_transform(spark, data_dir):
     spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
     assert seen.get["n"] == 3
     assert model.score(fitted, s.test()).count() == len(ours)
+
+
+def test_months_fitted_together_equal_models_fitted_one_by_one(spark):
+    """Features and labels are made up for the test."""
+    rng = np.random.default_rng(5)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=int(d)) for d in rng.integers(0, 120, 3000)]
+    x = rng.normal(size=(3000, len(FEATURE_COLUMNS))) * [4, 4, 1, 9, 1, 2]
+    y = (rng.random(3000) < 1 / (1 + np.exp(-0.3 * x[:, 0] + 0.2 * x[:, 3]))).astype(int)
+    rows = spark.createDataFrame(
+        [(f"g{i}", i, d.replace(day=1), int(t), *map(float, v)) for i, (d, t, v) in enumerate(zip(days, y, x))],
+        "game_id STRING, player_id BIGINT, month DATE, target_over INT, " + ", ".join(f"{c} DOUBLE" for c in FEATURE_COLUMNS))
+    months = [dt.date(2024, 2, 1), dt.date(2024, 4, 1)]
+    for month, fitted in zip(months, model.fit_by_month(rows, months)):
+        train, test = rows.where(F.col("month") < month), rows.where(F.col("month") == month)
+        alone = model.fit_over_model(train)
+        assert np.allclose(fitted, [*alone.stages[-1].coefficients, alone.stages[-1].intercept], atol=1e-5)
+        scored = model.score(alone, test).withColumn("month", F.lit(month))
+        quality = model.monthly_quality(scored).first()
+        assert quality["roc_auc"] == pytest.approx(model.roc_auc_value(scored))
+        assert quality["accuracy"] == pytest.approx(model.accuracy(scored).first()["accuracy"])
