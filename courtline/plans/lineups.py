@@ -93,11 +93,14 @@ def teammate_absence_effect(lines: DataFrame) -> DataFrame:
     """Each player's mean points for a team with and without each team-mate, where there are games of both kinds.
 
     Only team-mates of one game are paired, a dozen or two at a time; games without one follow from the player's totals.
+    Lines are dealt by team and season first, so that all games of a pair are in one task and add up there.
     """
+    lines = lines.select("season", "team_id", "game_id", "player_id", "points").repartition("season", "team_id")
     points = F.sum(F.col("points").cast("bigint"))
     own = lines.groupBy("season", "team_id", "player_id").agg(F.count(F.lit(1)).alias("n"), points.alias("s"))
-    mates = lines.select("game_id", "team_id", F.col("player_id").alias("teammate_id"))
-    shared = lines.select("season", "game_id", "team_id", "player_id", "points").join(mates, ["game_id", "team_id"]).where(
+    games = lines.groupBy("season", "team_id", "game_id").agg(F.collect_list(F.struct("player_id", "points")).alias("played"))
+    shared = games.select("season", "team_id", "played", F.inline("played")).select(
+        "season", "team_id", "player_id", "points", F.explode("played.player_id").alias("teammate_id")).where(
         F.col("player_id") != F.col("teammate_id"))
     pairs = shared.groupBy("season", "team_id", "player_id", "teammate_id").agg(F.count(F.lit(1)).alias("games_with"), points.alias("with"))
     both = pairs.join(own, ["season", "team_id", "player_id"]).where(F.col("n") > F.col("games_with"))

@@ -93,3 +93,21 @@ def test_broken_tables_are_reported(spark):
         "player_game_stats.(stat_id) unique": 2, "player_game_stats.(game_id, player_id) unique": 2,
         "player_game_stats.player_id -> players": 1, "player_game_stats.game_id -> games": 1,
         "team_game_stats.(stat_id) not null": 1, "team_game_stats.(game_id, team_id) not null": 1}
+
+
+def test_pairs_of_team_mates_add_up_without_a_shuffle(spark):
+    lines = _lines(spark, [("1", 1, 10, 20, 7, 10, 5), ("1", 1, 10, 20, 8, 10, 3), ("2", 2, 10, 20, 7, 10, 9)])
+    found = lineups.teammate_absence_effect(lines)
+    assert rows_of(found, "player_id", "teammate_id", "games_with", "games_without", "effect") == [(7, 8, 1, 1, 4.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "teammate_id" in line]
+
+
+def test_a_league_season_takes_its_box_scores_without_a_shuffle(spark):
+    box = season.league_season(_small_feeds(spark), "2023-24", "00")["player_box"]
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the game list were large
+    try:
+        assert "SortMergeJoin" not in box._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
