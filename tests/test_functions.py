@@ -1,4 +1,4 @@
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
@@ -55,3 +55,11 @@ def test_feed_dates(spark):
 def test_zero_fill(spark):
     df = spark.createDataFrame([(None,), (float("nan"),), (7.0,)], "x DOUBLE")
     assert [r[0] for r in df.select(zero_fill_int(F.col("x"))).collect()] == [0, 0, 7]
+
+
+def test_minutes_of_the_usual_form_round_exactly(spark):
+    texts = [f"{m}:{s:02d}" for m in (0, 7, 48, 999) for s in range(100)]
+    got = spark.createDataFrame([(t,) for t in texts], "t STRING").select("t", parse_minutes(F.col("t")).alias("m"), minutes_malformed(F.col("t")).alias("bad"))
+    for r in got.collect():
+        m, s = map(int, r.t.split(":"))
+        assert r.m == (Decimal(m) + Decimal(s) / 60).quantize(Decimal("0.01"), ROUND_HALF_UP) and not r.bad
