@@ -153,3 +153,29 @@ def test_saved_query_with_parameters(spark, scratch):
     bundled = saved_sql.run_saved_query(spark, store, str(saved_sql.SAVED_DIR / "season_scoring.sql"),
                                         {"first_season": "2023-24"}).collect()
     assert [(r["season"], r["games"], r["player_rows"]) for r in bundled] == [("2023-24", 2, 3)]
+
+
+def _plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_picking_stat_rows_neither_sorts_nor_copies_the_games(spark, capsys):
+    box = feed(spark, "player_box", [_box("0000000001", 1), _box("0000000001", 1, pts=12.0)])
+    loaded = spark.createDataFrame([("0000000001", "2023-24")], "game_id STRING, season STRING")
+    plan = _plan(ingest.load_player_stats(box, loaded), capsys)
+    assert "SortAggregate" not in plan
+    assert "Broadcast" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2  # box scores once, games once
+
+
+def test_stub_players_come_from_lines_of_players_on_no_roster(spark, capsys):
+    box = feed(spark, "player_box", [
+        _box("0000000001", 1), _box("0000000002", 2, name="Not loaded"), _box("0000000001", 2, name="First", team=T2),
+        _box("0000000001", 2, name="Later"), _box("0000000001", 3, minutes=None)])
+    loaded = spark.createDataFrame([("0000000001", "2023-24")], "game_id STRING, season STRING")
+    stubs = ingest.backfill_players(box, loaded, spark.createDataFrame([(1,)], "player_id BIGINT"))
+    assert rows_of(stubs, "player_id", "player_name", "team_id") == [(2, "First", T2)]
+    plan = _plan(stubs, capsys)
+    assert plan.index("LeftAnti") > plan.index("ShuffledHashJoin")  # plans list the last step first
