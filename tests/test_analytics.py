@@ -63,3 +63,11 @@ def test_rest_gaps(spark):
     rows = [_row("g1", 1, "R", 0, 10), _row("g2", 1, "R", 0, 20), _row("g3", 1, "R", 1, 30), _row("g4", 1, "R", 3, 40)]
     r = analytics.rest_split_all_players(spark.createDataFrame(rows, SCHEMA)).first()
     assert (r["back_to_back_games"], r["rested_games"], r["avg_points_back_to_back"], r["avg_points_with_rest"]) == (1, 1, 30.0, 40.0)
+
+
+def test_star_join_never_sends_all_games_to_every_machine(spark, capsys):
+    stats = spark.createDataFrame([("g1", 1, 10.0, 5, 1, 1)], "game_id STRING, player_id BIGINT, minutes_played DOUBLE, points INT, rebounds INT, assists INT")
+    players = spark.createDataFrame([(1, "A", 10)], "player_id BIGINT, player_name STRING, team_id BIGINT")
+    games = spark.createDataFrame([("g1", None, "2023-24", 10, 20)], "game_id STRING, game_date DATE, season STRING, home_team_id BIGINT, away_team_id BIGINT")
+    analytics.star_join(stats, players, games).explain()
+    assert "ShuffledHashJoin [game_id" in capsys.readouterr().out
