@@ -5,7 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from small_tables import feed, rows_of
+from courtline.operators import selection
 from courtline.plans import ingest, season
+from courtline.plans.quality import check_constraints
+from courtline.schemas import CORE_TABLES, TABLE_SCHEMAS
 from courtline.sources.store import Store
 
 T1, T2, T3 = 10, 20, 30
@@ -179,3 +182,21 @@ def test_stub_players_come_from_lines_of_players_on_no_roster(spark, capsys):
     assert rows_of(stubs, "player_id", "player_name", "team_id") == [(2, "First", T2)]
     plan = _plan(stubs, capsys)
     assert plan.index("LeftAnti") > plan.index("ShuffledHashJoin")  # plans list the last step first
+
+
+def test_many_box_lines_are_picked_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(selection, "ROWS_PER_TASK", 2)
+    games = [f"{i:010d}" for i in range(40)]
+    box = feed(spark, "player_box", [_box(g, 1, pts=pts) for pts in (10.0, 12.0) for g in games])
+    stats = ingest.load_player_stats(box, spark.createDataFrame([(g, "2023-24") for g in games], "game_id STRING, season STRING"))
+    assert rows_of(stats, "game_id", "points") == [(g, 10) for g in games]
+    assert stats.rdd.getNumPartitions() == 40
+
+
+def test_repeated_keys_are_found_among_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(selection, "ROWS_PER_TASK", 2)
+    tables = {name: spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in CORE_TABLES[:5]}
+    ids = [*range(30), 7, 7, 9, None, None]
+    tables["teams"] = spark.createDataFrame([(i, "Team", None, None, None) for i in ids], TABLE_SCHEMAS["teams"])
+    assert rows_of(check_constraints(tables)) == [
+        ("teams", "teams.(team_id) not null", 2), ("teams", "teams.(team_id) unique", 5)]
