@@ -189,6 +189,13 @@ def test_new_rows_are_merged_once_and_reported(spark, scratch, feeds, whole):
     assert all((r.inserted, r.updated, r.deleted) == (0, 0, 0) for r in again)
 
 
+def test_landed_rows_are_compared_with_the_received_ones_once(spark, scratch, monkeypatch, feeds):
+    find, found = incremental.touched_blocks, []
+    monkeypatch.setattr(incremental, "touched_blocks", lambda *args: found.append(find(*args)) or found[-1])
+    incremental.merge_new_rows(spark, Store(spark, f"{scratch}/once"), feeds)
+    assert found == [["b0000000"]]
+
+
 def test_a_large_first_batch_gets_fewer_and_larger_blocks(spark, scratch):
     ids = spark.range(0, 5_000_000, 1000).select(F.lpad(F.col("id").cast("string"), 10, "0").alias("game_id"))
     store = Store(spark, f"{scratch}/large")
